@@ -141,6 +141,13 @@ def _word_positions(index: SearchIndex, word: str, i: int, fields: list[str] | N
     )
 
 
+def _in_window(lo: Column, d: Column, p: Column, offset: int):
+    def inside(x: Column) -> Column:
+        return (x >= lo) & (x <= lo + d) & (x + F.lit(offset) != p)
+
+    return inside
+
+
 def sloppy_freq(shifted: list[Column], slop: int) -> Column:
     """Sum over occurrences p of the first word of 1/(1+d), d its least spread <= slop.
 
@@ -155,9 +162,7 @@ def sloppy_freq(shifted: list[Column], slop: int) -> Column:
             def window(lo: Column) -> Column:
                 cond = F.lit(True)
                 for i, s in enumerate(rest, start=1):
-                    cond = cond & F.exists(
-                        s, lambda x, i=i: (x >= lo) & (x <= lo + d) & (x + F.lit(i) != p)
-                    )
+                    cond = cond & F.exists(s, _in_window(lo, d, p, i))
                 return cond
 
             return F.exists(F.sequence(p - d, p), window)
