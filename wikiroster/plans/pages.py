@@ -139,3 +139,27 @@ def revision_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     revs = R.latest_per_key(flat, "rev_id", ["dump_file"], ["page_id", "title", "rev_timestamp", "text"])
     cands = X.filter_candidates(revs)
     return X.facts_from_candidates(cands, ["rev_id", "page_id", "title", "rev_timestamp"])
+
+
+def upsert_pages(spark: SparkSession, table_root: str, dump_rows: DataFrame) -> DataFrame:
+    """Upserts dump rows into the current-pages table at ``table_root`` as a new version.
+
+    Merging keeps the latest revision per page, so repeated rows and late, older
+    revisions change nothing, and applying the same rows again is a no-op.
+    """
+    from wikiroster.streaming.jobs import CURRENT_PAGES_SCHEMA
+    from wikiroster.streaming.versioned import VersionedTable
+
+    table = VersionedTable(table_root)
+    latest = table.latest(spark)
+    version = 0 if latest is None else latest + 1
+    current = table.read(spark, CURRENT_PAGES_SCHEMA)
+    table.write(R.merge_current_pages(current, R.flatten_revisions(dump_rows)), version)
+    return spark.read.parquet(table.path(version))
+
+
+def latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-pages table: the latest revision of every page, upserted from the dump rows."""
+    from wikiroster.session import scratch_path
+
+    return upsert_pages(spark, scratch_path(spark, "current-pages"), inputs.wiki_pages(spark, tables_dir))
