@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiroster.functions.text import tokens
@@ -44,19 +44,60 @@ def to_fields(records: DataFrame, id_col: str) -> DataFrame:
 
 def tokenize(fields: DataFrame) -> DataFrame:
     """One (doc_id, field, pos, term) row per token; pos counts from 0 per entry."""
-    return fields.select(
-        "doc_id", "field", F.posexplode(tokens(F.col("value"))).alias("pos", "term")
-    ).select("doc_id", "field", F.col("pos").cast("int").alias("pos"), "term")
+    # The outer form avoids an inferred filter that would tokenize twice.
+    return (
+        fields.select("doc_id", "field", F.posexplode_outer(tokens(F.col("value"))).alias("pos", "term"))
+        .filter(F.col("term").isNotNull())
+        .select("doc_id", "field", F.col("pos").cast("int").alias("pos"), "term")
+    )
+
+
+def with_postings(df: DataFrame, toks: str, out: str = "_postings") -> DataFrame:
+    """Adds ``out``: struct(term, tf, positions) per distinct term of the array column ``toks``.
+
+    The (term, position) pairs are sorted and cut where the term changes, all
+    inside one row: O(n log n) per value, with no shuffle and no aggregation.
+    Each step is its own column, so the lambdas read arrays instead of
+    recomputing them.
+    """
+    pairs = F.array_sort(F.transform(toks, lambda t, i: F.struct(t.alias("term"), i.cast("int").alias("pos"))))
+    df = df.withColumn("_pairs", pairs)
+    p = F.col("_pairs")
+    n = F.size(p)
+    starts = F.filter(
+        F.sequence(F.lit(1), n),
+        lambda i: (i == 1) | (F.element_at(p, i)["term"] != F.element_at(p, F.greatest(i - 1, F.lit(1)))["term"]),
+    )
+    df = df.withColumn("_starts", starts)
+    st = F.col("_starts")
+
+    def posting(s: Column, k: Column) -> Column:
+        end = F.coalesce(F.try_element_at(st, k + 2), n + 1)
+        tf = end - s
+        return F.struct(
+            F.element_at(p, s)["term"].alias("term"),
+            tf.cast("int").alias("tf"),
+            F.transform(F.slice(p, s, tf), lambda x: x["pos"]).alias("positions"),
+        )
+
+    return df.withColumn(out, F.transform(st, posting)).drop("_pairs", "_starts")
 
 
 def build_postings(fields: DataFrame) -> DataFrame:
-    """Postings: per field, term and document the frequency, sorted positions and length."""
+    """Postings: per field, term and document the frequency, sorted positions and length.
+
+    Every token of a (document, field) comes from one entry, so postings are
+    built row by row: the only shuffle of an index build is the one that lays
+    out the stored tables.
+    """
     toks = fields.select("doc_id", "field", tokens(F.col("value")).alias("_toks"))
-    toks = toks.select("doc_id", "field", F.size("_toks").cast("int").alias("dl"), F.posexplode("_toks").alias("pos", "term"))
-    return toks.groupBy("field", "term", "doc_id", "dl").agg(
-        F.count(F.lit(1)).cast("int").alias("tf"),
-        F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
-    ).select("field", "term", "doc_id", "tf", "positions", "dl")
+    toks = toks.select("doc_id", "field", "_toks", F.size("_toks").cast("int").alias("dl")).filter(F.col("dl") > 0)
+    rows = with_postings(toks, "_toks")
+    # The outer form keeps Spark from inferring a size filter that would
+    # recompute the arrays below the generator; every array here is non-empty.
+    return rows.select("field", "doc_id", "dl", F.inline_outer("_postings")).select(
+        "field", "term", "doc_id", "tf", "positions", "dl"
+    )
 
 
 def term_stats(postings: DataFrame) -> DataFrame:
@@ -82,9 +123,13 @@ def field_stats_from_lengths(lengths: DataFrame) -> DataFrame:
 
 
 def field_stats_from_postings(postings: DataFrame) -> DataFrame:
-    """Field statistics from postings alone (each document's length is on every posting)."""
-    per_doc = postings.groupBy("field", "doc_id").agg(F.max("dl").alias("dl"))
-    return field_stats_from_lengths(per_doc)
+    """Field statistics from postings alone.
+
+    The posting holding position 0 is the one posting of each (document, field)
+    that starts it, and every posting carries its field's length.
+    """
+    firsts = postings.filter(F.element_at("positions", 1) == 0).select("field", "doc_id", "dl")
+    return field_stats_from_lengths(firsts)
 
 
 def search_fields(fields: DataFrame) -> DataFrame:
@@ -135,7 +180,7 @@ def build_index(records: DataFrame, id_col: str) -> SearchIndex:
         docs=docs,
         postings=postings,
         terms=term_stats(postings),
-        field_stats=field_stats_from_lengths(field_lengths(fields)),
+        field_stats=field_stats_from_postings(postings),
     )
 
 

@@ -238,7 +238,7 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     terms = index.terms.select("field", "term", "df", F.length("term").alias("len")).join(
         F.broadcast(lengths), ["field", "len"], "left_semi"
     )
-    keyed_terms = terms.select("field", "term", "df", F.explode(_term_deletions(F.col("term"))).alias("key"))
+    keyed_terms = terms.select("field", "term", "df", F.explode_outer(_term_deletions(F.col("term"))).alias("key"))
     keyed_q = q.select("*", F.explode("keys").alias("key"))
     pairs = keyed_q.join(keyed_terms, ["field", "key"]).drop("key").dropDuplicates(["qkey", "ctx", "node", "term"])
     dist = F.array_min(F.transform("variants", lambda v: v["swaps"] + F.levenshtein(v["s"], F.col("term"))))

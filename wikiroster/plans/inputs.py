@@ -19,8 +19,21 @@ def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when a read yields fewer splits than that.
+
+    Text-heavy tables run long regular expressions per row; a file with few
+    row groups would leave most cores idle.  Large inputs have many splits and
+    are left as they are.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def wiki_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "wiki_pages")
+    return spread(read_table(spark, tables_dir, "wiki_pages"))
 
 
 def wiki_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +41,7 @@ def wiki_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "dump_records")
+    return spread(read_table(spark, tables_dir, "dump_records"))
 
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,4 +49,4 @@ def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents")
+    return spread(read_table(spark, tables_dir, "documents"))
