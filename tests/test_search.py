@@ -204,3 +204,11 @@ def test_sum_tf_equals_dl(odd):
     index, _ = odd
     bad = index.postings.groupBy("field", "doc_id").agg(F.sum("tf").alias("s"), F.max("dl").alias("dl")).filter("s != dl")
     assert bad.count() == 0
+
+
+def test_scan_search_equals_index_search(spark, odd):
+    index, _ = odd
+    df = spark.createDataFrame(ODD_RECORDS, "doc_id bigint, occupation string, description string, gender string")
+    fields = I.to_fields(df, "doc_id")
+    for q in (["jazz", "singer"], ["poet", "poet", "painter"], ["nothing"]):
+        assert scores(S.across_fields(S.scan_match_terms(fields, q)), 9) == scores(S.across_fields(S.match_terms(index, q)), 9)

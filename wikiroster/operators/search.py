@@ -368,3 +368,46 @@ def _empty_hits(index: SearchIndex) -> DataFrame:
     return index.postings.select(
         "doc_id", "field", F.lit(0.0).alias("score")
     ).limit(0)
+
+
+def _equals(word: str):
+    def same(x: Column) -> Column:
+        return x == F.lit(word)
+
+    return same
+
+
+def scan_match_terms(fields: DataFrame, terms: list[str], store=None) -> DataFrame:
+    """Any-word BM25 per (doc_id, field) straight from field entries, without an index.
+
+    One tokenization pass yields each entry's length and the frequency of every
+    query term; that narrow table is optionally materialized by ``store`` (a
+    function DataFrame -> DataFrame) and then gives both the field statistics
+    and the scores.  Used for one-off searches where building postings for
+    every term would be wasted work.
+    """
+    words = sorted(set(terms))
+    counts = Counter(terms)
+    toks = fields.select("doc_id", "field", tokens(F.col("value")).alias("_t"))
+    narrow = toks.select(
+        "doc_id",
+        "field",
+        F.size("_t").cast("int").alias("dl"),
+        F.array(*[F.size(F.filter("_t", _equals(w))).cast("int") for w in words]).alias("tfs"),
+    ).filter(F.col("dl") > 0)
+    if store is not None:
+        narrow = store(narrow)
+    stats = narrow.groupBy("field").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.avg("dl").alias("avgdl"),
+        *[F.count_if(F.col("tfs")[i] > 0).alias(f"_df{i}") for i in range(len(words))],
+    )
+    # One row per field: bounded by the record schema.
+    scored = narrow.join(F.broadcast(stats), "field")
+    total: Column = F.lit(0.0)
+    for i, w in enumerate(words):
+        tf = F.col("tfs")[i]
+        part = bm25(idf(F.col("n_docs"), F.col(f"_df{i}")), tf, F.col("dl"), F.col("avgdl")) * F.lit(float(counts[w]))
+        total = total + F.when(tf > 0, part).otherwise(F.lit(0.0))
+    any_hit = F.exists("tfs", lambda x: x > 0)
+    return scored.filter(any_hit).select("doc_id", "field", total.alias("score"))

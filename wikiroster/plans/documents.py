@@ -26,8 +26,18 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten best documents for 'nicht dans reth' in the text field."""
+    """Ten best documents for 'nicht dans reth' in the text field.
+
+    A one-off query scans the text once for lengths and term frequencies
+    instead of building postings for every term.
+    """
     docs = inputs.documents(spark, tables_dir).select("doc_id", "text")
-    idx = I.build_index(docs, "doc_id")
-    hits = S.match_terms(idx, S.analyze(spark, "nicht dans reth"), fields=["text"])
+    fields = I.to_fields(docs, "doc_id")
+    root = scratch_path(spark, "documents-scan")
+
+    def store(df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(root)
+        return spark.read.parquet(root)
+
+    hits = S.scan_match_terms(fields, S.analyze(spark, "nicht dans reth"), store=store)
     return S.top_k(S.across_fields(hits), 10)
