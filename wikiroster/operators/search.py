@@ -344,10 +344,20 @@ def union_hits(*hits: DataFrame) -> DataFrame:
     return out
 
 
+# Scores are compared at this many decimals when ranking, so that documents
+# with equal scores tie whatever order their field scores were added in.
+RANK_DECIMALS = 9
+
+
+def rank_score(col: str = "score") -> Column:
+    return F.round(F.col(col), RANK_DECIMALS)
+
+
 def top_k(doc_scores: DataFrame, k: int = 10) -> DataFrame:
     """Best scores first, ties to the lower doc_id; rank from 1."""
-    top = doc_scores.orderBy(F.col("score").desc(), F.col("doc_id").asc()).limit(k)
-    w = Window.orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    order = [rank_score().desc(), F.col("doc_id").asc()]
+    top = doc_scores.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "doc_id", "score")
 
 

@@ -47,5 +47,5 @@ plain AS (SELECT * FROM reqs WHERE regexp_full_match(query_text, '[\p{L}\p{M}\p{
 qterms AS (SELECT query_text, term, count(*) AS qtf FROM (SELECT DISTINCT query_text FROM plain) p, LATERAL (SELECT unnest(regexp_extract_all(lower(p.query_text), '_*(?:(?:[\p{L}\p{M}]+(?:[''’.:][\p{L}\p{M}]+)*|\p{Nd}+(?:[.,;''’]\p{Nd}+)*)_*)+')) AS term) GROUP BY query_text, term),
 tscore AS (SELECT q.query_text, s.doc_id, sum((s.idf * s.tf / (s.tf + 1.2 * (0.25 + 0.75 * s.dl / s.avgdl))) * q.qtf) AS score
            FROM qterms q JOIN scored s ON s.term = q.term GROUP BY q.query_text, s.doc_id),
-ranked AS (SELECT query_text, doc_id, score, row_number() OVER (PARTITION BY query_text ORDER BY score DESC, doc_id) AS rank FROM tscore)
+ranked AS (SELECT query_text, doc_id, score, row_number() OVER (PARTITION BY query_text ORDER BY round(score, 9) DESC, doc_id) AS rank FROM tscore)
 SELECT p.request_id, CAST(r.rank AS INTEGER) AS rank, r.doc_id, r.score FROM plain p JOIN ranked r USING (query_text) WHERE r.rank <= 10

@@ -59,7 +59,7 @@ def score_texts(index: I.SearchIndex, texts: DataFrame) -> DataFrame:
 
 
 def top_per_text(scores: DataFrame, k: int = 10, key: str = "query_text") -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    w = Window.partitionBy(key).orderBy(S.rank_score().desc(), F.col("doc_id").asc())
     return scores.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
