@@ -88,3 +88,14 @@ def test_plain_and_full_syntax_agree(spark, odd_index, tmp_path):
     plain = {(r["request_id"], r["rank"]): (r["doc_id"], round(r["score"], 9)) for r in Q.answer_plain(odd_index, reqs).collect()}
     full = {(r["request_id"], r["rank"]): (r["doc_id"], round(r["score"], 9)) for r in Q.answer_requests(spark, odd_index, reqs, str(tmp_path)).collect()}
     assert plain == full
+
+
+def test_infix_and_literal_free_patterns(spark, odd_index, tmp_path):
+    idx = odd_index
+    got = run(spark, idx, ["*int*", "p*r", "?ale", "/.*er/", "/(pa|po).*/", "*"], tmp_path)
+    assert got["*int*"] == as_dict(S.across_fields(S.match_wildcard(idx, "*int*")))
+    assert got["p*r"] == as_dict(S.across_fields(S.match_wildcard(idx, "p*r")))
+    assert got["?ale"] == as_dict(S.across_fields(S.match_wildcard(idx, "?ale")))
+    assert got["/.*er/"] == as_dict(S.across_fields(S.match_regex(idx, ".*er")))
+    assert got["/(pa|po).*/"] == as_dict(S.across_fields(S.match_regex(idx, "(pa|po).*")))
+    assert got["*"] == as_dict(S.across_fields(S.match_wildcard(idx, "*")))

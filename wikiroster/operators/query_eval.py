@@ -135,30 +135,49 @@ def _prefix_keys(col: Column) -> Column:
     )
 
 
+def _infix_keys(col: Column) -> Column:
+    """Blocking keys of a term: its distinct substrings of 1..3 characters with their length."""
+    def grams(k: int) -> Column:
+        seq = F.sequence(F.lit(1), F.length(col) - F.lit(k - 1))
+        return F.when(F.length(col) >= k, F.transform(seq, lambda i: F.struct(F.lit(k).alias("kl"), F.substring(col, i, F.lit(k)).alias("k")))).otherwise(
+            F.array().cast("array<struct<kl:int,k:string>>")
+        )
+
+    return F.array_distinct(F.concat(grams(1), grams(2), grams(3)))
+
+
 def _matched_terms_blocked(index: SearchIndex, q: DataFrame, cond) -> DataFrame:
-    """(leaf columns..., term) for leaves q with a ``block`` string (may be '') and ``side``.
+    """(leaf columns..., term) for leaves q with a literal ``block`` and its ``side``.
 
-    Leaves with a non-empty block join terms on their first (side 'p') or last
-    (side 's') characters; the others scan the terms of their field.
+    A leaf joins only the terms sharing its block: the first (side 'p') or last
+    (side 's') characters of the term, or a substring anywhere (side 'i'), up to
+    three characters.  Only a pattern without any literal character compares
+    against every term of its field, which is what it asks for.
     """
     terms = index.terms.select("field", "term")
     kl = F.least(F.length("block"), F.lit(_BLOCK))
-    key = F.when(F.col("side") == "p", F.substring(F.col("block"), F.lit(1), kl)).otherwise(
-        F.substring(F.col("block"), -kl, kl)
+    key = F.when(F.col("side") == "s", F.substring(F.col("block"), -kl, kl)).otherwise(
+        F.substring(F.col("block"), F.lit(1), kl)
     )
-    keyed = q.filter(F.length("block") > 0).withColumn("kl", kl).withColumn("k", key)
-    pre = terms.select("field", "term", F.inline(_prefix_keys(F.col("term")))).withColumn("side", F.lit("p"))
+    keyed = q.filter(F.length("block") > 0).withColumn("kl", kl.cast("int")).withColumn("k", key)
+    pre = terms.select("field", "term", F.inline_outer(_prefix_keys(F.col("term")))).withColumn("side", F.lit("p"))
     suf = terms.select(
         "field", "term",
-        F.inline(F.transform(_prefix_keys(F.reverse(F.col("term"))), lambda s: F.struct(s["kl"].alias("kl"), F.reverse(s["k"]).alias("k")))),
+        F.inline_outer(F.transform(_prefix_keys(F.reverse(F.col("term"))), lambda s: F.struct(s["kl"].alias("kl"), F.reverse(s["k"]).alias("k")))),
     ).withColumn("side", F.lit("s"))
-    blocked_terms = pre.unionByName(suf)
+    inf = terms.select("field", "term", F.inline_outer(_infix_keys(F.col("term")))).withColumn("side", F.lit("i"))
+    blocked_terms = pre.unionByName(suf).unionByName(inf).filter(F.col("k").isNotNull())
     a = keyed.join(blocked_terms, ["field", "side", "kl", "k"]).filter(cond)
     b = q.filter(F.length("block") == 0).join(terms, "field").filter(cond)
     cols = [c for c in q.columns] + ["term"]
     return a.select(*cols).unionByName(b.select(*cols))
 
 
+def _longest(pieces: Column) -> Column:
+    ranked = F.array_sort(F.transform(pieces, lambda x: F.struct((-F.length(x)).alias("l"), x.alias("s"))))
+    return F.coalesce(F.element_at(ranked, 1)["s"], F.lit(""))
+
+
 def _constant_leaf_hits(index: SearchIndex, matched: DataFrame) -> DataFrame:
     """One hit (score = boost) per leaf and document holding any matched term in the leaf's field."""
     m = matched.select("qkey", "ctx", "node", "field", "term", "boost").distinct()
@@ -176,11 +195,12 @@ def wildcard_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
         "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "pattern",
         F.regexp_extract("pattern", r"^([^*?]*)", 1).alias("_pre"),
         F.regexp_extract("pattern", r"([^*?]*)$", 1).alias("_suf"),
+        _longest(F.split(F.col("pattern"), r"[*?]")).alias("_inf"),
     )
-    q = q.withColumn("side", F.when(F.length("_pre") > 0, "p").otherwise("s")).withColumn(
-        "block", F.when(F.length("_pre") > 0, F.col("_pre")).otherwise(F.col("_suf"))
-    ).withColumn("like", _like_pattern(F.col("pattern"))).drop("_pre", "_suf")
-    matched = _matched_terms_blocked(index, q, F.like(F.col("term"), F.col("like")))
+    side = F.when(F.length("_pre") > 0, "p").when(F.length("_suf") > 0, "s").otherwise("i")
+    block = F.when(F.length("_pre") > 0, F.col("_pre")).when(F.length("_suf") > 0, F.col("_suf")).otherwise(F.col("_inf"))
+    q = q.withColumn("side", side).withColumn("block", block).withColumn("like", _like_pattern(F.col("pattern")))
+    matched = _matched_terms_blocked(index, q.drop("_pre", "_suf", "_inf"), F.like(F.col("term"), F.col("like")))
     return _constant_leaf_hits(index, matched)
 
 
@@ -189,18 +209,25 @@ def _like_pattern(p: Column) -> Column:
     return F.translate(escaped, "*?", "%_")
 
 
+def regex_literal(pattern: Column) -> Column:
+    """A literal run every match must contain, or '' when none is certain.
+
+    Bracket classes and groups are set aside, a character followed by '?', '*'
+    or '{' is optional, and any alternation means no certain literal.
+    """
+    flat = F.regexp_replace(pattern, r"\[[^\]]*\]", "#")
+    for _ in range(3):
+        flat = F.regexp_replace(flat, r"\([^()]*\)[?*+]?(\{[^}]*\})?", "#")
+    flat = F.regexp_replace(flat, r".[?*]|.\{[^}]*\}", "#")
+    pieces = F.split(flat, r"[^\p{L}\p{N}_' ]+")
+    return F.when(pattern.contains("|") | pattern.contains("("), F.lit("")).otherwise(_longest(pieces))
+
+
 def regex_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
-    # Literal prefix: leading characters that are not regex syntax, minus one
-    # when a quantifier follows it.
-    lit_run = F.regexp_extract("pattern", r"^([\p{L}\p{N}_' ]*)", 1)
-    after = F.substring(F.col("pattern"), F.length(lit_run) + 1, 1)
-    prefix = F.when(after.isin("*", "?", "{"), F.expr("substring(_run, 1, length(_run) - 1)")).otherwise(lit_run)
     q = leaves.filter(F.col("kind") == "regex").select(
         "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "pattern"
-    ).withColumn("_run", lit_run)
-    # An alternation anywhere means no single literal prefix.
-    prefix = F.when(F.col("pattern").contains("|"), F.lit("")).otherwise(prefix)
-    q = q.withColumn("block", prefix).withColumn("side", F.lit("p")).drop("_run")
+    )
+    q = q.withColumn("block", regex_literal(F.col("pattern"))).withColumn("side", F.lit("i"))
     q = q.withColumn("rx", F.concat(F.lit("^(?:"), F.col("pattern"), F.lit(")$")))
     matched = _matched_terms_blocked(index, q, F.regexp_like(F.col("term"), F.col("rx")))
     return _constant_leaf_hits(index, matched)
