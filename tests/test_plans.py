@@ -38,3 +38,12 @@ def test_stored_index_pushes_term_filters(spark, tmp_path):
     assert "PushedFilters: [IsNotNull(term), EqualTo(term,poet)]" in text or "In(term, [poet])" in text or "EqualTo(term,poet)" in text
     assert "PartitionFilters: [isnotnull(field" in text or "occupation" in text
     assert hits.count() == 2
+
+
+def test_extraction_runs_after_the_roster_restriction(spark):
+    merged = merge_roster(roster_df(spark, FIXTURE_ROSTER), R.article_pages(pages_df(spark, FIXTURE_PAGES)))
+    text = plan(merged)
+    # The infobox regex appears once, above the semi-join with the roster names.
+    assert text.count("infobox\\s+.*?") == 1
+    semi = text.index("LeftSemi")
+    assert text.index("infobox\\s+.*?") < semi

@@ -91,3 +91,13 @@ def test_audit_and_changes_agree(spark):
     assert changes[(2, "born")] == (None, "1950-01-02", "fill")
     assert changes[(4, "occupation")] == (" ", None, "fill")
     assert (3, "birthplace") not in changes
+
+
+def test_report_pieces(spark):
+    roster = roster_df(spark, FIXTURE_ROSTER + [(9, None, None, None, None, None, None, None, None)])
+    facts = _facts(spark)
+    assert M.distinct_keys(roster).first()["distinct_names"] == 5
+    assert M.match_rate(roster, facts).first()["match_rate"] == 40.0
+    assert M.total_conflicts(M.attach_facts(roster, facts)).first()["total_conflicts"] == 2
+    counts = {r["table"]: r["rows"] for r in M.row_counts(roster=roster, facts=facts).collect()}
+    assert counts == {"roster": 5, "facts": 3}

@@ -30,9 +30,20 @@ def filter_candidates(articles: DataFrame, title: str = "title", text: str = "te
     )
 
 
+def computed_once(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
+    """``keep`` columns plus ``computed`` ones, evaluated once per row.
+
+    The computed columns come out of a one-row generator.  Catalyst does not
+    push filters on generator output below the generator, so a later filter on
+    them neither re-evaluates the expressions nor moves below an earlier join
+    (such as the roster restriction that must run before extraction).
+    """
+    return df.select(*keep, F.inline_outer(F.array(F.struct(*computed))))
+
+
 def with_infobox(df: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``infobox``: the first infobox block of the lead, or ''."""
-    return df.withColumn("infobox", W.extract_infobox(W.lead_section(F.col(text))))
+    return computed_once(df, df.columns, [W.extract_infobox(W.lead_section(F.col(text))).alias("infobox")])
 
 
 def fact_columns(text: str = "text", infobox: str = "infobox") -> list[Column]:
@@ -60,7 +71,7 @@ def facts_from_candidates(candidates: DataFrame, keep: list[str], text: str = "t
     Keeps the ``keep`` columns, drops pages with no infobox block or no fact.
     """
     boxed = with_infobox(candidates.select(*keep, text), text).filter(F.col("infobox") != "")
-    return boxed.select(*keep, *fact_columns(text)).filter(any_fact())
+    return computed_once(boxed, keep, fact_columns(text)).filter(any_fact())
 
 
 def extract_facts(articles: DataFrame) -> DataFrame:
@@ -99,3 +110,24 @@ def infobox_field_values(boxed: DataFrame) -> DataFrame:
         F.struct(F.lit("birthplace").alias("fact"), W.infobox_field(ib, W.BIRTHPLACE_KEY).alias("raw")),
     )
     return boxed.select("title", F.inline(raws))
+
+
+def page_text(pages: DataFrame) -> DataFrame:
+    """Dump rows as (name, page_text): the title and the revision text, NULL text dropped."""
+    return pages.select(F.col("title").alias("name"), F.col("revision.text._VALUE").alias("page_text")).filter(
+        F.col("page_text").isNotNull()
+    )
+
+
+def filter_has_infobox(df: DataFrame, infobox: str = "infobox") -> DataFrame:
+    """Keeps pages whose lead holds an infobox block."""
+    return df.filter(F.col(infobox) != "")
+
+
+def filter_any_fact(df: DataFrame, cols: list[str] = FACT_COLUMNS) -> DataFrame:
+    """Keeps rows with at least one non-empty fact."""
+    cond = None
+    for c in cols:
+        x = F.col(c) != ""
+        cond = x if cond is None else (cond | x)
+    return df.filter(cond)

@@ -273,3 +273,38 @@ def fact_coverage(facts: DataFrame, attached: DataFrame, rules: MergeRules = PEO
         )
     )
     return sup_long.join(merged_long, "fact", "inner").select("fact", "supplied", "fills", "overrides")
+
+
+def row_counts(**tables: DataFrame) -> DataFrame:
+    """(table, rows) for each named table, one aggregation per table unioned together."""
+    out = None
+    for name, df in tables.items():
+        c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        out = c if out is None else out.unionByName(c)
+    return out
+
+
+def distinct_keys(roster: DataFrame, key: str = "name") -> DataFrame:
+    """Distinct names and how many there are; NULL counts as one name."""
+    keys = roster.select(key).distinct()
+    return keys.agg(F.count(F.lit(1)).alias("distinct_names"))
+
+
+def total_conflicts(attached: DataFrame, rules: MergeRules = PEOPLE_RULES) -> DataFrame:
+    """Sum of per-row conflicts; NULL for an empty table."""
+    return attached.agg(F.sum(conflict_count(attached, rules)).cast("long").alias("total_conflicts"))
+
+
+def match_rate(roster: DataFrame, facts: DataFrame, key: str = "name") -> DataFrame:
+    """100 x fact rows named on the roster / roster rows, to two decimals; NULL for an empty roster.
+
+    Both counts come from one aggregation over the union of marked rows.
+    """
+    names = roster.select(F.col(key).alias("_n")).filter(F.col("_n").isNotNull()).distinct()
+    matched = facts.join(names, facts["name"] == names["_n"], "left_semi").select(
+        F.lit(1).alias("m"), F.lit(0).alias("r")
+    )
+    rows = roster.select(F.lit(0).alias("m"), F.lit(1).alias("r"))
+    both = matched.unionByName(rows).agg(F.sum("m").alias("m"), F.sum("r").alias("r"))
+    rate = F.round(F.try_divide(F.col("m").cast("decimal(38,6)") * F.lit(100), F.col("r").cast("decimal(38,6)")), 2)
+    return both.select(rate.cast("double").alias("match_rate"))

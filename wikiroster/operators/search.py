@@ -421,3 +421,26 @@ def scan_match_terms(fields: DataFrame, terms: list[str], store=None) -> DataFra
         total = total + F.when(tf > 0, part).otherwise(F.lit(0.0))
     any_hit = F.exists("tfs", lambda x: x > 0)
     return scored.filter(any_hit).select("doc_id", "field", total.alias("score"))
+
+
+def match_field(index: SearchIndex, field: str, terms: list[str]) -> DataFrame:
+    """A query restricted to one field (``name:marsh``), counted once."""
+    return match_terms(index, terms, fields=[field])
+
+
+def match_near(index: SearchIndex, words: list[str], slop: int, fields: list[str] | None = None) -> DataFrame:
+    """Words within ``slop`` position moves (``"jazz poet"~2``)."""
+    return match_phrase(index, words, fields, slop=slop)
+
+
+def search(
+    spark: SparkSession,
+    index: SearchIndex,
+    text: str,
+    k: int = 10,
+    fields: list[str] | None = None,
+    cols: tuple[str, ...] = ("name", "description"),
+) -> DataFrame:
+    """Any-word search of ``text`` over all (or the given) fields: top k with stored columns."""
+    hits = match_terms(index, analyze(spark, text), fields)
+    return fetch_hits(top_k(across_fields(hits), k), index.docs, cols)

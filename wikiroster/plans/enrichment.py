@@ -174,3 +174,8 @@ def export_merged_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_tsv(merge_roster(roster, articles), path, single_file=True)
     back = read_tsv(spark, path)
     return back.select(F.col("entry_id").cast("long").alias("entry_id"), *[c for c in back.columns if c != "entry_id"])
+
+
+def enrich(roster: DataFrame, pages: DataFrame) -> DataFrame:
+    """The whole merge from dump rows: current articles, roster facts, reconciled roster."""
+    return merge_roster(roster, R.article_pages(pages))
