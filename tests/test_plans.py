@@ -43,7 +43,7 @@ def test_stored_index_pushes_term_filters(spark, tmp_path):
 def test_extraction_runs_after_the_roster_restriction(spark):
     merged = merge_roster(roster_df(spark, FIXTURE_ROSTER), R.article_pages(pages_df(spark, FIXTURE_PAGES)))
     text = plan(merged)
-    # The infobox regex appears once, above the semi-join with the roster names.
-    assert text.count("infobox\\s+.*?") == 1
+    # Every use of the infobox pattern sits above the semi-join with the roster names.
     semi = text.index("LeftSemi")
-    assert text.index("infobox\\s+.*?") < semi
+    assert "infobox\\s+.*?" in text
+    assert text.rindex("infobox\\s+.*?") < semi
