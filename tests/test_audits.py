@@ -62,3 +62,8 @@ def test_request_log_profile(spark, tables):
         is_plain = bool(re.fullmatch(r"[\w\s]*", text)) and bool(text.split()) and not ({"AND", "OR", "NOT"} & set(text.split()))
         expect[d] = (n + 1, texts | {text}, bad + (parse_query(text)["error"] is not None), plain + is_plain)
     assert got == {d: (n, len(t), b, p) for d, (n, t, b, p) in expect.items()}
+
+
+def test_roster_aliases(spark, tables):
+    rows = sorted((r["entry_id"], r["alias"]) for r in audits.roster_aliases(spark, tables).collect())
+    assert rows == [(1, "A. Quill")]

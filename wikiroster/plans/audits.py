@@ -48,11 +48,7 @@ def redirect_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     this lists the people one redirect hop would enrich, with the facts found.
     """
     pages = inputs.wiki_pages(spark, tables_dir)
-    flat = R.flatten_revisions(X.filter_namespace(pages)).select("title", "rev_timestamp", "rev_id", "dump_file", "redirect_title")
-    current = R.latest_per_key(flat, "title", ["rev_timestamp", "rev_id", "dump_file"], ["redirect_title"])
-    redirects = current.filter(F.col("redirect_title").isNotNull()).select(
-        F.col("title").alias("_via"), F.col("redirect_title").alias("target")
-    )
+    redirects = current_redirects(pages).select(F.col("alias").alias("_via"), "target")
     facts = X.extract_facts(R.article_pages(pages))
     roster = inputs.roster(spark, tables_dir)
     unmatched = roster.join(facts.select(F.col("name").alias("_fn")), F.col("name") == F.col("_fn"), "left_anti")
@@ -77,3 +73,23 @@ def request_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_bad")).alias("parse_errors"),
         F.count_if(is_plain(F.col("query_text"))).alias("plain_requests"),
     )
+
+
+def current_redirects(pages: DataFrame) -> DataFrame:
+    """(alias, target): namespace-0 titles whose current revision redirects, and where to."""
+    flat = R.flatten_revisions(X.filter_namespace(pages)).select("title", "rev_timestamp", "rev_id", "dump_file", "redirect_title")
+    current = R.latest_per_key(flat, "title", ["rev_timestamp", "rev_id", "dump_file"], ["redirect_title"])
+    return current.filter(F.col("redirect_title").isNotNull()).select(
+        F.col("title").alias("alias"), F.col("redirect_title").alias("target")
+    )
+
+
+def roster_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alternative names of roster people: current redirect titles whose target is exactly their name.
+
+    Abbreviated titles such as 'J. Smith' redirect to full names; indexing them
+    next to the roster lets searches for the short form find the person.
+    """
+    redirects = current_redirects(inputs.wiki_pages(spark, tables_dir))
+    roster = inputs.roster(spark, tables_dir).select("entry_id", "name").filter(F.col("name").isNotNull())
+    return roster.join(redirects, F.col("name") == F.col("target"), "inner").select("entry_id", "name", "alias")
