@@ -127,25 +127,6 @@ def phrase_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_keys(col: Column) -> Column:
-    """Blocking keys of a term: its first 1..3 characters with their length."""
-    return F.transform(
-        F.sequence(F.lit(1), F.least(F.length(col), F.lit(_BLOCK))),
-        lambda k: F.struct(k.alias("kl"), F.substring(col, 1, k).alias("k")),
-    )
-
-
-def _infix_keys(col: Column) -> Column:
-    """Blocking keys of a term: its distinct substrings of 1..3 characters with their length."""
-    def grams(k: int) -> Column:
-        seq = F.sequence(F.lit(1), F.length(col) - F.lit(k - 1))
-        return F.when(F.length(col) >= k, F.transform(seq, lambda i: F.struct(F.lit(k).alias("kl"), F.substring(col, i, F.lit(k)).alias("k")))).otherwise(
-            F.array().cast("array<struct<kl:int,k:string>>")
-        )
-
-    return F.array_distinct(F.concat(grams(1), grams(2), grams(3)))
-
-
 def _matched_terms_blocked(index: SearchIndex, q: DataFrame, cond) -> DataFrame:
     """(leaf columns..., term) for leaves q with a literal ``block`` and its ``side``.
 
@@ -160,16 +141,33 @@ def _matched_terms_blocked(index: SearchIndex, q: DataFrame, cond) -> DataFrame:
         F.substring(F.col("block"), F.lit(1), kl)
     )
     keyed = q.filter(F.length("block") > 0).withColumn("kl", kl.cast("int")).withColumn("k", key)
-    pre = terms.select("field", "term", F.inline_outer(_prefix_keys(F.col("term")))).withColumn("side", F.lit("p"))
-    suf = terms.select(
-        "field", "term",
-        F.inline_outer(F.transform(_prefix_keys(F.reverse(F.col("term"))), lambda s: F.struct(s["kl"].alias("kl"), F.reverse(s["k"]).alias("k")))),
-    ).withColumn("side", F.lit("s"))
-    inf = terms.select("field", "term", F.inline_outer(_infix_keys(F.col("term")))).withColumn("side", F.lit("i"))
-    blocked_terms = pre.unionByName(suf).unionByName(inf).filter(F.col("k").isNotNull())
-    a = keyed.join(blocked_terms, ["field", "side", "kl", "k"]).filter(cond)
+    # Which kinds of key this batch of clauses uses: at most 3 sides x 3 lengths.
+    used = {(r["side"], r["kl"]) for r in keyed.select("side", "kl").distinct().collect()}
+    parts = []
+    for side, length in sorted(used):
+        t = F.col("term")
+        if side == "p":
+            k = F.substring(t, F.lit(1), F.lit(length))
+            part = terms.filter(F.length(t) >= length).select("field", "term", k.alias("k"))
+        elif side == "s":
+            k = F.substring(t, -length, length)
+            part = terms.filter(F.length(t) >= length).select("field", "term", k.alias("k"))
+        else:
+            grams = F.array_distinct(
+                F.transform(F.sequence(F.lit(1), F.length(t) - F.lit(length - 1)), lambda i: F.substring(t, i, F.lit(length)))
+            )
+            part = terms.filter(F.length(t) >= length).select("field", "term", F.explode_outer(grams).alias("k"))
+        parts.append(part.select("field", F.lit(side).alias("side"), F.lit(length).alias("kl"), "k", "term"))
+    a = None
+    if parts:
+        blocked_terms = parts[0]
+        for part in parts[1:]:
+            blocked_terms = blocked_terms.unionByName(part)
+        a = keyed.join(blocked_terms, ["field", "side", "kl", "k"]).filter(cond)
     b = q.filter(F.length("block") == 0).join(terms, "field").filter(cond)
     cols = [c for c in q.columns] + ["term"]
+    if a is None:
+        return b.select(*cols)
     return a.select(*cols).unionByName(b.select(*cols))
 
 
@@ -265,7 +263,11 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     terms = index.terms.select("field", "term", "df", F.length("term").alias("len")).join(
         F.broadcast(lengths), ["field", "len"], "left_semi"
     )
-    keyed_terms = terms.select("field", "term", "df", F.explode_outer(_term_deletions(F.col("term"))).alias("key"))
+    # Deletion keys only as deep as the largest edit distance asked for (0 to 2).
+    depth = q.agg(F.max("edits").alias("m")).first()["m"] or 0
+    keyed_terms = terms.select(
+        "field", "term", "df", F.explode_outer(_term_deletions(F.col("term"), int(depth))).alias("key")
+    )
     keyed_q = q.select("*", F.explode("keys").alias("key"))
     pairs = keyed_q.join(keyed_terms, ["field", "key"]).drop("key").dropDuplicates(["qkey", "ctx", "node", "term"])
     dist = F.array_min(F.transform("variants", lambda v: v["swaps"] + F.levenshtein(v["s"], F.col("term"))))
@@ -287,13 +289,17 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     )
 
 
-def _term_deletions(term: Column) -> Column:
-    """The term and every string made from it by deleting one or two characters."""
+def _term_deletions(term: Column, depth: int = 2) -> Column:
+    """The term and every string made from it by deleting up to ``depth`` (0-2) characters."""
 
     def cut(s: Column, i: Column) -> Column:
         return F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s)))
 
+    if depth <= 0:
+        return F.array(term)
     ones = F.transform(F.sequence(F.lit(1), F.length(term)), lambda i: cut(term, i))
+    if depth == 1:
+        return F.array_distinct(F.concat(F.array(term), ones))
     twos = F.flatten(
         F.transform(ones, lambda s: F.transform(F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))), lambda j: cut(s, j)))
     )
