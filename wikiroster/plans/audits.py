@@ -66,7 +66,8 @@ def request_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "query_text", parse_queries(F.col("query_text"))["error"].isNotNull().alias("_bad")
     )
     tagged = reqs.join(texts, "query_text", "left")
-    day = F.to_date(F.from_utc_timestamp(F.col("issued_at"), "UTC"))
+    # Whole UTC days since the epoch, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("issued_at")) / F.lit(86_400_000_000)).cast("int"))
     return tagged.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("query_text").alias("distinct_texts"),
