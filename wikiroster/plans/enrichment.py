@@ -26,9 +26,9 @@ from wikiroster.sources.tsv import read_tsv, write_tsv
 log = logging.getLogger(__name__)
 
 
-def roster_facts(roster: DataFrame, articles: DataFrame) -> DataFrame:
+def roster_facts(roster: DataFrame, articles: DataFrame, key: str = "name") -> DataFrame:
     """Facts of the current articles whose title names someone on the roster."""
-    cands = M.restrict_to_roster(X.filter_candidates(articles), roster)
+    cands = M.restrict_to_roster(X.filter_candidates(articles), roster, key=key)
     facts = X.facts_from_candidates(cands, ["title"])
     return facts.select(F.col("title").alias("name"), *X.FACT_COLUMNS)
 
