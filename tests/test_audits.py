@@ -67,3 +67,32 @@ def test_request_log_profile(spark, tables):
 def test_roster_aliases(spark, tables):
     rows = sorted((r["entry_id"], r["alias"]) for r in audits.roster_aliases(spark, tables).collect())
     assert rows == [(1, "A. Quill")]
+
+
+def test_fact_changes_follow_parent_links(spark, tmp_path):
+    from wikiroster.functions import wikitext as W
+
+    texts = {
+        1: "{{Infobox person\n| occupation = Poet\n}}\nAda writes.",
+        2: "{{Infobox person\n| occupation = Poet\n}}\nAda writes.",
+        3: "{{Infobox person\n| occupation = Painter\n| birth_date = 1901-3-4\n}}\nAda paints.",
+        4: "No box at all.",
+    }
+    parents = {1: None, 2: 1, 3: 2, 4: 3}
+    rows = []
+    for rid, text in texts.items():
+        r = page_row(1, "Ada Quill", text, rev_id=rid, ts=dt.datetime(2024, 1, 5 - rid))
+        rev = list(r[4])
+        rev[1] = parents[rid]
+        rows.append((r[0], r[1], r[2], r[3], tuple(rev), r[5]))
+    rows.append(rows[2])  # a repeated delivery
+    pages_df(spark, rows).write.parquet(str(tmp_path / "wiki_pages.parquet"))
+    got = sorted((r["rev_id"], r["fact"], r["old_value"], r["new_value"]) for r in audits.fact_changes(spark, str(tmp_path)).collect())
+    assert got == [
+        (3, "born", "", "1901-03-04"),
+        (3, "description", "Ada writes.", "Ada paints."),
+        (3, "occupation", "Poet", "Painter"),
+        (4, "born", "1901-03-04", ""),
+        (4, "description", "Ada paints.", "No box at all."),
+        (4, "occupation", "Painter", ""),
+    ]

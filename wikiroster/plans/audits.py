@@ -94,3 +94,44 @@ def roster_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     redirects = current_redirects(inputs.wiki_pages(spark, tables_dir))
     roster = inputs.roster(spark, tables_dir).select("entry_id", "name").filter(F.col("name").isNotNull())
     return roster.join(redirects, F.col("name") == F.col("target"), "inner").select("entry_id", "name", "alias")
+
+
+def revision_fact_values(pages: DataFrame) -> DataFrame:
+    """Per distinct article revision id: its parent id and the four fact values ('' when absent).
+
+    Rows sharing a revision id keep the one from the greatest dump file.
+    """
+    arts = X.filter_namespace(pages).select(
+        "page_id", "title", "dump_file",
+        F.col("revision.id").alias("rev_id"), F.col("revision.parentid").alias("parent_id"),
+        F.col("revision.timestamp").alias("rev_timestamp"), F.col("revision.text._VALUE").alias("text"),
+    ).filter(F.col("rev_id").isNotNull() & F.col("text").isNotNull())
+    revs = R.latest_per_key(arts, "rev_id", ["dump_file"], ["page_id", "title", "parent_id", "rev_timestamp", "text"])
+    boxed = X.with_infobox(revs)
+    return X.computed_once(boxed, ["rev_id", "page_id", "title", "parent_id", "rev_timestamp"], X.fact_columns("text"))
+
+
+def fact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact value an article edit changed, along the dump's own parent links.
+
+    Each revision is compared with the revision its ``parentid`` names: an
+    equi-join on unique revision ids, so a page with millions of edits is
+    spread over all tasks like any other.
+    """
+    values = revision_fact_values(inputs.wiki_pages(spark, tables_dir))
+    parent = values.select(F.col("rev_id").alias("parent_id"), *[F.col(f).alias("_old_" + f) for f in X.FACT_COLUMNS])
+    pairs = values.join(parent, "parent_id", "inner")
+    items = [
+        F.struct(
+            F.lit(f).alias("fact"),
+            F.col("_old_" + f).alias("old_value"),
+            F.col(f).alias("new_value"),
+            (F.col("_old_" + f) != F.col(f)).alias("_changed"),
+        )
+        for f in X.FACT_COLUMNS
+    ]
+    return (
+        pairs.select("page_id", "title", "rev_id", "parent_id", "rev_timestamp", F.inline(F.array(*items)))
+        .filter("_changed")
+        .drop("_changed")
+    )
