@@ -26,8 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     row groups would leave most cores idle.  Large inputs have many splits and
     are left as they are.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions keep the read as it is.
+        return df
+    if have < want:
         return df.repartition(want)
     return df
 
