@@ -187,13 +187,15 @@ def build_index(records: DataFrame, id_col: str) -> SearchIndex:
 def save_index(index: SearchIndex, path: str) -> None:
     """Writes the index, replacing any earlier one at ``path``.
 
-    Postings are partitioned by field and sorted by term inside each file, so a
-    literal term filter prunes both folders and row groups on read.
+    Postings are range-partitioned on (field, term, doc_id): each file holds a
+    contiguous run of terms, sorted, so a literal term filter prunes folders,
+    files and row groups on read, and a term held by a third of all documents
+    still spreads over many files instead of one task.
     """
     base = path.rstrip("/")
     index.docs.write.mode("overwrite").parquet(f"{base}/docs")
     (
-        index.postings.repartition("field", "term")
+        index.postings.repartitionByRange("field", "term", "doc_id")
         .sortWithinPartitions("field", "term", "doc_id")
         .write.mode("overwrite")
         .partitionBy("field")
@@ -201,7 +203,7 @@ def save_index(index: SearchIndex, path: str) -> None:
     )
     spark = index.postings.sparkSession
     postings = spark.read.parquet(f"{base}/postings")
-    term_stats(postings).repartition("field").sortWithinPartitions("field", "term").write.mode(
+    term_stats(postings).repartitionByRange("field", "term").sortWithinPartitions("field", "term").write.mode(
         "overwrite"
     ).partitionBy("field").parquet(f"{base}/terms")
     field_stats_from_postings(postings).write.mode("overwrite").parquet(f"{base}/field_stats")
