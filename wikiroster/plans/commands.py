@@ -19,7 +19,7 @@ from wikiroster.operators import revisions as R
 from wikiroster.operators import search as S
 from wikiroster.plans.enrichment import roster_facts
 from wikiroster.session import scratch_path
-from wikiroster.sources.dump import read_pages
+from wikiroster.sources.dump import read_pages_split
 from wikiroster.sources.tsv import read_tsv, write_tsv
 
 
@@ -38,7 +38,7 @@ def merge(
     """
     roster = read_tsv(spark, roster_path)
     rules = rules or M.MergeRules(key=M.resolve_column(roster, "name") or "name")
-    articles = R.article_pages(read_pages(spark, dump_path))
+    articles = R.article_pages(read_pages_split(spark, dump_path))
     facts = roster_facts(roster, articles, key=rules.key)
     facts_path = scratch_path(spark, "merge-facts")
     facts.write.mode("overwrite").parquet(facts_path)
