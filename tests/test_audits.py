@@ -2,15 +2,12 @@
 
 import datetime as dt
 import re
-from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import FIXTURE_PAGES, FIXTURE_ROSTER, page_row, pages_df, roster_df
 from wikiroster.functions.query_syntax import parse_query
 from wikiroster.plans import audits
-from wikiroster.plans.requests import PLAIN_TEXT
 
 
 @pytest.fixture()
@@ -70,8 +67,6 @@ def test_roster_aliases(spark, tables):
 
 
 def test_fact_changes_follow_parent_links(spark, tmp_path):
-    from wikiroster.functions import wikitext as W
-
     texts = {
         1: "{{Infobox person\n| occupation = Poet\n}}\nAda writes.",
         2: "{{Infobox person\n| occupation = Poet\n}}\nAda writes.",

@@ -1,7 +1,5 @@
 """Plan shape: no Python in the merge or index paths, no cartesian products, pushed term filters."""
 
-from pyspark.sql import functions as F
-
 from tests.builders import FIXTURE_PAGES, FIXTURE_ROSTER, pages_df, roster_df, search_records_df
 from wikiroster.operators import index as I
 from wikiroster.operators import revisions as R

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wikiroster.operators import revisions as R
 from wikiroster.plans import dumps, enrichment, pages
 from wikiroster.streaming import jobs as SJ
-from wikiroster.streaming.sources import stream_table
 
 
 def rows(df, key):

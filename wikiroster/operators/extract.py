@@ -70,8 +70,8 @@ def facts_from_candidates(candidates: DataFrame, keep: list[str], text: str = "t
 
     Keeps the ``keep`` columns, drops pages with no infobox block or no fact.
     """
-    boxed = with_infobox(candidates.select(*keep, text), text).filter(F.col("infobox") != "")
-    return computed_once(boxed, keep, fact_columns(text)).filter(any_fact())
+    boxed = filter_has_infobox(with_infobox(candidates.select(*keep, text), text))
+    return filter_any_fact(computed_once(boxed, keep, fact_columns(text)))
 
 
 def extract_facts(articles: DataFrame) -> DataFrame:

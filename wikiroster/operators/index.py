@@ -107,13 +107,6 @@ def term_stats(postings: DataFrame) -> DataFrame:
     )
 
 
-def field_lengths(fields: DataFrame) -> DataFrame:
-    """(doc_id, field, dl) for every entry with at least one token."""
-    return fields.select("doc_id", "field", F.size(tokens(F.col("value"))).cast("int").alias("dl")).filter(
-        F.col("dl") > 0
-    )
-
-
 def field_stats_from_lengths(lengths: DataFrame) -> DataFrame:
     """Per field: documents with a token, token total and mean length."""
     return lengths.groupBy("field").agg(

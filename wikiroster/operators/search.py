@@ -19,6 +19,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wikiroster.functions.query_syntax import swap_variants
 from wikiroster.functions.text import tokens
 from wikiroster.operators.index import SearchIndex
 
@@ -267,26 +268,6 @@ def match_range(
     return _constant_hits(index, cond, fields)
 
 
-def swap_variants(word: str, max_swaps: int = 2) -> list[tuple[str, int]]:
-    """The word with up to ``max_swaps`` disjoint adjacent swaps, and the swap count."""
-    chars = list(word)
-    out = {word: 0}
-
-    def rec(cur: list[str], start: int, swaps: int) -> None:
-        if swaps == max_swaps:
-            return
-        for i in range(start, len(cur) - 1):
-            nxt = cur[:]
-            nxt[i], nxt[i + 1] = nxt[i + 1], nxt[i]
-            s = "".join(nxt)
-            if s not in out or out[s] > swaps + 1:
-                out[s] = swaps + 1
-            rec(nxt, i + 2, swaps + 1)
-
-    rec(chars, 0, 0)
-    return sorted(out.items())
-
-
 def fuzzy_distance(term: Column, word: str, max_edits: int) -> Column:
     """Least swaps plus edits from ``word`` to ``term``, capped above ``max_edits``."""
     best = None
@@ -337,13 +318,6 @@ def boost(hits: DataFrame, weight: float) -> DataFrame:
     return hits.withColumn("score", F.col("score") * F.lit(float(weight)))
 
 
-def union_hits(*hits: DataFrame) -> DataFrame:
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.unionByName(h)
-    return out
-
-
 # Scores are compared at this many decimals when ranking, so that documents
 # with equal scores tie whatever order their field scores were added in.
 RANK_DECIMALS = 9

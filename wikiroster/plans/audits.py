@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wikiroster.functions import wikitext as W
 from wikiroster.operators import extract as X
-from wikiroster.operators import reconcile as M
 from wikiroster.operators import revisions as R
 from wikiroster.plans import inputs
 from wikiroster.plans.requests import distinct_requests, is_plain

@@ -117,7 +117,7 @@ def document_boolean_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def field_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'occupation:poet', scored in the occupation field only."""
     idx = roster_index(spark, tables_dir)
-    return _doc_scores(S.match_terms(idx, S.analyze(spark, "poet"), fields=["occupation"]))
+    return _doc_scores(S.match_field(idx, "occupation", S.analyze(spark, "poet")))
 
 
 def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'singer' then 'jazz' within two position moves."""
     idx = roster_index(spark, tables_dir)
-    return _doc_scores(S.match_phrase(idx, ["singer", "jazz"], slop=2))
+    return _doc_scores(S.match_near(idx, ["singer", "jazz"], slop=2))
 
 
 def wildcard_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     counts = None
     for text, scores in parts:
-        c = scores.agg(F.count(F.lit(1)).alias("hits")).select(F.lit(text).alias("query_text"), "hits")
+        c = S.hit_count(scores).select(F.lit(text).alias("query_text"), "hits")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
