@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wikiroster.operators import revisions as R
-from wikiroster.plans import dumps, enrichment, pages
+from wikiroster.plans import dumps, enrichment, pages, requests
 from wikiroster.streaming import jobs as SJ
 
 
@@ -18,9 +18,9 @@ def rows(df, key):
 def split_tables(spark, sf001, tmp_path_factory):
     """The sf0.01 tables with wiki_pages and dump_records split into 5 shuffled files each."""
     root = str(tmp_path_factory.mktemp("split"))
-    for name in ("roster", "wiki_namespaces", "search_requests"):
+    for name in ("roster", "wiki_namespaces"):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
-    for name in ("wiki_pages", "dump_records"):
+    for name in ("wiki_pages", "dump_records", "search_requests"):
         df = spark.read.parquet(f"{sf001}/{name}.parquet")
         df.withColumn("_part", (F.rand(7) * 5).cast("int")).repartition(5, "_part").drop("_part").write.parquet(
             f"{root}/{name}.parquet"
@@ -89,3 +89,10 @@ def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     apply(b, 1)
     assert rows(table.read(spark, SJ.CURRENT_PAGES_SCHEMA), "page_id") == first
     assert first == rows(R.current_pages(pages_df), "page_id")
+
+
+def test_stream_search_equals_batch(spark, split_tables):
+    got = requests.stream_batch_search(spark, split_tables, max_files_per_trigger=2)
+    want = requests.batch_search(spark, split_tables)
+    norm = lambda df: sorted((r["request_id"], r["rank"], r["doc_id"], round(r["score"], 9)) for r in df.collect())
+    assert norm(got) == norm(want)

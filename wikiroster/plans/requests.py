@@ -159,14 +159,14 @@ def zero_hit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zero_hit(spark, index, inputs.search_requests(spark, tables_dir), scratch_path(spark, "zero-hits"))
 
 
-def stream_batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_batch_search(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests answered as the log arrives as a stream; each request_id answered once."""
     from wikiroster.session import scratch_path
     from wikiroster.streaming.sources import run_to_end, stream_table
 
     index = enriched_people_index(spark, tables_dir)
     base = scratch_path(spark, "stream-search")
-    stream = stream_table(spark, tables_dir, "search_requests").dropDuplicates(["request_id"])
+    stream = stream_table(spark, tables_dir, "search_requests", max_files_per_trigger).dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         work = f"{base}/work/batch={batch_id:012d}"
