@@ -99,3 +99,16 @@ def test_infix_and_literal_free_patterns(spark, odd_index, tmp_path):
     assert got["/.*er/"] == as_dict(S.across_fields(S.match_regex(idx, ".*er")))
     assert got["/(pa|po).*/"] == as_dict(S.across_fields(S.match_regex(idx, "(pa|po).*")))
     assert got["*"] == as_dict(S.across_fields(S.match_wildcard(idx, "*")))
+
+
+def test_parser_more_forms():
+    n = parse_query("(a b)^2 AND NOT c")["nodes"]
+    assert (n[1]["kind"], n[1]["occur"], n[1]["boost"]) == ("bool", "must", 2.0)
+    assert (n[4]["terms"], n[4]["occur"]) == (["c"], "must_not")
+    assert kinds(r"name\:x") == [("should", "term", None, ["name:x"])]
+    assert kinds("a && b || c") == [("must", "term", None, ["a"]), ("must", "term", None, ["b"]), ("should", "term", None, ["c"])]
+    assert kinds('"a b"^3')[0][1] == "phrase" and parse_query('"a b"^3')["nodes"][1]["boost"] == 3.0
+    assert parse_query("!!!")["error"] is not None
+    assert parse_query("(" * 5000 + "a" + ")" * 5000)["error"] == "query nested too deeply"
+    assert parse_query("x" * 200 + "~")["error"] == "fuzzy term too long"
+    assert parse_query("---")["error"] is not None

@@ -40,6 +40,10 @@ _REGEX_AMBIGUOUS = _re.compile(r"\{,|\[\]|\[\^\]|\(\?|\{[^}]*[^\d,}][^}]*\}")
 
 MUST, SHOULD, MUST_NOT = "must", "should", "must_not"
 
+# Longest word a fuzzy clause accepts: its deletion keys grow with the square
+# of its length.
+MAX_FUZZY_LENGTH = 128
+
 
 class QuerySyntaxError(ValueError):
     pass
@@ -282,6 +286,8 @@ class _Parser:
                 return Node("wildcard", field=fld, pattern=text.lower(), boost=boost)
             if fuzzy is not None:
                 word = text.lower()
+                if len(word) > MAX_FUZZY_LENGTH:
+                    raise QuerySyntaxError("fuzzy term too long")
                 if fuzzy >= 1:
                     edits = int(min(fuzzy, 2))
                 else:
@@ -368,6 +374,8 @@ def parse_query(text: str | None) -> dict:
         clauses = _Parser(_lex(text)).query(None)
     except QuerySyntaxError as exc:
         return {"error": str(exc), "nodes": []}
+    except RecursionError:
+        return {"error": "query nested too deeply", "nodes": []}
     root = _bool(clauses) or Node("bool")
     nodes: list[dict] = []
 
@@ -398,7 +406,10 @@ def parse_query(text: str | None) -> dict:
         for kid in node.children:
             emit(kid, nid, depth + 1)
 
-    emit(root, -1, 0)
+    try:
+        emit(root, -1, 0)
+    except RecursionError:
+        return {"error": "query nested too deeply", "nodes": []}
     return {"error": None, "nodes": nodes}
 
 
