@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force or exact counts on sf0.01."""
+"""Jobs without an SQL oracle, checked against brute force or exact counts on sf0.01."""
 
 import glob
 import re

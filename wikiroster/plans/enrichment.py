@@ -2,7 +2,7 @@
 
 The full enrichment keeps only articles named on the roster (a semi-join on
 distinct names) before the costly regular expressions run, then merges with a
-left join that keeps every roster row.  Jobs whose contract includes writing
+left join that keeps every roster row.  Jobs that also write
 the merged table write it under the session's checkpoint folder and return the
 written table, which also cuts the lineage for any later steps.
 """
