@@ -53,18 +53,22 @@ def write_merged(merged: DataFrame, path: str) -> DataFrame:
 
 
 def enrich_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every roster row with born, occupation, birthplace and description merged from articles."""
+    """Every roster row with born, occupation, birthplace and description merged from articles.
+
+    The roster's facts are written once; the merged table and the run report
+    (roster rows, distinct names, matched facts, match rate, conflicts, output
+    rows, logged) are both computed from them.
+    """
     roster = inputs.roster(spark, tables_dir)
     articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
-    merged = write_merged(merge_roster(roster, articles), scratch_path(spark, "enriched-roster"))
-    log.info("enrichment: %s", merged_counts(merged).first())
+    facts_path = scratch_path(spark, "roster-facts")
+    roster_facts(roster, articles).write.mode("overwrite").parquet(facts_path)
+    facts = spark.read.parquet(facts_path)
+    merged = write_merged(M.reconcile(roster, facts), scratch_path(spark, "enriched-roster"))
+    log.info("enrichment report: %s", M.merge_report(roster, facts).first().asDict())
     return merged
 
 
-def merged_counts(merged: DataFrame) -> DataFrame:
-    return merged.agg(F.count(F.lit(1)).alias("output_rows"))
-
-
 def enrich_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row report: roster rows, distinct names, matched facts, rate, conflicts, output rows."""
     roster = inputs.roster(spark, tables_dir)
