@@ -56,6 +56,7 @@ def test_multi_term_goldens(idx):
 
 # ----------------------------------------------------------------- brute force
 
+# Made-up people records for the test, with odd spacing, case and punctuation.
 ODD_RECORDS = [
     (10, "Jazz singer", "jazz singer jazz", "male"),
     (11, "Singer", "the JAZZ  singer, singer jazz", None),

@@ -32,7 +32,7 @@ def to_fields(records: DataFrame, id_col: str) -> DataFrame:
     """One (doc_id, field, value) row per cell that is neither NULL nor ''."""
     cols = [c for c in records.columns if c != id_col]
     if not cols:
-        return records.select(F.col(id_col).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value")).limit(0)
+        return records.sparkSession.createDataFrame([], "doc_id bigint, field string, value string")
     cells = F.array(
         *[F.struct(F.lit(field_name(c)).alias("field"), F.col(c).cast("string").alias("value")) for c in cols]
     )

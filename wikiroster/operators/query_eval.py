@@ -357,7 +357,7 @@ def combine(nodes_ctx: DataFrame, leaves: DataFrame, max_depth: int) -> DataFram
         )
         computed = matched.select("qkey", "ctx", "node", "doc_id", (F.col("score") * F.col("pboost")).alias("score"))
     if computed is None:
-        return leaves.limit(0).select("qkey", "ctx", "doc_id", "score")
+        return leaves.sparkSession.createDataFrame([], "qkey string, ctx string, doc_id bigint, score double")
     return computed.filter(F.col("node") == 0).select("qkey", "ctx", "doc_id", "score")
 
 

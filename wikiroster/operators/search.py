@@ -349,9 +349,9 @@ def fetch_hits(top: DataFrame, docs: DataFrame, cols: tuple[str, ...] = ("name",
 
 
 def _empty_hits(index: SearchIndex) -> DataFrame:
-    return index.postings.select(
-        "doc_id", "field", F.lit(0.0).alias("score")
-    ).limit(0)
+    """No hits, with the hits schema (a query without any scoring word)."""
+    spark = index.postings.sparkSession
+    return spark.createDataFrame([], "doc_id bigint, field string, score double")
 
 
 def _equals(word: str):

@@ -177,5 +177,5 @@ def stream_batch_search(spark: SparkSession, tables_dir: str, max_files_per_trig
     from wikiroster.sources.fs import exists
 
     if not exists(spark, f"{base}/answers"):
-        return answer_requests(spark, index, inputs.search_requests(spark, tables_dir).limit(0), f"{base}/empty")
+        return spark.createDataFrame([], "request_id bigint, rank int, doc_id bigint, score double")
     return spark.read.parquet(f"{base}/answers").select("request_id", "rank", "doc_id", "score")
