@@ -180,25 +180,25 @@ def build_index(records: DataFrame, id_col: str) -> SearchIndex:
 def save_index(index: SearchIndex, path: str) -> None:
     """Writes the index, replacing any earlier one at ``path``.
 
-    Postings are range-partitioned on (field, term, doc_id): each file holds a
-    contiguous run of terms, sorted, so a literal term filter prunes folders,
-    files and row groups on read, and a term held by a third of all documents
-    still spreads over many files instead of one task.
+    Postings are written where they are built, with no shuffle: each task
+    writes its own documents' postings under a folder per field, sorted by
+    term, so a literal term filter prunes folders and row groups on read and a
+    term held by a third of all documents is spread over every task.  Term
+    statistics are aggregated by (field, term) and sorted the same way.
     """
     base = path.rstrip("/")
     index.docs.write.mode("overwrite").parquet(f"{base}/docs")
     (
-        index.postings.repartitionByRange("field", "term", "doc_id")
-        .sortWithinPartitions("field", "term", "doc_id")
+        index.postings.sortWithinPartitions("field", "term", "doc_id")
         .write.mode("overwrite")
         .partitionBy("field")
         .parquet(f"{base}/postings")
     )
     spark = index.postings.sparkSession
     postings = spark.read.parquet(f"{base}/postings")
-    term_stats(postings).repartitionByRange("field", "term").sortWithinPartitions("field", "term").write.mode(
-        "overwrite"
-    ).partitionBy("field").parquet(f"{base}/terms")
+    term_stats(postings).sortWithinPartitions("field", "term").write.mode("overwrite").partitionBy("field").parquet(
+        f"{base}/terms"
+    )
     field_stats_from_postings(postings).write.mode("overwrite").parquet(f"{base}/field_stats")
 
 
