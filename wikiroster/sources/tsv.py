@@ -30,9 +30,9 @@ TSV_OPTIONS = {
 _READ_NULL_MARKER = "\u0000\u0000null\u0000\u0000"
 
 
-def read_tsv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Every column as a nullable string; no type inference."""
-    return (
+def read_tsv(spark: SparkSession, path: str, multiline: bool = True, **options: str) -> DataFrame:
+    """Every column as a nullable string; no type inference.  ``options`` override the defaults."""
+    reader = (
         spark.read.options(**TSV_OPTIONS)
         .option("inferSchema", "false")
         .option("multiLine", "true" if multiline else "false")
@@ -41,11 +41,11 @@ def read_tsv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         .option("emptyValue", "")
         .option("nullValue", _READ_NULL_MARKER)
         .option("mode", "FAILFAST")
-        .csv(path)
     )
+    return reader.options(**options).csv(path)
 
 
-def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_tsv(df: DataFrame, path: str, single_file: bool = False, **options: str) -> None:
     """Writes ``df`` as TSV with a header into the folder ``path``, replacing it.
 
     With ``single_file`` the folder holds exactly one data file, written by one
@@ -60,5 +60,6 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("quoteAll", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .options(**options)
         .csv(path)
     )
