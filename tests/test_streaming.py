@@ -67,7 +67,7 @@ def test_restart_applies_each_file_once(spark, sf001, tmp_path):
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
             "maxFilesPerTrigger", "1"
         ).parquet(f"{src}/wiki_pages.parquet")
-        SJ.run_to_end(stream.writeStream.foreachBatch(SJ.fold_revision_counts(f"{base}/tables")), f"{base}/_ck")
+        SJ.count_revision_stream(stream, f"{base}/tables", f"{base}/_ck")
 
     run()
     parts[2].write.parquet(f"{src}/wiki_pages.parquet/part2")
