@@ -34,7 +34,8 @@ def test_term_goldens(idx):
 
 
 def test_first_doc_fields_golden(spark, idx):
-    fields = [r["field"] for r in I.first_doc_fields(I.to_fields(search_records_df(spark), "doc_id")).collect()]
+    recs = search_records_df(spark)
+    fields = [r["field"] for r in I.first_doc_fields(I.to_fields(recs, "doc_id"), recs.select("doc_id")).collect()]
     hits = S.across_fields(S.match_terms(idx, ["oslo"], fields=fields))
     assert scores(hits) == {2: 0.5473, 1: 0.4067}
 
@@ -213,3 +214,8 @@ def test_scan_search_equals_index_search(spark, odd):
     fields = I.to_fields(df, "doc_id")
     for q in (["jazz", "singer"], ["poet", "poet", "painter"], ["nothing"]):
         assert scores(S.across_fields(S.scan_match_terms(fields, q)), 9) == scores(S.across_fields(S.match_terms(index, q)), 9)
+
+
+def test_first_doc_without_cells_gives_no_fields(spark):
+    recs = spark.createDataFrame([(0, None, ""), (1, "Ada", "Poet")], "doc_id bigint, name string, occupation string")
+    assert I.first_doc_fields(I.to_fields(recs, "doc_id"), recs.select("doc_id")).count() == 0

@@ -130,9 +130,13 @@ def search_fields(fields: DataFrame) -> DataFrame:
     return fields.select("field").distinct()
 
 
-def first_doc_fields(fields: DataFrame) -> DataFrame:
-    """Fields of the document with the smallest doc_id only (the legacy default)."""
-    first = fields.agg(F.min("doc_id").alias("_first"))
+def first_doc_fields(fields: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """Fields of the document with the smallest doc_id only (the legacy default).
+
+    ``doc_ids`` lists every document, so a first document without any
+    non-empty cell yields no fields.
+    """
+    first = doc_ids.agg(F.min("doc_id").alias("_first"))
     return fields.join(first, F.col("doc_id") == F.col("_first"), "left_semi").select("field").distinct()
 
 

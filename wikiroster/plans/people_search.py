@@ -66,7 +66,8 @@ def search_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_doc_search_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields an unqualified query searches under the legacy first-document rule."""
-    return I.first_doc_fields(_roster_fields(spark, tables_dir))
+    ids = inputs.roster(spark, tables_dir).select(F.col("entry_id").alias("doc_id"))
+    return I.first_doc_fields(_roster_fields(spark, tables_dir), ids)
 
 
 def top_terms_per_field(spark: SparkSession, tables_dir: str) -> DataFrame:
