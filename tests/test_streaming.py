@@ -96,3 +96,26 @@ def test_stream_search_equals_batch(spark, split_tables):
     want = requests.batch_search(spark, split_tables)
     norm = lambda df: sorted((r["request_id"], r["rank"], r["doc_id"], round(r["score"], 9)) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_current_pages_restart_with_late_files(spark, sf001, tmp_path):
+    """Newer revisions first, older ones in later files: the late rows never win."""
+    src = str(tmp_path / "src")
+    pages_df = spark.read.parquet(f"{sf001}/wiki_pages.parquet")
+    ts = F.col("revision.timestamp")
+    cut = pages_df.select(F.expr("percentile_approx(revision.timestamp, 0.5)")).first()[0]
+    pages_df.filter(ts >= cut).write.parquet(f"{src}/wiki_pages.parquet/newer")
+    base = str(tmp_path / "state")
+    schema = pages_df.schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", "1"
+        ).parquet(f"{src}/wiki_pages.parquet")
+        SJ.maintain_current_pages(stream, f"{base}/table", f"{base}/_ck")
+
+    run()
+    pages_df.filter(ts.isNull() | (ts < cut)).write.parquet(f"{src}/wiki_pages.parquet/older")
+    run()
+    got = SJ.read_current_pages(spark, f"{base}/table")
+    assert rows(got, "page_id") == rows(R.current_pages(pages_df), "page_id")
