@@ -45,3 +45,24 @@ def test_export_writes_one_file_that_reads_back(spark, sf001, tmp_path):
     assert len(glob.glob(f"{path}/part-*")) == 1
     back = read_tsv(spark, path).withColumn("entry_id", F.col("entry_id").cast("long"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def _rerun_tables(spark, sf001, out, tmp_path, source):
+    root = str(tmp_path / "again")
+    out.write.parquet(f"{root}/roster.parquet")
+    spark.read.parquet(f"{sf001}/{source}.parquet").write.parquet(f"{root}/{source}.parquet")
+    return root
+
+
+def test_enrichment_rerun_is_stable(spark, sf001, tmp_path):
+    first = enrichment.enrich_roster(spark, sf001)
+    again = enrichment.enrich_roster(spark, _rerun_tables(spark, sf001, first, tmp_path, "wiki_pages"))
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+
+
+def test_dump_enrichment_rerun_is_stable(spark, sf001, tmp_path):
+    from wikiroster.plans import dumps
+
+    first = dumps.enrich_roster_from_dump(spark, sf001)
+    again = dumps.enrich_roster_from_dump(spark, _rerun_tables(spark, sf001, first, tmp_path, "dump_records"))
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
