@@ -66,3 +66,26 @@ def test_dump_enrichment_rerun_is_stable(spark, sf001, tmp_path):
     first = dumps.enrich_roster_from_dump(spark, sf001)
     again = dumps.enrich_roster_from_dump(spark, _rerun_tables(spark, sf001, first, tmp_path, "dump_records"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+
+
+def test_laws_on_sf001(spark, sf001):
+    from wikiroster.plans import dumps
+
+    kept = {r["title"] for r in pages.page_drop_reasons(spark, sf001).filter("reason IS NULL").collect()}
+    assert kept == {r["name"] for r in pages.extract_facts(spark, sf001).collect()}
+
+    for r in dumps.dump_parse_report(spark, sf001).collect():
+        assert r["records"] == r["headers"] + r["pages"] + r["corrupt"]
+        assert r["repeated"] == r["row_count"] - r["records"]
+
+    audit = {}
+    for r in enrichment.conflict_audit(spark, sf001).collect():
+        audit[r["entry_id"]] = audit.get(r["entry_id"], 0) + 1
+    for r in enrichment.conflict_counts(spark, sf001).collect():
+        assert audit.get(r["entry_id"], 0) == r["conflicts"]
+
+    rep = enrichment.enrich_report(spark, sf001).first()
+    assert rep["output_rows"] == rep["roster_rows"]
+
+    counts = pages.revision_counts_per_page(spark, sf001).agg(F.sum("row_count")).first()[0]
+    assert counts == spark.read.parquet(f"{sf001}/wiki_pages.parquet").count()
