@@ -48,7 +48,7 @@ class Vocabulary:
         """Each word's key and its place among the common words, -1 if it is not one."""
         place = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
         endings = pc.utf8_slice_codeunits(words, -3, None).dictionary_encode()
-        hashed = np.array([crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_pylist()], np.int64)
+        hashed = np.array([crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_numpy(zero_copy_only=False)], np.int64)
         key = 1 + NAMED + (hashed[endings.indices.to_numpy()] if len(hashed) else np.zeros(0, np.int64))
         return np.where((place >= 0) & (place < NAMED), place + 1, key), place
 

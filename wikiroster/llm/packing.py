@@ -47,10 +47,25 @@ class WordTokenizer:
 
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self.tokenizer = Tokenizer.from_str(self.definition)
-        for start in range(0, len(words), 50_000):
-            part = words[start : start + 50_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            vocabulary = self.tokenizer.get_vocab()
+            self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.closes[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        encode = lambda lines: self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        # A word of letters alone ends in a closing token, so many can be encoded as one line.
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        groups = [letters[k : k + 256] for k in range(0, len(letters), 256)]
+        for group, line in zip(groups, encode([" ".join(g) for g in groups])):
+            ids = np.array(line.ids, "<u4")
+            ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
+            if len(ends) != len(group):
+                others += group
+                continue
+            data, ends = ids.tobytes(), ends.tolist()
+            self.known.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        for k in range(0, len(others), 10_000):
+            part = others[k : k + 10_000]
+            self.known.update((w, np.array(found.ids, "<u4").tobytes()) for w, found in zip(part, encode(part)))
 
     def _ids(self, words: list[str]) -> list[bytes]:
         missing = [w for w in dict.fromkeys(words) if w not in self.known]
@@ -73,11 +88,11 @@ class WordTokenizer:
         whole = pc.if_else(plain, distinct, coded.dictionary)
         cut = pc.and_(cut, plain)
         stems = pc.if_else(cut, stems, whole)
-        tails = pa.array([w[len(s) :] for w, s in zip(whole.to_pylist(), stems.to_pylist())], pa.string())
-        ends = tails.dictionary_encode()
-        end_ids = self._ids(ends.dictionary.to_pylist())
-        ids = [a + end_ids[b] for a, b in zip(self._ids(stems.to_pylist()), ends.indices.to_pylist())]
-        order = coded.indices.to_pylist()
+        whole, stems = whole.to_numpy(zero_copy_only=False).tolist(), stems.to_numpy(zero_copy_only=False).tolist()
+        tails = [w[len(s) :] for w, s in zip(whole, stems)]
+        closing = dict(zip(different := list(set(tails)), self._ids(different)))
+        ids = [a + closing[b] for a, b in zip(self._ids(stems), tails)]
+        order = coded.indices.to_numpy().tolist()
         start = 0
         for count in counts.tolist():
             yield b"".join([ids[i] for i in order[start : start + count]])

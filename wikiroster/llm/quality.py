@@ -47,8 +47,9 @@ def _distinct(values: pa.Array, counts: np.ndarray) -> np.ndarray:
     """How many different values each text has, given how many it has in all."""
     codes = values.dictionary_encode()
     owner = np.repeat(np.arange(len(counts)), counts)
-    pairs = np.unique(owner * (len(codes.dictionary) + 1) + codes.indices.to_numpy())
-    return np.bincount(pairs // (len(codes.dictionary) + 1), minlength=len(counts))
+    pairs = np.sort(owner * (len(codes.dictionary) + 1) + codes.indices.to_numpy())
+    fresh = pairs[np.insert(np.diff(pairs) != 0, 0, True)[: len(pairs)]]
+    return np.bincount(fresh // (len(codes.dictionary) + 1), minlength=len(counts))
 
 
 def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:

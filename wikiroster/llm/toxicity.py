@@ -161,7 +161,7 @@ def learn_lexicon(labelled: DataFrame, terms: int = 400, least: int = 8, ratio:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weight, exact = lexicon.match(batch["word"].to_pylist())
+            weight, exact = lexicon.match(batch["word"].to_numpy(zero_copy_only=False).tolist())
             yield batch.filter(pa.array((weight > 0) & ~exact))
 
     harmless = ordinary.mapInArrow(near, "word string").orderBy("word").limit(100_000).collect()
@@ -178,7 +178,7 @@ def toxic_features(rows: DataFrame, lexicon: FuzzyLexicon) -> DataFrame:
         for batch in slices(batches, "text"):
             words, counts = split_words(texts(batch["text"]))
             coded = words.dictionary_encode()
-            weight, exact = shared.value.match(_terms(coded.dictionary).to_pylist())
+            weight, exact = shared.value.match(_terms(coded.dictionary).to_numpy(zero_copy_only=False).tolist())
             order = coded.indices.to_numpy()
             hit = np.nonzero(weight[order])[0]
             owner = np.repeat(np.arange(len(counts)), counts)
