@@ -2,7 +2,7 @@
 
 The probability of a word is that of its class after the words before it, times that of
 the word within its class.  Classes come from a softmax over hashed features: the last
-word, the last two words together, and the second and third last words alone (skips).
+word, the last two words together, and the second last word alone (a skip).
 Within a class only the word itself is a feature, so its weights are the logarithms of
 smoothed counts.  Words beyond the broadcast vocabulary are looked up by a join, so the
 vocabulary may grow with the corpus.
@@ -27,8 +27,10 @@ END = "\n"
 #: Words whose counts are broadcast; frequent words known to the features; endings shared by all others.
 COMMON, NAMED, ENDINGS = 200_000, 4096, 4095
 KEYS = 1 + NAMED + ENDINGS
-CLASSES, CONTEXTS, PAIRS = 32, 64, 32_768
-ROWS = 3 * KEYS + PAIRS
+CLASSES, CONTEXTS, PAIRS = 16, 64, 32_768
+ROWS = 2 * KEYS + PAIRS
+#: Where the rows of each kind of feature begin in the weight matrix.
+STARTS = (0, KEYS, 2 * KEYS)
 BATCH = 16_384
 
 
@@ -124,17 +126,20 @@ def _features(key: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Rows of the weight matrix that are active before each token; history ends at the start of a text."""
     place = np.arange(len(key)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
     back = lambda k: np.where(place >= k, np.concatenate((np.zeros(k, np.int64), key))[: len(key)], 0)
-    one, two, three = back(1), back(2), back(3)
-    pair = (one * 40_503 + two * 69_069 + (one * two) % 8_191) % PAIRS
-    return np.stack((one, KEYS + two, 2 * KEYS + three, 3 * KEYS + pair), axis=1)
+    one, two = back(1), back(2)
+    pair = (one * 40_503 + two * 69_069 + one * two % 8_191) % PAIRS
+    return np.stack((one, two, pair)).astype(np.uint16)
 
 
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    sums = weights[rows[:, 0]] + weights[rows[:, 1]]
-    sums += weights[rows[:, 2]]
-    sums += weights[rows[:, 3]]
-    sums -= sums.max(axis=1, keepdims=True)
-    return sums - np.log(np.exp(sums).sum(axis=1, keepdims=True))
+def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The softmax over classes for each column of ``features``."""
+    sums = weights.take(features[0], axis=0)
+    for start, rows in zip(STARTS[1:], features[1:]):
+        sums += weights[start:].take(rows, axis=0)
+    # Weights stay small, so exponentials of clipped sums neither vanish nor overflow.
+    np.exp(np.clip(sums, -40, 40, out=sums), out=sums)
+    sums /= sums.sum(axis=1, keepdims=True)
+    return sums
 
 
 def train(documents: DataFrame, vocabulary: Vocabulary, prior: np.ndarray, rounds: int = 2, rate: float = 0.4) -> np.ndarray:
@@ -157,16 +162,16 @@ def train(documents: DataFrame, vocabulary: Vocabulary, prior: np.ndarray, round
                 key = _with_ends(vocabulary.keys(words)[0][order], counts)
                 target, features = vocabulary.classes[key], _features(key, counts)
                 for begin in range(0, len(key), BATCH):
-                    rows, wanted = features[begin : begin + BATCH], target[begin : begin + BATCH]
-                    error = np.exp(_log_softmax(own, rows))
-                    error[np.arange(len(rows)), wanted] -= 1
-                    flat = rows.ravel()
-                    sort = np.argsort(flat, kind="stable")
-                    first = np.flatnonzero(np.concatenate(([True], np.diff(flat[sort]) != 0)))
-                    step = np.add.reduceat(error[sort // rows.shape[1]], first, axis=0)
-                    used = flat[sort][first]
-                    met[used] += (step**2).sum(axis=1)
-                    own[used] -= rate * step / np.sqrt(met[used])[:, None]
+                    rows, wanted = features[:, begin : begin + BATCH], target[begin : begin + BATCH]
+                    error = _chances(own, rows)
+                    error[np.arange(len(wanted)), wanted] -= 1
+                    for offset, kind in zip(STARTS, rows):
+                        sort = np.argsort(kind, kind="stable")
+                        first = np.flatnonzero(np.concatenate(([True], np.diff(kind[sort]) != 0)))
+                        step = np.add.reduceat(error.take(sort, axis=0), first, axis=0)
+                        used = kind[sort][first].astype(np.int64) + offset
+                        met[used] += (step**2).sum(axis=1)
+                        own[used] -= rate * step / np.sqrt(met[used])[:, None]
             moved = np.column_stack((own - start, met > 2e-2)).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([moved.tobytes()], pa.binary())], names=["part"])
 
@@ -228,13 +233,13 @@ def score_texts(documents: DataFrame, learning: DataFrame) -> DataFrame:
             group = vocabulary.classes[key]
             ahead = np.empty(len(key))
             for begin in range(0, len(key), BATCH):
-                logs = _log_softmax(weights, features[begin : begin + BATCH])
-                ahead[begin : begin + BATCH] = logs[np.arange(len(logs)), group[begin : begin + BATCH]]
+                chances = _chances(weights, features[:, begin : begin + BATCH])
+                ahead[begin : begin + BATCH] = np.log10(chances[np.arange(len(chances)), group[begin : begin + BATCH]])
             owner = np.repeat(np.arange(len(n)), n)
             found = place[order]
             own = np.bincount(owner, weights=np.where(found >= 0, weigh[found], 0), minlength=len(n)) + np.log10(ends + 0.5)
             text = np.repeat(np.arange(len(n)), n + 1)
-            classes = np.bincount(text, weights=ahead / np.log(10) - mass[group], minlength=len(n))
+            classes = np.bincount(text, weights=ahead - mass[group], minlength=len(n))
             rare = found < 0
             offsets = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(n))))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
