@@ -2,7 +2,10 @@
 
 from xml.sax.saxutils import escape
 
+import pytest
+
 from tests.builders import ADA, BO, FIXTURE_ROSTER
+from wikiroster.functions.query_syntax import QuerySyntaxError
 from wikiroster.plans import commands
 from wikiroster.sources.tsv import read_tsv
 
@@ -40,4 +43,6 @@ def test_merge_index_search(spark, tmp_path):
     assert docs == 4
     hits = commands.search(spark, str(tmp_path / "idx"), "poet OR drummer", cols=("name", "description")).collect()
     assert {h["name"] for h in hits} == {"Ada Quill", "Bo Marsh"}
-    assert commands.search(spark, str(tmp_path / "idx"), '"unclosed').count() == 0
+    assert {h["total"] for h in hits} == {len(hits)}
+    with pytest.raises(QuerySyntaxError):
+        commands.search(spark, str(tmp_path / "idx"), '"unclosed')

@@ -133,3 +133,13 @@ def test_drop_reasons(spark):
         "Di Marsh": "no_infobox",
         "Hal Bare": "no_fact",
     }
+
+
+def test_long_words_and_values_do_not_exhaust_the_stack(spark):
+    from wikiroster.functions.text import tokens
+    from wikiroster.functions.wikitext import OCCUPATION_KEY, infobox_field
+
+    word, links = "a1" * 50_000, "[[x]] " * 10_000
+    row = spark.createDataFrame([(word, "{{Infobox\n| occupation = " + links + "\n}}")], "w string, box string")
+    found = row.select(tokens("w").alias("t"), infobox_field(F.col("box"), OCCUPATION_KEY).alias("v")).first()
+    assert found["t"] == [word] and found["v"].count("[[x]]") == 10_000

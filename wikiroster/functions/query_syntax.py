@@ -35,7 +35,7 @@ _TERM_STOP = set(' \t\n\r\u3000!():^[]"{}~\\/')
 # Regular expressions are limited to a subset that means the same to every
 # engine involved: word characters, '.', quantifiers, alternation, groups,
 # simple classes and counted repetition.
-_REGEX_SAFE = _re.compile(r"^[\w.*+?|()\[\]{}^,\- ]*$", _re.UNICODE)
+_REGEX_SAFE = _re.compile(r"^[\w.*+?|()\[\]{}^,\- '’:;]*$", _re.UNICODE)
 _REGEX_AMBIGUOUS = _re.compile(r"\{,|\[\]|\[\^\]|\(\?|\{[^}]*[^\d,}][^}]*\}")
 
 MUST, SHOULD, MUST_NOT = "must", "should", "must_not"
@@ -45,6 +45,9 @@ MUST, SHOULD, MUST_NOT = "must", "should", "must_not"
 MAX_FUZZY_LENGTH = 128
 
 
+MAX_SLOP = 2**31 - 1
+
+
 class QuerySyntaxError(ValueError):
     pass
 
@@ -302,7 +305,8 @@ class _Parser:
             for _ in range(2):
                 if self.peek().type == "TILDE":
                     v = self.take().value
-                    slop = int(v) if v is not None else 0
+                    # Positions fit 32 bits, so a wider slop allows no more than this one.
+                    slop = min(int(v), MAX_SLOP) if v is not None else 0
                 elif self.peek().type == "CARAT":
                     boost = self._boost()
             words = analyze(t.value)

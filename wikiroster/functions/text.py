@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Word tokens: letter runs joined by apostrophes, dots or colons, digit runs
 # joined by . , ; or apostrophes, with underscores kept inside and around.
-TOKEN = r"_*(?:(?:[\p{L}\p{M}]+(?:['’.:][\p{L}\p{M}]+)*|\p{Nd}+(?:[.,;'’]\p{Nd}+)*)_*)+"
+# Possessive quantifiers keep the matcher's stack flat however long a word is.
+TOKEN = r"_*+(?:(?:[\p{L}\p{M}]++(?:['’.:][\p{L}\p{M}]++)*+|\p{Nd}++(?:[.,;'’]\p{Nd}++)*+)_*+)++"
 
 
 def _c(col: Column | str) -> Column:

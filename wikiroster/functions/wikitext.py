@@ -28,7 +28,7 @@ LABEL = r"\[\[(?:[^\]|]+\|)?([^\]]+)\]\]"  # [[target|label]], group 1 label or
 DATE = r"(\d{4})\D+(\d{1,2})\D+(\d{1,2})"  # year, month and day in that order
 # Infobox parameter value: key after a '|', the value stepping over links and
 # flat templates and stopping at a line break or a bare '|'.
-VALUE = r"(?i)\|\s*{key}[ \t]*=[ \t]*((?:\[\[[^\]\n]*\]\]|\{{\{{[^{{}}]*\}}\}}|[^\n|\[{{]+|[\[{{])*)"
+VALUE = r"(?i)\|\s*{key}[ \t]*=[ \t]*((?:\[\[[^\]\n]*\]\]|\{{\{{[^{{}}]*\}}\}}|[^\n|\[{{]++|[\[{{])*+)"
 
 # Infobox keys of the three facts read from infoboxes.
 BORN_KEY = r"birth[_ ]?date"

@@ -112,13 +112,6 @@ def infobox_field_values(boxed: DataFrame) -> DataFrame:
     return boxed.select("title", F.inline(raws))
 
 
-def page_text(pages: DataFrame) -> DataFrame:
-    """Dump rows as (name, page_text): the title and the revision text, NULL text dropped."""
-    return pages.select(F.col("title").alias("name"), F.col("revision.text._VALUE").alias("page_text")).filter(
-        F.col("page_text").isNotNull()
-    )
-
-
 def filter_has_infobox(df: DataFrame, infobox: str = "infobox") -> DataFrame:
     """Keeps pages whose lead holds an infobox block."""
     return df.filter(F.col(infobox) != "")

@@ -153,7 +153,7 @@ def top_terms(terms: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_terms(toks: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_terms(toks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct terms per field."""
     return toks.groupBy("field").agg(F.approx_count_distinct("term", rsd).cast("double").alias("approx_terms"))
 

@@ -81,17 +81,10 @@ def _sloppy_phrase_tf(words: Column, slop: Column) -> Column:
     first = F.element_at(words, 1)["s"]
     rest = F.slice(words, 2, F.size(words) - 1)
 
-    def best(p: Column) -> Column:
-        def feasible(d: Column) -> Column:
-            def window(lo: Column) -> Column:
-                return F.forall(
-                    rest,
-                    lambda w: F.exists(w["s"], lambda x: (x >= lo) & (x <= lo + d) & (x + w["i"] != p)),
-                )
-
-            return F.exists(F.sequence(p - d, p), window)
+    everywhere = F.flatten(F.transform(words, lambda w: w["s"]))
 
-        return F.array_min(F.filter(F.sequence(F.lit(0), slop), feasible))
+    def best(p: Column) -> Column:
+        return S.narrowest_window(p, everywhere, rest, slop)
 
     return F.aggregate(
         first, F.lit(0.0), lambda acc, p: acc + F.coalesce(F.lit(1.0) / (F.lit(1.0) + best(p).cast("double")), F.lit(0.0))

@@ -97,6 +97,23 @@ def article_pages(pages: DataFrame, ns: int = 0) -> DataFrame:
     return out.select("title", "page_id", "rev_id", "rev_timestamp", "text")
 
 
+def article_ids(pages: DataFrame, ns: int = 0) -> DataFrame:
+    """(title, page_id) of the current revision of every title in a namespace, without reading any text."""
+    rows = pages.filter(F.col("ns") == ns).select(
+        "title", "page_id", F.col("revision.id").alias("rev_id"), F.col("revision.timestamp").alias("rev_timestamp"), "dump_file"
+    )
+    return latest_per_key(rows, "title", ["rev_timestamp", "rev_id", "dump_file"], ["page_id"])
+
+
+def page_kinds(pages: DataFrame) -> DataFrame:
+    """(page_id, ns, redirect_title) of the latest revision of every page, without reading any text."""
+    rows = pages.select(
+        "page_id", "ns", F.col("redirect._title").alias("redirect_title"), "title",
+        F.col("revision.id").alias("rev_id"), F.col("revision.timestamp").alias("rev_timestamp"), "dump_file",
+    )
+    return latest_per_key(rows, "page_id", ["rev_timestamp", "rev_id", "dump_file"], ["title", "ns", "redirect_title"]).drop("title")
+
+
 def revision_counts(pages: DataFrame) -> DataFrame:
     """Per page: rows delivered, distinct revisions, timestamp span and dump files."""
     return pages.groupBy("page_id").agg(

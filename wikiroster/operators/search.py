@@ -142,11 +142,21 @@ def _word_positions(index: SearchIndex, word: str, i: int, fields: list[str] | N
     )
 
 
-def _in_window(lo: Column, d: Column, p: Column, offset: int):
-    def inside(x: Column) -> Column:
-        return (x >= lo) & (x <= lo + d) & (x + F.lit(offset) != p)
+def narrowest_window(p: Column, everywhere: Column, others: Column, slop: Column) -> Column:
+    """Width of the narrowest window around ``p`` with a position of every other word, or NULL beyond ``slop``.
 
-    return inside
+    ``others`` holds structs (i, s): a word's offset in the query and its shifted positions,
+    of which the one at the raw position of ``p`` does not count.  A narrowest window starts at
+    a word, so only the positions in ``everywhere`` are tried and the slop costs nothing.
+    """
+
+    def width(lo: Column) -> Column:
+        ends = F.transform(others, lambda w: F.array_min(F.filter(w["s"], lambda x: (x >= lo) & (x + w["i"] != p))))
+        last = F.array_max(F.concat(F.array(p), ends))
+        return F.when(~F.exists(ends, lambda x: x.isNull()), last - lo)
+
+    starts = F.filter(everywhere, lambda x: (x <= p) & (p - x <= slop))
+    return F.array_min(F.filter(F.transform(starts, width), lambda d: d <= slop))
 
 
 def sloppy_freq(shifted: list[Column], slop: int) -> Column:
@@ -156,20 +166,11 @@ def sloppy_freq(shifted: list[Column], slop: int) -> Column:
     an occurrence is the narrowest window [lo, lo + d] holding p and one shifted
     position of every other word (at a different raw position than p).
     """
-    first, rest = shifted[0], shifted[1:]
+    first, everywhere = shifted[0], F.concat(*shifted)
+    others = F.array(*(F.struct(F.lit(i).alias("i"), s.alias("s")) for i, s in enumerate(shifted[1:], start=1)))
 
     def best(p: Column) -> Column:
-        def feasible(d: Column) -> Column:
-            def window(lo: Column) -> Column:
-                cond = F.lit(True)
-                for i, s in enumerate(rest, start=1):
-                    cond = cond & F.exists(s, _in_window(lo, d, p, i))
-                return cond
-
-            return F.exists(F.sequence(p - d, p), window)
-
-        ds = F.filter(F.sequence(F.lit(0), F.lit(slop)), feasible)
-        return F.array_min(ds)
+        return narrowest_window(p, everywhere, others, F.lit(slop))
 
     return F.aggregate(
         first,
@@ -314,10 +315,6 @@ def match_all(index: SearchIndex) -> DataFrame:
     return index.docs.select("doc_id", F.lit(None).cast("string").alias("field"), F.lit(1.0).alias("score"))
 
 
-def boost(hits: DataFrame, weight: float) -> DataFrame:
-    return hits.withColumn("score", F.col("score") * F.lit(float(weight)))
-
-
 # Scores are compared at this many decimals when ranking, so that documents
 # with equal scores tie whatever order their field scores were added in.
 RANK_DECIMALS = 9

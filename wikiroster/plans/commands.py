@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiroster.functions.query_syntax import QuerySyntaxError, parse_query
 from wikiroster.operators import index as I
 from wikiroster.operators import reconcile as M
-from wikiroster.operators import revisions as R
 from wikiroster.operators import search as S
-from wikiroster.plans.enrichment import roster_facts
+from wikiroster.operators.extract import extract_facts
+from wikiroster.plans.enrichment import roster_articles
 from wikiroster.session import scratch_path
 from wikiroster.sources.dump import read_pages_split
 from wikiroster.sources.tsv import read_tsv, write_tsv
@@ -38,8 +39,7 @@ def merge(
     """
     roster = read_tsv(spark, roster_path)
     rules = rules or M.MergeRules(key=M.resolve_column(roster, "name") or "name")
-    articles = R.article_pages(read_pages_split(spark, dump_path))
-    facts = roster_facts(roster, articles, key=rules.key)
+    facts = extract_facts(roster_articles(roster, read_pages_split(spark, dump_path), key=rules.key))
     facts_path = scratch_path(spark, "merge-facts")
     facts.write.mode("overwrite").parquet(facts_path)
     facts = spark.read.parquet(facts_path)
@@ -59,14 +59,22 @@ def index(spark: SparkSession, merged_path: str, index_dir: str, id_col: str | N
 
 
 def search(spark: SparkSession, index_dir: str, query: str, k: int = 10, cols: tuple[str, ...] = ("name", "description")) -> DataFrame:
-    """Top k documents for a query in the classic syntax, with stored columns ('N/A' when empty)."""
+    """Top k documents for a query in the classic syntax, with stored columns ('N/A' when empty).
+
+    ``total`` is the number of matching documents.  A query that does not parse raises a
+    QuerySyntaxError.
+    """
     from wikiroster.plans.requests import score_requests
 
+    error = parse_query(query)["error"]
+    if error:
+        raise QuerySyntaxError(error)
     idx = I.load_index(spark, index_dir)
     reqs = spark.createDataFrame([(0, query)], "request_id bigint, query_text string")
     _, scores = score_requests(spark, idx, reqs, scratch_path(spark, "search"))
+    total = F.lit(scores.count()).alias("total")
     top = S.top_k(scores.select("doc_id", "score"), k)
     # Stored columns are looked up by their index field name (lower case, '_' for spaces).
     by_field = {I.field_name(c): c for c in idx.docs.columns}
     docs = idx.docs.select("doc_id", *[F.col(by_field[c]).alias(c) for c in cols if c in by_field])
-    return S.fetch_hits(top, docs, tuple(c for c in cols if c in by_field))
+    return S.fetch_hits(top, docs, tuple(c for c in cols if c in by_field)).select("*", total)

@@ -59,7 +59,5 @@ def enrich_roster_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = _classified(spark, tables_dir)
     D.corrupt_records(classified).write.mode("overwrite").parquet(scratch_path(spark, "dump-quarantine"))
     roster = inputs.roster(spark, tables_dir)
-    articles = current_dump_articles(D.parsed_pages(classified))
-    cands = M.restrict_to_roster(X.filter_candidates(articles), roster)
-    facts = X.facts_from_candidates(cands, ["title"]).select(F.col("title").alias("name"), *X.FACT_COLUMNS)
+    facts = dump_facts(M.restrict_to_roster(D.parsed_pages(classified), roster))
     return write_merged(M.reconcile(roster, facts), scratch_path(spark, "enriched-roster-dump"))

@@ -26,24 +26,30 @@ from wikiroster.sources.tsv import read_tsv, write_tsv
 log = logging.getLogger(__name__)
 
 
-def roster_facts(roster: DataFrame, articles: DataFrame, key: str = "name") -> DataFrame:
-    """Facts of the current articles whose title names someone on the roster."""
-    cands = M.restrict_to_roster(X.filter_candidates(articles), roster, key=key)
-    facts = X.facts_from_candidates(cands, ["title"])
-    return facts.select(F.col("title").alias("name"), *X.FACT_COLUMNS)
+def roster_articles(roster: DataFrame, pages: DataFrame, key: str = "name") -> DataFrame:
+    """Current articles whose title names someone on the roster.
+
+    The dump history is restricted first, so no other page's text is shuffled.
+    """
+    return R.article_pages(M.restrict_to_roster(pages, roster, key=key))
 
 
 def merge_roster(roster: DataFrame, articles: DataFrame) -> DataFrame:
     """The enriched roster, lazily."""
-    return M.reconcile(roster, roster_facts(roster, articles))
+    return M.reconcile(roster, X.extract_facts(articles))
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_facts(R.article_pages(inputs.wiki_pages(spark, tables_dir)))
 
 
+def _roster_facts(roster: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.extract_facts(roster_articles(roster, inputs.wiki_pages(spark, tables_dir)))
+
+
 def _attached(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.attach_facts(inputs.roster(spark, tables_dir), _facts(spark, tables_dir))
+    roster = inputs.roster(spark, tables_dir)
+    return M.attach_facts(roster, _roster_facts(roster, spark, tables_dir))
 
 
 def write_merged(merged: DataFrame, path: str) -> DataFrame:
@@ -60,9 +66,8 @@ def enrich_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, logged) are both computed from them.
     """
     roster = inputs.roster(spark, tables_dir)
-    articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
     facts_path = scratch_path(spark, "roster-facts")
-    roster_facts(roster, articles).write.mode("overwrite").parquet(facts_path)
+    _roster_facts(roster, spark, tables_dir).write.mode("overwrite").parquet(facts_path)
     facts = spark.read.parquet(facts_path)
     merged = write_merged(M.reconcile(roster, facts), scratch_path(spark, "enriched-roster"))
     log.info("enrichment report: %s", M.merge_report(roster, facts).first().asDict())
@@ -72,15 +77,14 @@ def enrich_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row report: roster rows, distinct names, matched facts, rate, conflicts, output rows."""
     roster = inputs.roster(spark, tables_dir)
-    articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
-    return M.merge_report(roster, roster_facts(roster, articles))
+    return M.merge_report(roster, _roster_facts(roster, spark, tables_dir))
 
 
 def roster_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current articles named on the roster, with how many roster rows list the name."""
-    articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
-    names = M.roster_names(inputs.roster(spark, tables_dir))
-    return articles.join(names, F.col("title") == F.col("_name"), "inner").select("title", "page_id", "listed")
+    roster = inputs.roster(spark, tables_dir)
+    articles = M.restrict_to_roster(R.article_ids(inputs.wiki_pages(spark, tables_dir)), roster)
+    return articles.join(M.roster_names(roster), F.col("title") == F.col("_name"), "inner").select("title", "page_id", "listed")
 
 
 def roster_with_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def conflict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_name_only_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A names-only roster gains the facts as new columns."""
     roster = inputs.roster(spark, tables_dir).select("entry_id", "name")
-    return M.reconcile(roster, _facts(spark, tables_dir))
+    return M.reconcile(roster, _roster_facts(roster, spark, tables_dir))
 
 
 def blank_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +161,7 @@ def fact_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value the merge fills or overrides, with old and new value."""
     roster = inputs.roster(spark, tables_dir)
-    articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
+    articles = roster_articles(roster, inputs.wiki_pages(spark, tables_dir))
     return M.field_changes(roster, merge_roster(roster, articles))
 
 
@@ -173,13 +177,8 @@ def roster_tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_merged_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched roster as one TSV file with a header, read back as text."""
     roster = inputs.roster(spark, tables_dir)
-    articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
+    articles = roster_articles(roster, inputs.wiki_pages(spark, tables_dir))
     path = scratch_path(spark, "merged-tsv")
     write_tsv(merge_roster(roster, articles), path, single_file=True)
     back = read_tsv(spark, path)
     return back.select(F.col("entry_id").cast("long").alias("entry_id"), *[c for c in back.columns if c != "entry_id"])
-
-
-def enrich(roster: DataFrame, pages: DataFrame) -> DataFrame:
-    """The whole merge from dump rows: current articles, roster facts, reconciled roster."""
-    return merge_roster(roster, R.article_pages(pages))

@@ -28,7 +28,7 @@ def revision_counts_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def namespace_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current pages and redirects per namespace with its name."""
-    current = R.current_pages(inputs.wiki_pages(spark, tables_dir))
+    current = R.page_kinds(inputs.wiki_pages(spark, tables_dir))
     return R.namespace_page_counts(current, inputs.wiki_namespaces(spark, tables_dir))
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiroster.operators import index as I
-from wikiroster.operators import revisions as R
 from wikiroster.operators import search as S
 from wikiroster.plans import inputs
-from wikiroster.plans.enrichment import merge_roster, write_merged
+from wikiroster.plans.enrichment import merge_roster, roster_articles, write_merged
 from wikiroster.session import scratch_path
 
 QUERY = "jazz singer"
@@ -32,7 +31,7 @@ def roster_index(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
 def enriched_people_index(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
     """Enrich the roster, store the merged table and its index, and reopen the stored index."""
     roster = inputs.roster(spark, tables_dir)
-    articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
+    articles = roster_articles(roster, inputs.wiki_pages(spark, tables_dir))
     merged = write_merged(merge_roster(roster, articles), scratch_path(spark, "enriched-roster"))
     path = scratch_path(spark, "people-index")
     I.save_index(I.build_index(merged, "entry_id"), path)
@@ -83,7 +82,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_roster_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct non-NULL roster names."""
     return inputs.roster(spark, tables_dir).agg(
-        F.approx_count_distinct("name", 0.02).cast("double").alias("approx_names")
+        F.approx_count_distinct("name", 0.01).cast("double").alias("approx_names")
     )
 
 
