@@ -109,6 +109,19 @@ def test_parser_more_forms():
     assert kinds("a && b || c") == [("must", "term", None, ["a"]), ("must", "term", None, ["b"]), ("should", "term", None, ["c"])]
     assert kinds('"a b"^3')[0][1] == "phrase" and parse_query('"a b"^3')["nodes"][1]["boost"] == 3.0
     assert parse_query("!!!")["error"] is not None
-    assert parse_query("(" * 5000 + "a" + ")" * 5000)["error"] == "query nested too deeply"
-    assert parse_query("x" * 200 + "~")["error"] == "fuzzy term too long"
+    assert kinds("(" * 5000 + "a" + ")" * 5000) == [("should", "term", None, ["a"])]
+    assert kinds("a (b (c d))") == [("should", "term", None, [w]) for w in "abcd"]
+    assert kinds(r"/A\.b\d$/") == [("should", "regex", None, r"a\.b\d\$")]
+    assert parse_query(r"what\?*")["nodes"][1]["pieces"] == ["what?", ""]
     assert parse_query("---")["error"] is not None
+
+
+def test_unusual_requests_are_answered_with_the_others(spark, tmp_path):
+    long_word = "ab" * 100
+    rows = [(1, "jazz singer o'neil"), (2, f"a.b {long_word}"), (3, "jazz one two three singer")]
+    index = I.build_index(spark.createDataFrame(rows, "doc_id bigint, description string"), "doc_id")
+    wide, nested = '"jazz singer"~2147483647', "(" * 2000 + "jazz" + ")" * 2000
+    swapped = "ba" + long_word[2:-1] + "c~"
+    log = [wide, "/o'neil/", r"/a\.b/", swapped, long_word + "abc~", nested, r"jazz\?*", "/a[[]/", "two"]
+    found = {text: set(docs) for text, docs in run(spark, index, log, tmp_path).items()}
+    assert found == {wide: {1, 3}, "/o'neil/": {1}, r"/a\.b/": {2}, swapped: {2}, nested: {1, 3}, "two": {3}}

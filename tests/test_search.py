@@ -163,7 +163,7 @@ def osa_like(q, t):
         return prev[-1]
 
     best = lev(q, t)
-    for v, s in S.swap_variants(q, 2):
+    for v, s in swap_variants(q):
         best = min(best, s + lev(v, t))
     return best
 
@@ -219,3 +219,11 @@ def test_scan_search_equals_index_search(spark, odd):
 def test_first_doc_without_cells_gives_no_fields(spark):
     recs = spark.createDataFrame([(0, None, ""), (1, "Ada", "Poet")], "doc_id bigint, name string, occupation string")
     assert I.first_doc_fields(I.to_fields(recs, "doc_id"), recs.select("doc_id")).count() == 0
+
+
+def swap_variants(word):
+    """(variant, swaps) of the word with up to two disjoint pairs of neighbours swapped."""
+    swap = lambda text, i: text[:i] + text[i + 1] + text[i] + text[i + 2 :]
+    ones = [(swap(word, i), i) for i in range(len(word) - 1)]
+    twos = [(swap(v, j), 2) for v, i in ones for j in range(i + 2, len(word) - 1)]
+    return [(word, 0), *((v, 1) for v, _ in ones), *twos]

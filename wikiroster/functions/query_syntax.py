@@ -14,7 +14,8 @@ against the index and combining them - runs as Spark joins.
 Node fields: node, parent, depth, occur (must, should, must_not), kind (bool,
 term, phrase, wildcard, regex, fuzzy, range, all), field (NULL = the default
 field), terms (analyzed words), pattern, slop, edits, lo, hi, inc_lo, inc_hi,
-boost, keys (fuzzy blocking keys) and variants (fuzzy swap variants).
+boost, keys (fuzzy blocking keys), like (a wildcard pattern for LIKE) and pieces
+(the literal text before, between and after its wildcards).
 """
 
 from __future__ import annotations
@@ -30,20 +31,14 @@ from wikiroster.functions.text import TOKEN
 
 _TOKEN_RE = regex.compile(TOKEN)
 _SPACE = " \t\n\r\u3000"
-_SPECIAL = set(' \t\n\r\u3000+-!():^[]"{}~*?\\/')
+# Signs with a meaning in some regular expressions.
+_REGEX_SIGNS = set("\\.[]{}()*+-?^$|&~#<>=!\"@%/`")
 _TERM_STOP = set(' \t\n\r\u3000!():^[]"{}~\\/')
-# Regular expressions are limited to a subset that means the same to every
-# engine involved: word characters, '.', quantifiers, alternation, groups,
-# simple classes and counted repetition.
-_REGEX_SAFE = _re.compile(r"^[\w.*+?|()\[\]{}^,\- '’:;]*$", _re.UNICODE)
-_REGEX_AMBIGUOUS = _re.compile(r"\{,|\[\]|\[\^\]|\(\?|\{[^}]*[^\d,}][^}]*\}")
 
 MUST, SHOULD, MUST_NOT = "must", "should", "must_not"
 
-# Longest word a fuzzy clause accepts: its deletion keys grow with the square
-# of its length.
-MAX_FUZZY_LENGTH = 128
-
+# Fuzzy clauses find their candidates by this many leading characters.
+FUZZY_PREFIX = 16
 
 MAX_SLOP = 2**31 - 1
 
@@ -118,7 +113,8 @@ def _lex(s: str) -> list[Tok]:
         if c == "/":
             j, buf = i + 1, []
             while j < n and s[j] != "/":
-                if s[j] == "\\" and j + 1 < n and s[j + 1] == "/":
+                if s[j] == "\\" and j + 1 < n:
+                    buf.append(s[j])
                     j += 1
                 buf.append(s[j])
                 j += 1
@@ -153,10 +149,12 @@ def _lex(s: str) -> list[Tok]:
             continue
         # a term: escapes allowed; '-' and '+' allowed after the first character
         j, buf, wild = i, [], False
+        pattern = []
         while j < n:
             ch = s[j]
             if ch == "\\" and j + 1 < n:
                 buf.append(s[j + 1])
+                pattern.append(s[j : j + 2])
                 j += 2
                 continue
             if ch in _TERM_STOP:
@@ -164,6 +162,7 @@ def _lex(s: str) -> list[Tok]:
             if ch in "*?":
                 wild = True
             buf.append(ch)
+            pattern.append(ch)
             j += 1
         if j == i:
             raise QuerySyntaxError(f"unexpected {c!r} at {i}")
@@ -171,7 +170,7 @@ def _lex(s: str) -> list[Tok]:
         if text in ("AND", "OR", "NOT") and s[i : j] == text:
             out.append(Tok(text))
         else:
-            out.append(Tok("WILD" if wild else "TERM", text))
+            out.append(Tok("WILD", "".join(pattern)) if wild else Tok("TERM", text))
         i = j
     out.append(Tok("EOF"))
     return out
@@ -194,6 +193,17 @@ class Node:
     children: list["Node"] = dc_field(default_factory=list)
 
 
+@dataclass
+class _Group:
+    """An open bracket, or the whole query: its default field and how it joins the clauses before it."""
+
+    field: str | None
+    conj: str | None = None
+    mods: str | None = None
+    clauses: list[tuple[str, Node]] = dc_field(default_factory=list)
+    empty: bool = True
+
+
 class _Parser:
     def __init__(self, toks: list[Tok]):
         self.toks = toks
@@ -207,30 +217,41 @@ class _Parser:
         self.i += 1
         return t
 
-    def query(self, fld: str | None) -> list[Node | None]:
-        clauses: list[tuple[str, Node | None]] = []
-        first = True
-        while self.peek().type not in ("EOF", "RPAREN"):
-            conj = None
-            if not first and self.peek().type in ("AND", "OR"):
+    def query(self) -> list[tuple[str, Node]]:
+        """All clauses of the query.  Open groups wait in a list, so any depth of nesting parses."""
+        groups = [_Group(None)]
+        while True:
+            group, ended = groups[-1], self.peek().type in ("EOF", "RPAREN")
+            if ended and group.empty:
+                raise QuerySyntaxError("empty query")
+            if ended and len(groups) == 1:
+                return group.clauses
+            if ended:
+                if self.take().type != "RPAREN":
+                    raise QuerySyntaxError("unclosed group")
+                node = _bool(group.clauses)
+                boost = self._boost()
+                if node is not None:
+                    node.boost *= boost
+                groups.pop()
+                self._add(groups[-1].clauses, group.conj, group.mods, node)
+                continue
+            conj, mods = None, None
+            if self.peek().type in ("AND", "OR"):
+                if group.empty:
+                    raise QuerySyntaxError("query starts with an operator")
                 conj = self.take().type
-            elif first and self.peek().type in ("AND", "OR"):
-                raise QuerySyntaxError("query starts with an operator")
-            mods = None
-            if self.peek().type == "PLUS":
-                self.take()
-                mods = "REQ"
-            elif self.peek().type in ("MINUS", "NOT"):
-                self.take()
-                mods = "NOT"
+            if self.peek().type in ("PLUS", "MINUS", "NOT"):
+                mods = "REQ" if self.take().type == "PLUS" else "NOT"
             if self.peek().type in ("EOF", "RPAREN"):
                 raise QuerySyntaxError("operator without a clause")
-            node = self.clause(fld)
-            self._add(clauses, conj, mods, node)
-            first = False
-        if first:
-            raise QuerySyntaxError("empty query")
-        return clauses
+            group.empty = False
+            fld = self._field(group.field)
+            if self.peek().type == "LPAREN":
+                self.take()
+                groups.append(_Group(fld, conj, mods))
+            else:
+                self._add(group.clauses, conj, mods, self.term(fld))
 
     @staticmethod
     def _add(clauses, conj, mods, node) -> None:
@@ -246,23 +267,14 @@ class _Parser:
         occ = MUST_NOT if prohibited else (MUST if required else SHOULD)
         clauses.append((occ, node))
 
-    def clause(self, fld: str | None) -> Node | None:
-        t0, t1 = self.peek(), self.peek(1)
-        if t1.type == "COLON" and t0.type in ("TERM", "STAR"):
-            self.take()
-            self.take()
-            fld = "*" if t0.type == "STAR" else t0.value
-        if self.peek().type == "LPAREN":
-            self.take()
-            clauses = self.query(fld)
-            if self.take().type != "RPAREN":
-                raise QuerySyntaxError("unclosed group")
-            node = _bool(clauses)
-            boost = self._boost()
-            if node is not None:
-                node.boost *= boost
-            return node
-        return self.term(fld)
+    def _field(self, fld: str | None) -> str | None:
+        """The field named before the next clause, or ``fld``."""
+        name, colon = self.peek(), self.peek(1)
+        if colon.type != "COLON" or name.type not in ("TERM", "STAR"):
+            return fld
+        self.take()
+        self.take()
+        return "*" if name.type == "STAR" else name.value
 
     def _boost(self) -> float:
         if self.peek().type == "CARAT":
@@ -289,8 +301,6 @@ class _Parser:
                 return Node("wildcard", field=fld, pattern=text.lower(), boost=boost)
             if fuzzy is not None:
                 word = text.lower()
-                if len(word) > MAX_FUZZY_LENGTH:
-                    raise QuerySyntaxError("fuzzy term too long")
                 if fuzzy >= 1:
                     edits = int(min(fuzzy, 2))
                 else:
@@ -306,7 +316,7 @@ class _Parser:
                 if self.peek().type == "TILDE":
                     v = self.take().value
                     # Positions fit 32 bits, so a wider slop allows no more than this one.
-                    slop = min(int(v), MAX_SLOP) if v is not None else 0
+                    slop = int(min(v, MAX_SLOP)) if v is not None else 0
                 elif self.peek().type == "CARAT":
                     boost = self._boost()
             words = analyze(t.value)
@@ -319,26 +329,88 @@ class _Parser:
             lo, hi, inc_lo, inc_hi = t.value
             return Node("range", field=fld, lo=lo, hi=hi, inc_lo=inc_lo, inc_hi=inc_hi, boost=self._boost())
         if t.type == "REGEX":
-            if not _REGEX_SAFE.match(t.value) or _REGEX_AMBIGUOUS.search(t.value):
-                raise QuerySyntaxError("unsupported regular expression")
-            try:
-                _re.compile(t.value)
-            except _re.error as exc:
-                raise QuerySyntaxError(f"bad regular expression: {exc}") from None
-            return Node("regex", field=fld, pattern=t.value.lower(), boost=self._boost())
+            return Node("regex", field=fld, pattern=portable_regex(t.value), boost=self._boost())
         raise QuerySyntaxError(f"unexpected {t.type}")
 
 
-def _bool(clauses) -> Node | None:
+def _bool(clauses: list[tuple[str, Node]]) -> Node | None:
+    """A node of these clauses.  Groups that mean the same without their brackets are dissolved."""
     kids = []
     for occ, node in clauses:
         node.occur = occ
-        kids.append(node)
+        inner = node.children
+        alone = len(inner) == 1 and inner[0].occur != MUST_NOT
+        if alone or inner and occ != MUST_NOT and all(kid.occur == occ for kid in inner):
+            for kid in inner:
+                kid.occur = occ
+                kid.boost *= node.boost
+            kids += inner
+        else:
+            kids.append(node)
     if not kids:
         return None
     return Node("bool", children=kids)
 
 
+def _literal(char: str) -> str:
+    return "\\" + char if char in _REGEX_SIGNS else char
+
+
+def portable_regex(pattern: str) -> str:
+    """A lower-cased regular expression that Java and Python read alike; raises if it is not valid.
+
+    Known are ``.``, ``|``, groups, quantifiers, classes in brackets and \\d, \\s and \\w.
+    Any other escaped character, and signs such as ``$`` or ``&``, stand for themselves.
+    """
+    if _re.search(r"(?<!\\)(?:\\\\)*\(\?", pattern):
+        raise QuerySyntaxError("unsupported group in a regular expression")
+    out, opened = [], False
+    for part in _re.findall(r"\\.|\{\d+(?:,\d*)?\}|.", pattern, _re.S):
+        if part[0] == "\\":
+            if len(part) == 1:
+                raise QuerySyntaxError("regular expression ends in an escape")
+            out.append(part if part[1] in "dDsSwW" else _literal(part[1].lower()))
+        elif opened:
+            first = out[-1] == "["
+            if part == "]":
+                if first or out[-2:] == ["[", "^"]:
+                    raise QuerySyntaxError("empty class in a regular expression")
+                opened = False
+            sign = part in "]-" or part == "^" and first
+            out.append(part if sign else "".join(map(_literal, part.lower())))
+        elif len(part) > 1:
+            if max(map(int, _re.findall(r"\d+", part))) > MAX_SLOP:
+                raise QuerySyntaxError("repetition too large in a regular expression")
+            out.append(part)
+        elif part in "{}":
+            raise QuerySyntaxError("bad repetition in a regular expression")
+        else:
+            opened = part == "["
+            out.append(part if part in ".|()*+?^[" else _literal(part.lower()))
+    found = "".join(out)
+    try:
+        _re.compile(found)
+    except (_re.error, OverflowError, RecursionError) as exc:
+        raise QuerySyntaxError(f"bad regular expression: {exc}") from None
+    return found
+
+
+def wildcard_parts(pattern: str) -> tuple[str, list[str]]:
+    """A wildcard pattern as (LIKE pattern, literal pieces around the wildcards).
+
+    ``*`` stands for any run and ``?`` for one character; a backslash makes the next one literal.
+    """
+    like, pieces = [], [""]
+    for part in _re.findall(r"\\.|.", pattern, _re.S):
+        if part in ("*", "?"):
+            like.append("%" if part == "*" else "_")
+            pieces.append("")
+        else:
+            like.append("\\" + part[-1] if part[-1] in "%_\\" else part[-1])
+            pieces[-1] += part[-1]
+    return "".join(like), pieces
+
+
 def deletion_keys(word: str, k: int) -> list[str]:
     """Every string made by deleting up to k characters of ``word``."""
     keys = {word}
@@ -353,38 +425,21 @@ def deletion_keys(word: str, k: int) -> list[str]:
     return sorted(keys)
 
 
-def swap_variants(word: str, max_swaps: int) -> list[tuple[str, int]]:
-    """``word`` with up to ``max_swaps`` disjoint adjacent swaps, and the swap count."""
-    out = {word: 0}
-
-    def rec(cur: str, start: int, swaps: int) -> None:
-        if swaps == max_swaps:
-            return
-        for i in range(start, len(cur) - 1):
-            nxt = cur[:i] + cur[i + 1] + cur[i] + cur[i + 2 :]
-            if nxt not in out or out[nxt] > swaps + 1:
-                out[nxt] = swaps + 1
-            rec(nxt, i + 2, swaps + 1)
-
-    rec(word, 0, 0)
-    return sorted(out.items())
-
-
 def parse_query(text: str | None) -> dict:
     """{'error': message or None, 'nodes': [...]}; the root is node 0, a bool node."""
     if text is None:
         return {"error": "empty query", "nodes": []}
     try:
-        clauses = _Parser(_lex(text)).query(None)
+        clauses = _Parser(_lex(text)).query()
     except QuerySyntaxError as exc:
         return {"error": str(exc), "nodes": []}
-    except RecursionError:
-        return {"error": "query nested too deeply", "nodes": []}
     root = _bool(clauses) or Node("bool")
     nodes: list[dict] = []
-
-    def emit(node: Node, parent: int, depth: int) -> None:
+    waiting = [(root, -1, 0)]
+    while waiting:
+        node, parent, depth = waiting.pop()
         nid = len(nodes)
+        like, pieces = wildcard_parts(node.pattern) if node.kind == "wildcard" else (None, [])
         rec = {
             "node": nid,
             "parent": parent,
@@ -401,19 +456,12 @@ def parse_query(text: str | None) -> dict:
             "inc_lo": node.inc_lo,
             "inc_hi": node.inc_hi,
             "boost": node.boost,
-            "keys": deletion_keys(node.pattern, node.edits) if node.kind == "fuzzy" else [],
-            "variants": (
-                [{"s": v, "swaps": s} for v, s in swap_variants(node.pattern, node.edits)] if node.kind == "fuzzy" else []
-            ),
+            "keys": deletion_keys(node.pattern[:FUZZY_PREFIX], node.edits) if node.kind == "fuzzy" else [],
+            "like": like,
+            "pieces": pieces,
         }
         nodes.append(rec)
-        for kid in node.children:
-            emit(kid, nid, depth + 1)
-
-    try:
-        emit(root, -1, 0)
-    except RecursionError:
-        return {"error": "query nested too deeply", "nodes": []}
+        waiting += [(kid, nid, depth + 1) for kid in reversed(node.children)]
     return {"error": None, "nodes": nodes}
 
 
@@ -421,7 +469,7 @@ PARSED_SCHEMA = (
     "error string, nodes array<struct<node: int, parent: int, depth: int, occur: string, kind: string, "
     "field: string, terms: array<string>, pattern: string, slop: int, edits: int, lo: string, hi: string, "
     "inc_lo: boolean, inc_hi: boolean, boost: double, keys: array<string>, "
-    "variants: array<struct<s: string, swaps: int>>>>"
+    "like: string, pieces: array<string>>>"
 )
 
 

@@ -11,7 +11,7 @@ Each kind of leaf becomes one join against the index:
   phrase    postings of every word, positions compared per document field
   wildcard  terms blocked on their first (or last) characters, then LIKE
   regex     terms blocked on a literal prefix when there is one, then RLIKE
-  fuzzy     terms sharing a deletion key with the word (exact for <= 2 edits)
+  fuzzy     terms whose beginning shares a deletion key with the word's (exact for <= 2 edits)
   range     terms bucketed by first character, then compared
   all       every document
 Boolean nodes are then combined bottom-up, one level of nesting at a time.
@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikiroster.functions.query_syntax import FUZZY_PREFIX
+from wikiroster.functions.text import typing_distance
 from wikiroster.operators import search as S
 from wikiroster.operators.index import SearchIndex
 
@@ -166,7 +168,7 @@ def _matched_terms_blocked(index: SearchIndex, q: DataFrame, cond) -> DataFrame:
 
 def _longest(pieces: Column) -> Column:
     ranked = F.array_sort(F.transform(pieces, lambda x: F.struct((-F.length(x)).alias("l"), x.alias("s"))))
-    return F.coalesce(F.element_at(ranked, 1)["s"], F.lit(""))
+    return F.coalesce(F.try_element_at(ranked, F.lit(1))["s"], F.lit(""))
 
 
 def _constant_leaf_hits(index: SearchIndex, matched: DataFrame) -> DataFrame:
@@ -183,30 +185,24 @@ def _constant_leaf_hits(index: SearchIndex, matched: DataFrame) -> DataFrame:
 
 def wildcard_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     q = leaves.filter(F.col("kind") == "wildcard").select(
-        "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "pattern",
-        F.regexp_extract("pattern", r"^([^*?]*)", 1).alias("_pre"),
-        F.regexp_extract("pattern", r"([^*?]*)$", 1).alias("_suf"),
-        _longest(F.split(F.col("pattern"), r"[*?]")).alias("_inf"),
+        "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "like",
+        F.try_element_at("pieces", F.lit(1)).alias("_pre"), F.try_element_at("pieces", F.lit(-1)).alias("_suf"), _longest(F.col("pieces")).alias("_inf"),
     )
     side = F.when(F.length("_pre") > 0, "p").when(F.length("_suf") > 0, "s").otherwise("i")
     block = F.when(F.length("_pre") > 0, F.col("_pre")).when(F.length("_suf") > 0, F.col("_suf")).otherwise(F.col("_inf"))
-    q = q.withColumn("side", side).withColumn("block", block).withColumn("like", _like_pattern(F.col("pattern")))
+    q = q.withColumn("side", side).withColumn("block", block)
     matched = _matched_terms_blocked(index, q.drop("_pre", "_suf", "_inf"), F.like(F.col("term"), F.col("like")))
     return _constant_leaf_hits(index, matched)
 
 
-def _like_pattern(p: Column) -> Column:
-    escaped = F.regexp_replace(p, r"([%_\\])", r"\\$1")
-    return F.translate(escaped, "*?", "%_")
-
-
 def regex_literal(pattern: Column) -> Column:
     """A literal run every match must contain, or '' when none is certain.
 
     Bracket classes and groups are set aside, a character followed by '?', '*'
     or '{' is optional, and any alternation means no certain literal.
     """
-    flat = F.regexp_replace(pattern, r"\[[^\]]*\]", "#")
+    flat = F.regexp_replace(pattern, r"\\[dDsSwW]", "#")
+    flat = F.regexp_replace(flat, r"\[[^\]]*\]", "#")
     for _ in range(3):
         flat = F.regexp_replace(flat, r"\([^()]*\)[?*+]?(\{[^}]*\})?", "#")
     flat = F.regexp_replace(flat, r".[?*]|.\{[^}]*\}", "#")
@@ -247,7 +243,7 @@ def range_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
 
 def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     q = leaves.filter(F.col("kind") == "fuzzy").select(
-        "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "pattern", "edits", "keys", "variants"
+        "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "pattern", "edits", "keys"
     )
     lengths = q.select(
         "field", F.explode(F.sequence(F.length("pattern") - F.col("edits"), F.length("pattern") + F.col("edits"))).alias("len")
@@ -259,12 +255,11 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     # Deletion keys only as deep as the largest edit distance asked for (0 to 2).
     depth = q.agg(F.max("edits").alias("m")).first()["m"] or 0
     keyed_terms = terms.select(
-        "field", "term", "df", F.explode_outer(_term_deletions(F.col("term"), int(depth))).alias("key")
+        "field", "term", "df", F.explode_outer(_term_deletions(F.substring("term", 1, FUZZY_PREFIX), int(depth))).alias("key")
     )
     keyed_q = q.select("*", F.explode("keys").alias("key"))
     pairs = keyed_q.join(keyed_terms, ["field", "key"]).drop("key").dropDuplicates(["qkey", "ctx", "node", "term"])
-    dist = F.array_min(F.transform("variants", lambda v: v["swaps"] + F.levenshtein(v["s"], F.col("term"))))
-    cands = pairs.withColumn("distance", dist).filter(F.col("distance") <= F.col("edits"))
+    cands = pairs.withColumn("distance", typing_distance(F.col("pattern"), F.col("term"))).filter(F.col("distance") <= F.col("edits"))
     cands = cands.withColumn(
         "weight", F.lit(1.0) - F.col("distance") / F.least(F.length("pattern"), F.length("term")).cast("double")
     ).filter(F.col("weight") > 0)

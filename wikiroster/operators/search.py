@@ -19,8 +19,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikiroster.functions.query_syntax import swap_variants
-from wikiroster.functions.text import tokens
+from wikiroster.functions.query_syntax import wildcard_parts
+from wikiroster.functions.text import tokens, typing_distance
 from wikiroster.operators.index import SearchIndex
 
 K1 = 1.2
@@ -221,29 +221,10 @@ def _constant_hits(index: SearchIndex, term_cond: Column, fields: list[str] | No
     return p.select("doc_id", "field").distinct().withColumn("score", F.lit(1.0))
 
 
-def wildcard_to_like(pattern: str) -> str:
-    """'*' any run and '?' one character, as a LIKE pattern with '\\' escaping."""
-    out = []
-    for ch in pattern:
-        if ch == "*":
-            out.append("%")
-        elif ch == "?":
-            out.append("_")
-        elif ch in "%_\\":
-            out.append("\\" + ch)
-        else:
-            out.append(ch)
-    return "".join(out)
-
-
 def match_wildcard(index: SearchIndex, pattern: str, fields: list[str] | None = None) -> DataFrame:
     """Terms matching a lower-cased wildcard pattern; score 1 per matching field."""
-    pattern = pattern.lower()
-    if pattern.endswith("*") and "*" not in pattern[:-1] and "?" not in pattern:
-        cond = F.col("term").startswith(pattern[:-1])
-    else:
-        cond = F.col("term").like(wildcard_to_like(pattern))
-    return _constant_hits(index, cond, fields)
+    like, _ = wildcard_parts(pattern.lower())
+    return _constant_hits(index, F.col("term").like(like), fields)
 
 
 def match_regex(index: SearchIndex, pattern: str, fields: list[str] | None = None) -> DataFrame:
@@ -269,23 +250,13 @@ def match_range(
     return _constant_hits(index, cond, fields)
 
 
-def fuzzy_distance(term: Column, word: str, max_edits: int) -> Column:
-    """Least swaps plus edits from ``word`` to ``term``, capped above ``max_edits``."""
-    best = None
-    for variant, swaps in swap_variants(word, max_edits):
-        d = F.levenshtein(term, F.lit(variant), max_edits - swaps)
-        d = F.when(d < 0, F.lit(max_edits + 1)).otherwise(d + F.lit(swaps))
-        best = d if best is None else F.least(best, d)
-    return best
-
-
 def fuzzy_candidates(
     index: SearchIndex, word: str, max_edits: int = 2, max_terms: int = 50, fields: list[str] | None = None
 ) -> DataFrame:
     """Per field, the best-weighted terms within ``max_edits`` of ``word``."""
     qlen = len(word)
     t = _scoped(index.terms, fields).filter(F.abs(F.length("term") - F.lit(qlen)) <= max_edits)
-    t = t.withColumn("distance", fuzzy_distance(F.col("term"), word, max_edits)).filter(
+    t = t.withColumn("distance", typing_distance(F.lit(word), F.col("term"))).filter(
         F.col("distance") <= max_edits
     )
     t = t.withColumn(
