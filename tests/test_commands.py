@@ -1,11 +1,14 @@
 """The file-level commands end to end, on a roster TSV and an XML dump written here."""
 
+from dataclasses import replace
 from xml.sax.saxutils import escape
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import ADA, BO, FIXTURE_ROSTER
 from wikiroster.functions.query_syntax import QuerySyntaxError
+from wikiroster.operators import index as I
 from wikiroster.plans import commands
 from wikiroster.sources.tsv import read_tsv
 
@@ -46,3 +49,21 @@ def test_merge_index_search(spark, tmp_path):
     assert {h["total"] for h in hits} == {len(hits)}
     with pytest.raises(QuerySyntaxError):
         commands.search(spark, str(tmp_path / "idx"), '"unclosed')
+
+
+def test_a_failed_write_keeps_the_earlier_index(spark, tmp_path):
+    def built(occupation):
+        return I.build_index(spark.createDataFrame([(1, occupation)], "doc_id bigint, occupation string"), "doc_id")
+
+    def stored():
+        found = I.load_index(spark, str(tmp_path / "idx"))
+        return found.docs.first()["occupation"], found.postings.first()["term"]
+
+    I.save_index(built("poet"), str(tmp_path / "idx"))
+    fails = F.when(F.col("tf") > 0, F.raise_error(F.lit("made up for the test")).cast("int")).otherwise(F.col("tf"))
+    painter = built("painter")
+    with pytest.raises(Exception, match="made up for the test"):
+        I.save_index(replace(painter, postings=painter.postings.withColumn("tf", fails)), str(tmp_path / "idx"))
+    assert stored() == ("poet", "poet")
+    I.save_index(painter, str(tmp_path / "idx"))
+    assert stored() == ("painter", "painter")

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from wikiroster.operators import index as I
 from wikiroster.operators import revisions as R
 from wikiroster.plans import dumps, enrichment, pages, requests
 from wikiroster.streaming import jobs as SJ
@@ -119,3 +120,14 @@ def test_current_pages_restart_with_late_files(spark, sf001, tmp_path):
     run()
     got = SJ.read_current_pages(spark, f"{base}/table")
     assert rows(got, "page_id") == rows(R.current_pages(pages_df), "page_id")
+
+
+def test_request_stream_resumes_where_it_stopped(spark, tmp_path):
+    index = I.build_index(spark.createDataFrame([(1, "poet"), (2, "painter")], "doc_id bigint, occupation string"), "doc_id")
+    schema = "request_id bigint, issued_at timestamp, query_text string"
+    log, root = str(tmp_path / "log"), str(tmp_path / "answers")
+    for arrived in ([(1, None, "poet")], [(1, None, "poet"), (2, None, "painter")]):
+        spark.createDataFrame(arrived, schema).write.mode("append").parquet(log)
+        requests.answer_request_stream(spark, index, spark.readStream.schema(schema).parquet(log), root, f"{root}/_checkpoint")
+    found = requests.read_answers(spark, root).collect()
+    assert sorted((r["request_id"], r["rank"], r["doc_id"]) for r in found) == [(1, 1, 1), (2, 1, 2)]

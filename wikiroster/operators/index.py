@@ -15,12 +15,14 @@ Tables:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiroster.functions.text import tokens
+from wikiroster.sources.fs import exists
 
 
 def field_name(column: str) -> str:
@@ -182,7 +184,11 @@ def build_index(records: DataFrame, id_col: str) -> SearchIndex:
 
 
 def save_index(index: SearchIndex, path: str) -> None:
-    """Writes the index, replacing any earlier one at ``path``.
+    """Writes the index, replacing any earlier one at ``path`` as a whole.
+
+    Each index goes to a folder of its own and is listed in ``path``/versions once all of it
+    is written.  Until then, and if a write fails, readers see the one before.  Folders of
+    earlier versions stay, as searches may still be reading them.
 
     Postings are written where they are built, with no shuffle: each task
     writes its own documents' postings under a folder per field, sorted by
@@ -190,25 +196,26 @@ def save_index(index: SearchIndex, path: str) -> None:
     term held by a third of all documents is spread over every task.  Term
     statistics are aggregated by (field, term) and sorted the same way.
     """
-    base = path.rstrip("/")
-    index.docs.write.mode("overwrite").parquet(f"{base}/docs")
+    spark, root = index.postings.sparkSession, path.rstrip("/")
+    name = uuid.uuid4().hex
+    base = f"{root}/{name}"
+    index.docs.write.parquet(f"{base}/docs")
     (
         index.postings.sortWithinPartitions("field", "term", "doc_id")
-        .write.mode("overwrite")
-        .partitionBy("field")
+        .write.partitionBy("field")
         .parquet(f"{base}/postings")
     )
-    spark = index.postings.sparkSession
     postings = spark.read.parquet(f"{base}/postings")
-    term_stats(postings).sortWithinPartitions("field", "term").write.mode("overwrite").partitionBy("field").parquet(
-        f"{base}/terms"
-    )
-    field_stats_from_postings(postings).write.mode("overwrite").parquet(f"{base}/field_stats")
+    term_stats(postings).sortWithinPartitions("field", "term").write.partitionBy("field").parquet(f"{base}/terms")
+    field_stats_from_postings(postings).write.parquet(f"{base}/field_stats")
+    number = spark.read.parquet(f"{root}/versions").agg(F.max("number")).first()[0] + 1 if exists(spark, f"{root}/versions") else 1
+    spark.createDataFrame([(number, name)], "number long, name string").write.mode("append").parquet(f"{root}/versions")
 
 
 def load_index(spark: SparkSession, path: str) -> SearchIndex:
-    """Reopens a stored index; a missing table raises."""
-    base = path.rstrip("/")
+    """Reopens the newest index stored at ``path``; a missing table raises."""
+    root = path.rstrip("/")
+    base = f"{root}/{spark.read.parquet(f'{root}/versions').orderBy(F.desc('number'), 'name').first()['name']}"
     postings = spark.read.parquet(f"{base}/postings").select("field", "term", "doc_id", "tf", "positions", "dl")
     terms = spark.read.parquet(f"{base}/terms").select("field", "term", "df", "cf")
     return SearchIndex(

@@ -52,8 +52,11 @@ def index(spark: SparkSession, merged_path: str, index_dir: str, id_col: str | N
     records = read_tsv(spark, merged_path)
     if id_col is None:
         id_col = "doc_id"
-        # Numbers follow the file's row order within each split.
-        records = records.withColumn(id_col, F.monotonically_increasing_id())
+        # Numbers follow the file's row order within each split.  They are written once, so
+        # that every table of the index holds the same ones.
+        numbered = scratch_path(spark, "numbered-records")
+        records.withColumn(id_col, F.monotonically_increasing_id()).write.parquet(numbered)
+        records = spark.read.parquet(numbered)
     I.save_index(I.build_index(records, id_col), index_dir)
     return I.load_index(spark, index_dir).docs.agg(F.count(F.lit(1)).alias("documents"))
 

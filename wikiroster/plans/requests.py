@@ -159,23 +159,36 @@ def zero_hit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zero_hit(spark, index, inputs.search_requests(spark, tables_dir), scratch_path(spark, "zero-hits"))
 
 
-def stream_batch_search(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests answered as the log arrives as a stream; each request_id answered once."""
-    from wikiroster.session import scratch_path
-    from wikiroster.streaming.sources import run_to_end, stream_table
+def answer_request_stream(spark: SparkSession, index: I.SearchIndex, requests: DataFrame, root: str, checkpoint: str) -> None:
+    """Answers the requests that arrived in a stream since the last run with the same ``checkpoint``.
 
-    index = enriched_people_index(spark, tables_dir)
-    base = scratch_path(spark, "stream-search")
-    stream = stream_table(spark, tables_dir, "search_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    Each request_id is answered once; answers are added under ``root``, a folder per batch,
+    so a batch repeated after a stop replaces its own.
+    """
+    from wikiroster.streaming.sources import run_to_end
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        work = f"{base}/work/batch={batch_id:012d}"
-        out = answer_requests(batch.sparkSession, index, batch, work)
-        out.write.mode("overwrite").parquet(f"{base}/answers/batch={batch_id:012d}")
+        out = answer_requests(batch.sparkSession, index, batch, f"{root}/work/batch={batch_id:012d}")
+        out.write.mode("overwrite").parquet(f"{root}/answers/batch={batch_id:012d}")
+
+    run_to_end(requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer), checkpoint)
+
 
-    run_to_end(stream.writeStream.foreachBatch(answer), f"{base}/_checkpoint")
+def read_answers(spark: SparkSession, root: str) -> DataFrame:
+    """All answers (request_id, rank, doc_id, score) that a request stream has written."""
     from wikiroster.sources.fs import exists
 
-    if not exists(spark, f"{base}/answers"):
+    if not exists(spark, f"{root}/answers"):
         return spark.createDataFrame([], "request_id bigint, rank int, doc_id bigint, score double")
-    return spark.read.parquet(f"{base}/answers").select("request_id", "rank", "doc_id", "score")
+    return spark.read.parquet(f"{root}/answers").select("request_id", "rank", "doc_id", "score")
+
+
+def stream_batch_search(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Requests answered as the log arrives as a stream; each request_id answered once."""
+    from wikiroster.session import scratch_path
+    from wikiroster.streaming.sources import stream_table
+
+    base = scratch_path(spark, "stream-search")
+    stream = stream_table(spark, tables_dir, "search_requests", max_files_per_trigger)
+    answer_request_stream(spark, enriched_people_index(spark, tables_dir), stream, base, f"{base}/_checkpoint")
+    return read_answers(spark, base)
