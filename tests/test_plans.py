@@ -4,7 +4,7 @@ from tests.builders import FIXTURE_PAGES, FIXTURE_ROSTER, pages_df, roster_df, s
 from wikiroster.operators import index as I
 from wikiroster.operators import revisions as R
 from wikiroster.operators import search as S
-from wikiroster.plans.enrichment import merge_roster
+from wikiroster.plans.enrichment import merge_roster, roster_articles
 
 
 def plan(df):
@@ -38,10 +38,10 @@ def test_stored_index_pushes_term_filters(spark, tmp_path):
     assert hits.count() == 2
 
 
-def test_extraction_runs_after_the_roster_restriction(spark):
-    merged = merge_roster(roster_df(spark, FIXTURE_ROSTER), R.article_pages(pages_df(spark, FIXTURE_PAGES)))
-    text = plan(merged)
-    # Every use of the infobox pattern sits above the semi-join with the roster names.
+def test_only_the_rosters_pages_are_shuffled_and_parsed(spark):
+    roster = roster_df(spark, FIXTURE_ROSTER)
+    text = plan(merge_roster(roster, roster_articles(roster, pages_df(spark, FIXTURE_PAGES))))
+    # The choice of the latest revision and every infobox pattern sit above the semi-join with the names.
     semi = text.index("LeftSemi")
-    assert "infobox\\s+.*?" in text
     assert text.rindex("infobox\\s+.*?") < semi
+    assert text.rindex("partial_max") < semi
