@@ -128,6 +128,14 @@ def test_page_text_skips_everything_around_the_article(spark):
     assert found == {0: "Head One two & three", 1: "Head One two & three", 2: "Head One two & three", 8: "", 9: "plain"}
 
 
+def test_page_text_keeps_elements_that_few_articles_have(spark):
+    rare = "<ul><li>first</li></ul><table><tr><td>cell</td></tr></table><div class=quote>said</div><div class=ad>buy</div>"
+    for tag in ("article", "div"):
+        rows = [(k, "http://a.example/x", f"<body><nav>menu</nav><{tag}><p>Text {k}</p>{rare if k < 5 else ''}<p>end</p></{tag}>") for k in range(100)]
+        found = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert {r["page_id"]: r["text"] for r in found} == {k: f"Text {k} first cell said end" if k < 5 else f"Text {k} end" for k in range(100)}
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD", 100)
     monkeypatch.setattr(vector_search, "BLOCK", 10)

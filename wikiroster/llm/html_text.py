@@ -132,6 +132,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def main_text(page: str, places: set[str]) -> str:
     """The text in the template's article slots; white space is collapsed and blocks are joined by a space."""
     found = slots(page)
+    # What lies inside an article slot belongs to the article, however few pages have such an element.
+    nested = {p for p, _ in found if not is_aside(p) and any(p.startswith(f"{slot}/") for slot in places)}
+    places = places | nested
     if not any(place in places and text.strip() for place, text in found):
         # A page that does not follow its host's template is read by its own structure.
         places = set(article_places(sorted({place for place, _ in found})))
