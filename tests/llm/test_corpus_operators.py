@@ -136,6 +136,20 @@ def test_page_text_keeps_elements_that_few_articles_have(spark):
         assert {r["page_id"]: r["text"] for r in found} == {k: f"Text {k} first cell said end" if k < 5 else f"Text {k} end" for k in range(100)}
 
 
+def test_page_text_skips_what_repeats_in_elements_without_telling_names(spark):
+    def page(article, k):
+        return f"<body class=has-sidebar><div><ul><li>Home<li>News</ul></div><div class=x{k % 2}>Please note</div><div><h2>Summary</h2>{article}</div><div>All rights</div></body>"
+
+    # Most pages of the second host hold copies of one article, which is no template.
+    copied = "<p>The same long text on many pages</p><table><tr><td>cell</td></tr></table>"
+    rows = [(k, "http://a.example/x", page(f"<p>Text of page {k}</p>", k)) for k in range(20)]
+    rows += [(k, "http://b.example/x", page(copied if k < 34 else f"<p>Text of page {k}</p>", 0)) for k in range(20, 40)]
+    found = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = {k: "Summary The same long text on many pages cell" if 20 <= k < 34 else f"Summary Text of page {k}" for k in range(40)}
+    assert {r["page_id"]: r["text"] for r in found if r["page_id"] >= 20} == {k: t for k, t in want.items() if k >= 20}
+    assert {r["page_id"]: r["text"] for r in found if r["page_id"] < 20} == {k: t for k, t in want.items() if k < 20}
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD", 100)
     monkeypatch.setattr(vector_search, "BLOCK", 10)

@@ -1,20 +1,20 @@
 """Main text of web pages, found by deducing the template that pages of one host share.
 
-Elements of a page are named by their place in the page's structure.  Names that occur
-equally often in each page of a host form an equivalence class: they come from the
-template, and the text inside them fills its slots.  A class is recognised by a sum of
-page hashes weighted with the number of occurrences, so no host's pages are ever gathered.
-The classes are nested into the host's template, and the slots of the article are kept.
+An element's own text, apart from the elements inside it, fills one slot of a page.  Text
+that fills the same slot on most of a host's pages comes from the template, whatever the
+element is called; text that changes from page to page is the article.  Names of elements
+and classes help where a menu or an advert changes too.  Only hashes are compared, so no
+host's pages are ever gathered.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,26 +38,30 @@ ASIDE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
-#: Slots shared by fewer pages of a host than this share do not belong to its template.
+#: A host marks its articles if this share of its pages has text inside article or main elements.
 SUPPORT = 0.1
+#: Text is part of the template if it is on this many different pages of a host, and on more than half of them.
+LEAST = 3
+#: Stand for a page, and for a page with a marked article, among the hashes of texts.
+PAGE, MARKED = 0, 1
 
 
-def slots(page: str) -> list[tuple[str, str]]:
-    """The page's text in order as (place in the structure, text), markup removed.
+def slots(page: str) -> list[tuple[str, int, str]]:
+    """The page's text in order as (place in the structure, number of the element, text), markup removed.
 
     A place reads like ``html/body/div.ad``.  Blocks are separated by a line end of their own.
     """
     found, stack, at = [], [], 0
-    place = ""
+    place, element, opened = "", 0, 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
-            found.append((place, page[at : token.start()]))
+            found.append((place, element, page[at : token.start()]))
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
-            found.append((place, "\n"))
+            found.append((place, element, "\n"))
         if tag in CONTAINERS:
             if token[2]:
                 for depth in range(len(stack) - 1, -1, -1):
@@ -66,79 +70,96 @@ def slots(page: str) -> list[tuple[str, str]]:
                         break
             elif not token[4].rstrip().endswith("/"):
                 names = " ".join(a or b or c for a, b, c in NAMED.findall(token[4])) if token[4] else ""
-                stack.append((tag, ".".join([tag, *sorted(set(re.findall(r"[a-z]+", names.lower())))])))
-            place = "/".join(name for _, name in stack)
+                opened += 1
+                stack.append((tag, ".".join([tag, *sorted(set(re.findall(r"[a-z]+", names.lower())))]), opened))
+            place = "/".join(name for _, name, _ in stack)
+            element = stack[-1][2] if stack else 0
     if at < len(page):
-        found.append((place, page[at:]))
+        found.append((place, element, page[at:]))
     return found
 
 
+@lru_cache(100_000)
 def is_aside(place: str) -> bool:
     """Whether a place lies in a menu, footer, advert or the like.  An article's own header does not."""
     inside = False
     for element in place.split("/"):
         tag, *words = element.split(".")
-        if tag in ASIDE_TAGS and not (inside and tag == "header") or ASIDE_WORDS & set(words):
+        # The page as a whole is never aside, though its class may tell that it has a sidebar.
+        if tag in ASIDE_TAGS and not (inside and tag == "header") or tag not in ("html", "body") and ASIDE_WORDS & set(words):
             return True
         inside |= tag in ("article", "main")
     return False
 
 
-def article_places(template: list[str]) -> list[str]:
-    """The places of a template that hold the article: those inside article or main elements, if it has any."""
-    body = [place for place in template if not is_aside(place)]
-    marked = [p for p in body if re.search(r"(^|/)(article|main)\b", p)]
-    return marked or body
+@lru_cache(100_000)
+def is_marked(place: str) -> bool:
+    """Whether a place lies inside an article or main element."""
+    return any(element.split(".")[0] in ("article", "main") for element in place.split("/"))
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def own_texts(found: list[tuple[str, int, str]]) -> dict[int, tuple[str, str]]:
+    """Place and own text of each element that has any and is not aside, by its number."""
+    parts: dict[int, tuple[str, list[str]]] = {}
+    for place, element, text in found:
+        if not is_aside(place):
+            parts.setdefault(element, (place, []))[1].append(text)
+    joined = {element: (place, " ".join("".join(texts_).split())) for element, (place, texts_) in parts.items()}
+    return {element: (place, text) for element, (place, text) in joined.items() if text}
+
+
+def slot_hash(place: str, text: str) -> int | None:
+    """Identifies a text in its slot; the own text of an article or main element is never template."""
+    return None if place.rpartition("/")[2].split(".")[0] in ("article", "main") else _hash(f"{place}\n{text}")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, places): where the article lies in the pages of each host.
+    """(host, marked, template): whether a host marks its articles, and the hashes of its template's texts.
 
-    ``pages`` has (host, page, html).  Classes found in less than SUPPORT of a host's pages
-    are left out, unless the host has no other.
+    ``pages`` has (host, html).  Pages with the same longest text count as one, so that
+    copies of an article do not make it look like a template.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
-            for host, page, text in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), texts(batch["html"]).to_pylist()):
-                times: dict[str, int] = defaultdict(int)
-                before = None
-                for place, _ in slots(text):
-                    times[place] += place != before
-                    before = place
-                for place, n in times.items():
-                    total = sums[host, place]
-                    total[0] += 1
-                    total[1] = (total[1] + page * n) % (1 << 61)
-            rows = [(host, place, n, vector) for (host, place), (n, vector) in sums.items()]
-            yield pa.RecordBatch.from_pylist([dict(zip(("host", "place", "pages", "vector"), r)) for r in rows], schema=schema)
-
-    schema = pa.schema([("host", pa.string()), ("place", pa.string()), ("pages", pa.int64()), ("vector", pa.int64())])
-    counts = pages.mapInArrow(counted, "host string, place string, pages long, vector long")
-    vector = F.pmod(F.sum(F.col("vector").cast("decimal(38,0)")), F.lit(1 << 61)).cast("long")
-    tokens = counts.groupBy("host", "place").agg(F.sum("pages").alias("pages"), vector.alias("vector"))
-    classes = tokens.groupBy("host", "pages", "vector").agg(F.collect_list("place").alias("places"))
-    # The most frequent class of a host is its frame; others nest in it if frequent enough.
-    frame = classes.groupBy("host").agg(F.max("pages").alias("most"))
-    valid = classes.join(frame, "host").where(F.col("pages") >= F.col("most") * SUPPORT).select("host", F.explode("places").alias("place"))
-
-    def chosen(host: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [host[0]], "places": [article_places(sorted(frame["place"]))]})
-
-    return valid.groupBy("host").applyInPandas(chosen, "host string, places array<string>")
-
-
-def main_text(page: str, places: set[str]) -> str:
-    """The text in the template's article slots; white space is collapsed and blocks are joined by a space."""
+            rows = set()
+            for host, text in zip(batch["host"].to_pylist(), texts(batch["html"]).to_pylist()):
+                own = own_texts(slots(text)).values()
+                if own:
+                    article = _hash(max((text for _, text in own), key=len))
+                    known = {slot_hash(place, text) for place, text in own} - {None} | {PAGE}
+                    if any(is_marked(place) for place, _ in own):
+                        known.add(MARKED)
+                    rows |= {(host, article, slot) for slot in known}
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+
+    schema = pa.schema([("host", pa.string()), ("article", pa.int64()), ("slot", pa.int64())])
+    found = pages.mapInArrow(hashed, "host string, article long, slot long").distinct()
+    counts = found.groupBy("host", "slot").agg(F.count("*").alias("n"))
+    special = F.col("slot").isin(PAGE, MARKED)
+    counts = written(counts.where(special | (F.col("n") >= LEAST)), "slots")
+    totals = counts.where(F.col("slot") == PAGE).select("host", F.col("n").alias("pages"))
+    common = counts.join(totals, "host").where(special | (2 * F.col("n") > F.col("pages")))
+    return common.groupBy("host").agg(
+        F.coalesce(F.max(F.when(F.col("slot") == MARKED, F.col("n") >= F.col("pages") * SUPPORT)), F.lit(False)).alias("marked"),
+        F.collect_list(F.when(~special, F.col("slot"))).alias("template"),
+    )
+
+
+def main_text(page: str, marked: bool, template: set[int]) -> str:
+    """The text that is neither aside nor template; white space is collapsed and blocks are joined by a space.
+
+    If the host marks its articles, text around them is left out on pages that have one.
+    """
     found = slots(page)
-    # What lies inside an article slot belongs to the article, however few pages have such an element.
-    nested = {p for p, _ in found if not is_aside(p) and any(p.startswith(f"{slot}/") for slot in places)}
-    places = places | nested
-    if not any(place in places and text.strip() for place, text in found):
-        # A page that does not follow its host's template is read by its own structure.
-        places = set(article_places(sorted({place for place, _ in found})))
-    return " ".join(html.unescape("".join(text for place, text in found if place in places)).split())
+    own = own_texts(found)
+    inside = {element for element, (place, _) in own.items() if is_marked(place)} if marked else set()
+    kept = {element for element in inside or own if slot_hash(*own[element]) not in template}
+    return " ".join(html.unescape("".join(text for _, element, text in found if element in kept)).split())
 
 
 def extract_pages(pages: DataFrame, broadcast_hosts: int = 20_000) -> DataFrame:
@@ -149,19 +170,18 @@ def extract_pages(pages: DataFrame, broadcast_hosts: int = 20_000) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     known = pages.select("page_id", "url", "html", host.alias("host"))
-    key = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 61)).alias("page")
-    templates = written(host_templates(known.select("host", key, "html")), "templates")
+    templates = written(host_templates(known.select("host", "html")), "templates")
     if templates.count() <= broadcast_hosts:
         templates = F.broadcast(templates)
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            places = [set(p or ()) for p in batch["places"].to_pylist()]
-            found = [main_text(page, kept) for page, kept in zip(texts(batch["html"]).to_pylist(), places)]
+            rows = zip(texts(batch["html"]).to_pylist(), batch["marked"].to_pylist(), batch["template"].to_pylist())
+            found = [main_text(page, bool(marked), set(template or ())) for page, marked, template in rows]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    joined = known.join(templates, "host", "left").select("page_id", "url", "html", "places")
+    joined = known.join(templates, "host", "left").select("page_id", "url", "html", "marked", "template")
     return joined.mapInArrow(extracted, f"page_id {id_type}, url string, text string")
 
 
