@@ -172,6 +172,19 @@ def test_language_model_beats_word_counts(spark, documents, empty):
     assert language_model.score_texts(empty, empty).count() == 0
 
 
+def test_language_model_tells_many_kinds_of_words_apart():
+    contexts = np.zeros((language_model.KEYS, 2 * language_model.CONTEXTS), np.float32)
+    contexts[range(1, 25), range(1, 25)] = 100
+    assert len(set(language_model.group_keys(contexts)[1:25])) == 24
+
+
+def test_language_model_remembers_the_third_last_word(spark):
+    rows = [(0, "left x y one"), (1, "right x y two"), (2, "left x y two"), (3, "right x y one")]
+    learning = spark.createDataFrame([("left x y one a b c",), ("right x y two d e f",)] * 500, "text string").repartition(2)
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learning).collect()}
+    assert scores[0] + scores[1] > scores[2] + scores[3] + 0.1
+
+
 def test_classifiers_learn_and_handle_odd_rows(spark, documents, empty):
     good = [(k, f"Plain words about {k} things. They end well.", 1) for k in range(60)]
     bad = [(100 + k, f"BUY$$$ NOW!! {k}&&& idiot{k % 9} you idiot &&&", 0) for k in range(60)]

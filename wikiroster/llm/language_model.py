@@ -2,7 +2,7 @@
 
 The probability of a word is that of its class after the words before it, times that of
 the word within its class.  Classes come from a softmax over hashed features: the last
-word, the last two words together, and the second last word alone (a skip).
+word, the last two words together, and the second and third last words alone (skips).
 Within a class only the word itself is a feature, so its weights are the logarithms of
 smoothed counts.  Words beyond the broadcast vocabulary are looked up by a join, so the
 vocabulary may grow with the corpus.
@@ -27,10 +27,10 @@ END = "\n"
 #: Words whose counts are broadcast; frequent words known to the features; endings shared by all others.
 COMMON, NAMED, ENDINGS = 200_000, 4096, 4095
 KEYS = 1 + NAMED + ENDINGS
-CLASSES, CONTEXTS, PAIRS = 16, 64, 32_768
-ROWS = 2 * KEYS + PAIRS
+CLASSES, CONTEXTS, PAIRS = 32, 64, 32_768
+ROWS = 3 * KEYS + PAIRS
 #: Where the rows of each kind of feature begin in the weight matrix.
-STARTS = (0, KEYS, 2 * KEYS)
+STARTS = (0, KEYS, 2 * KEYS, 3 * KEYS)
 BATCH = 16_384
 
 
@@ -126,9 +126,9 @@ def _features(key: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Rows of the weight matrix that are active before each token; history ends at the start of a text."""
     place = np.arange(len(key)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
     back = lambda k: np.where(place >= k, np.concatenate((np.zeros(k, np.int64), key))[: len(key)], 0)
-    one, two = back(1), back(2)
+    one, two, three = back(1), back(2), back(3)
     pair = (one * 40_503 + two * 69_069 + one * two % 8_191) % PAIRS
-    return np.stack((one, two, pair)).astype(np.uint16)
+    return np.stack((one, two, three, pair)).astype(np.uint16)
 
 
 def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
