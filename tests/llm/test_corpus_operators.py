@@ -200,6 +200,15 @@ def test_classifiers_learn_and_handle_odd_rows(spark, documents, empty):
     assert toxicity.score_toxicity(documents, labels.where("false")).count() == len(TEXTS)
 
 
+def test_lexicon_takes_every_typical_term(spark):
+    """The terms are made up."""
+    terms = [f"{chr(97 + k // 26)}{chr(97 + k % 26)}qu" for k in range(450)]
+    pairs = lambda words: " ".join(f"c{n} {word}" for word in words for n in range(9))
+    rows = [(pairs(terms), 1), (pairs(f"n{k}" for k in range(450)), 0)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert set(terms) <= set(lexicon.weights)
+
+
 def test_lexicon_accepts_one_edit():
     lexicon = toxicity.FuzzyLexicon({"idiot": 1.0, "foo": 2.0, "lowei*": 3.0})
     weight, exact = lexicon.match(["idiot", "idot", "idiiot", "odd", "fo", "loweichen", "lowe", ""])

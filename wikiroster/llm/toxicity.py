@@ -135,12 +135,12 @@ def word_contexts(labelled: DataFrame) -> DataFrame:
     return contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("low")).alias("clean"))
 
 
-def learn_lexicon(labelled: DataFrame, terms: int = 400, least: int = 8, ratio: float = 30.0) -> FuzzyLexicon:
+def learn_lexicon(labelled: DataFrame, least: int = 8, ratio: float = 30.0) -> FuzzyLexicon:
     """The words most typical of toxic texts, weighted by the logarithm of how typical they are.
 
     Terms are words and, for words that occur in many forms, the stems of several such words.
     A term needs ``least`` different contexts in toxic texts and must be ``ratio`` times as
-    common there as in clean ones; the ``terms`` with most contexts are taken.
+    common there as in clean ones.  All such terms are taken; ``labelled`` bounds their number.
     """
     contexts = written(word_contexts(labelled), "contexts").where("word <> ''")
     toxic, clean = contexts.agg(F.sum("toxic"), F.sum("clean")).first()
@@ -151,7 +151,7 @@ def learn_lexicon(labelled: DataFrame, terms: int = 400, least: int = 8, ratio:
     candidates = contexts.union(stemmed.groupBy("stem").agg(F.sum("toxic"), F.sum("clean")))
     odds = (F.col("toxic") + 0.1) / (F.col("clean") + 0.1) * float(clean or 1) / float(toxic or 1)
     typical = candidates.withColumn("odds", odds).where((F.col("toxic") >= least) & (F.col("odds") >= ratio) & (F.length("word") <= 24))
-    chosen = typical.orderBy(F.desc("toxic"), "word").limit(terms).collect()
+    chosen = typical.select("word", "odds").collect()
     weights = {r["word"]: float(np.log(r["odds"])) for r in chosen}
     # A term that a chosen stem covers adds nothing.
     covered = lambda term: any(term[:n] + "*" in weights for n in range(4, len(term.rstrip("*")) + (term[-1] != "*")))
@@ -164,7 +164,7 @@ def learn_lexicon(labelled: DataFrame, terms: int = 400, least: int = 8, ratio:
             weight, exact = lexicon.match(batch["word"].to_numpy(zero_copy_only=False).tolist())
             yield batch.filter(pa.array((weight > 0) & ~exact))
 
-    harmless = ordinary.mapInArrow(near, "word string").orderBy("word").limit(100_000).collect()
+    harmless = ordinary.mapInArrow(near, "word string").collect()
     lexicon.harmless = frozenset(r["word"] for r in harmless)
     return lexicon
 
