@@ -121,6 +121,14 @@ def test_chat_formats_the_best_branch_and_reads_back(spark):
     assert chat.format_trees(messages, branches=5).count() == 2
 
 
+def test_chat_keeps_turns_without_a_conversation(spark):
+    """The turns are made up."""
+    rows = [(None, 0, "user", "lost"), (None, 1, "assistant", "found"), (2**60 + 1, 0, "user", "hello")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat.conversation_digests(turns).collect()}
+    assert found == {None: (2, 5), 2**60 + 1: (1, 0)}
+
+
 def test_page_text_skips_everything_around_the_article(spark):
     page = "<html><head><title>T</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>Head</h1><p>One <b>t</b>wo &amp;\n three<script>x('</p>')</script></article><div id=comments>me</div><footer>f</footer></body></html>"
     rows = [(k, "http://a.example/x", page) for k in range(3)] + [(8, None, None), (9, "", "plain")]

@@ -7,8 +7,9 @@ one possible conversation; the best-scored ones are formatted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 def reply_paths(messages: DataFrame) -> DataFrame:
     """(tree, leaf, node, up): every message on the path from each leaf to its root.
 
-    ``messages`` has (tree, node, parent), unique by tree and node.  ``up`` is the distance
+    ``messages`` has (tree, node, parent), unique by tree and node; tree is never null.  ``up`` is the distance
     to the leaf.  Each round joins the known paths with jumps of twice the length, so a
     thread of n messages takes log2(n) rounds.  A parent that is null or missing makes a
     root; messages that answer each other in a circle have no root and give no path.
@@ -61,8 +62,11 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     by the smaller leaf.  A turn reads ``<|im_start|>role``, a line end, the text and
     ``<|im_end|>`` with a line end; control strings inside roles and texts are escaped.
     ``loss`` lists the (start, length) in characters of each assistant text as formatted.
-    Null roles and texts count as empty and null scores as 0.
+    Null roles and texts count as empty and null scores as 0.  Messages whose tree is null
+    form a tree of their own.
     """
+    # Joins skip a null, but not a struct that holds one.
+    messages = messages.withColumn("tree", F.struct("tree"))
     paths = reply_paths(messages.select("tree", "node", "parent"))
     turns = paths.join(messages.select("tree", "node", "role", "text", "score"), ["tree", "node"])
     ranked = turns.groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("mean"))
@@ -77,7 +81,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     turn = F.struct("start", F.length("body").alias("length"), (F.col("role") == "assistant").alias("learn"), F.concat("head", "body", F.lit(END + "\n")).alias("turn"))
     listed = placed.groupBy("tree", "leaf").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     return listed.select(
-        "tree",
+        "tree.tree",
         "leaf",
         F.array_join("turns.turn", "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["learn"]), lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length"))).alias("loss"),
@@ -109,16 +113,18 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats every conversation and returns what its formatted text reads back as, in digests."""
     formatted = format_trees(written(linear_trees(conversations), "turns")).withColumnRenamed("tree", "conv_id")
 
-    def digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from hashlib import sha256
-
-        for frame in frames:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for conv, text, loss in zip(frame["conv_id"], frame["formatted"], frame["loss"]):
+            for conv, text, loss in zip(*(column.to_pylist() for column in batch.columns)):
                 turns, learned = read_back(text, loss)
                 whole = "".join(f"{role}\n{said}\n" for role, said in turns)
                 rows.append((conv, len(turns), sha256(whole.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest(), len(text)))
-            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return formatted.select("conv_id", "formatted", "loss").mapInPandas(digests, schema)
+    long, string = pa.int64(), pa.string()
+    schema = pa.schema(
+        {"conv_id": long, "n_turns": long, "turns_sha256": string, "loss_chars": long, "loss_sha256": string, "formatted_chars": long}
+    )
+    spark_schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return formatted.select("conv_id", "formatted", "loss").mapInArrow(digests, spark_schema)
