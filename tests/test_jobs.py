@@ -54,6 +54,13 @@ def _rerun_tables(spark, sf001, out, tmp_path, source):
     return root
 
 
+def test_one_file_leaves_earlier_work_to_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 4).withColumn("task", F.spark_partition_id())
+    enrichment.write_tsv(rows, str(tmp_path), single_file=True)
+    assert len(glob.glob(f"{tmp_path}/part-*")) == 1
+    assert read_tsv(spark, str(tmp_path)).select("task").distinct().count() == 4
+
+
 def test_enrichment_rerun_is_stable(spark, sf001, tmp_path):
     first = enrichment.enrich_roster(spark, sf001)
     again = enrichment.enrich_roster(spark, _rerun_tables(spark, sf001, first, tmp_path, "wiki_pages"))

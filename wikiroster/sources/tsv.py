@@ -53,7 +53,8 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False, **options: st
     """
     out = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     if single_file:
-        out = out.coalesce(1)
+        # Unlike coalesce, this leaves the work before it to many tasks; the last one only writes.
+        out = out.repartition(1)
     (
         out.write.mode("overwrite")
         .options(**TSV_OPTIONS)
