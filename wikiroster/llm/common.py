@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Shared:
+    """A value that every worker reads once.  Its classes travel with it, so workers need not have them installed."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self.data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @property
+    def value(self) -> Any:
+        if not hasattr(self.data, "built"):
+            self.data.built = cloudpickle.loads(self.data.value)
+        return self.data.built
+
+    def unpersist(self) -> None:
+        self.data.unpersist()
+
+
 def fold(column: str, modulus: int) -> Column:
     """Number of the fold a row belongs to, from the CRC-32 of its id as text."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -79,7 +78,21 @@ def slots(page: str) -> list[tuple[str, int, str]]:
     return found
 
 
-@lru_cache(100_000)
+def remembered(function: Callable[[str], bool]) -> Callable[[str], bool]:
+    """``function`` with its results kept in a plain dictionary, which can be sent to workers."""
+    known: dict[str, bool] = {}
+
+    def look_up(argument: str) -> bool:
+        if argument not in known:
+            if len(known) >= 100_000:
+                known.clear()
+            known[argument] = function(argument)
+        return known[argument]
+
+    return look_up
+
+
+@remembered
 def is_aside(place: str) -> bool:
     """Whether a place lies in a menu, footer, advert or the like.  An article's own header does not."""
     inside = False
@@ -92,7 +105,7 @@ def is_aside(place: str) -> bool:
     return False
 
 
-@lru_cache(100_000)
+@remembered
 def is_marked(place: str) -> bool:
     """Whether a place lies inside an article or main element."""
     return any(element.split(".")[0] in ("article", "main") for element in place.split("/"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiroster.llm.common import fold, slices, split_words, table, texts, written
+from wikiroster.llm.common import Shared, fold, slices, split_words, table, texts, written
 
 #: Stands for the end of a text; no word holds white space.
 END = "\n"
@@ -87,7 +87,7 @@ def _total(parts: DataFrame, shape: tuple[int, ...], kind: type) -> np.ndarray:
 
 def context_counts(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """How often each key stands before and after the most frequent keys."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(documents.sparkSession, vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(KEYS * 2 * CONTEXTS, np.float32)
@@ -148,11 +148,11 @@ def train(documents: DataFrame, vocabulary: Vocabulary, prior: np.ndarray, round
     In a round every task starts from the common weights and takes gradient steps over its
     texts; each feature then moves by the mean step of the tasks that met it.
     """
-    context = documents.sparkSession.sparkContext
+    session = documents.sparkSession
     weights = np.zeros((ROWS, CLASSES), np.float32)
     weights[:KEYS] = np.log(prior)
     for turn in range(rounds):
-        shared = context.broadcast((vocabulary, weights))
+        shared = Shared(session, (vocabulary, weights))
 
         def stepped(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             vocabulary, start = shared.value
@@ -184,7 +184,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, prior: np.ndarray, round
 
 def class_totals(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Tokens and distinct words of each class."""
-    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(counts.sparkSession, vocabulary)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +209,7 @@ def score_texts(documents: DataFrame, learning: DataFrame) -> DataFrame:
     ``score`` by the model.  Null texts count as empty.  Without any text to learn from, all
     words are equally unknown.
     """
-    context = documents.sparkSession.sparkContext
+    session = documents.sparkSession
     counts = written(count_words(learning), "counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
@@ -220,7 +220,7 @@ def score_texts(documents: DataFrame, learning: DataFrame) -> DataFrame:
     weights = train(learning, vocabulary, (totals[:, 0] + 1) / (totals[:, 0] + 1).sum())
     mass = np.log10(totals[:, 0] + 0.5 * (totals[:, 1] + 1))
     base_mass = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    shared = context.broadcast((vocabulary, weights, mass))
+    shared = Shared(session, (vocabulary, weights, mass))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights, mass = shared.value

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikiroster.llm.common import slices, split_words, table, texts, written
+from wikiroster.llm.common import Shared, slices, split_words, table, texts, written
 
 #: Punctuation that never joins a preceding letter or digit in one token.
 TAIL = ".,;:!?%&*$#|"
@@ -116,7 +116,7 @@ def token_pieces(
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = spark.sparkContext.broadcast(WordTokenizer(file.read()))
+        tokenizer = Shared(spark, WordTokenizer(file.read()))
     id_type = documents.schema[id_column].dataType.simpleString()
     schema = f"id {id_type}, piece int, start long, length int, ids binary, task int, place long"
     step, end = 4 * capacity, int(end_id).to_bytes(4, "little")

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiroster.llm.common import fold, slices, split_words, table, texts, written
+from wikiroster.llm.common import Shared, fold, slices, split_words, table, texts, written
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…"
 OPENING, CLOSING = r"^[(\[]*[\"'«“„‘]", r"[\"'»”’][)\].,;:!?]*$"
@@ -171,7 +171,7 @@ def learn_lexicon(labelled: DataFrame, least: int = 8, ratio: float = 30.0) -> F
 
 def toxic_features(rows: DataFrame, lexicon: FuzzyLexicon) -> DataFrame:
     """``rows``, which have a column text, with the FEATURES of the whole text instead of it."""
-    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
+    shared = Shared(rows.sparkSession, lexicon)
     kept = [name for name in rows.columns if name != "text"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
