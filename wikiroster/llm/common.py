@@ -72,7 +72,7 @@ def split_words(texts_: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(real), np.diff(before[bounds])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: str, limit: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text_column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Record batches cut so that each holds about ``limit`` bytes of text at most, or one text."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text_column]), 0).to_numpy(zero_copy_only=False))

@@ -153,13 +153,13 @@ def fit_rules(labelled: DataFrame, names: list[str], trees: int = 12, depth: int
     return RuleEnsemble(kept, float(lasso.intercept))
 
 
-def with_statistics(rows: DataFrame) -> DataFrame:
-    """``rows``, which have a column text, with a column for each statistic of it instead."""
-    kept = [field for field in rows.schema if field.name != "text"]
+def with_statistics(rows: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``rows``, which have a column text, with a column for each statistic of it, and without it unless told."""
+    kept = [field for field in rows.schema if keep_text or field.name != "text"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            columns = {name: batch[name] for name in batch.schema.names if name != "text"}
+            columns = {field.name: batch[field.name] for field in kept}
             yield pa.RecordBatch.from_pydict(columns | {n: pa.array(v) for n, v in text_statistics(batch["text"]).items()})
 
     return rows.mapInArrow(measured, StructType([*kept, *(StructField(name, DoubleType()) for name in STATISTICS)]))
@@ -168,7 +168,8 @@ def with_statistics(rows: DataFrame) -> DataFrame:
 def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> RuleEnsemble:
     """Learns from ``labels`` (doc_id, label) of ``documents``, at most ``sample`` of them.
 
-    Which labels are taken depends only on the hash of their ids.
+    Which labels are taken depends only on the hash of their ids.  Null texts count as empty,
+    and each row of a repeated id counts.
     """
     taken = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     labelled = documents.select("doc_id", "text").join(F.broadcast(taken), "doc_id")
@@ -182,10 +183,13 @@ def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, model: RuleEnsemble, least: float = 0.5) -> DataFrame:
-    """The rows whose score reaches ``least``, with their columns unchanged."""
-    row = F.struct(*documents.columns).alias("row")
-    scored = with_statistics(documents.select(row, "text")).where(model.score() >= least)
-    return scored.select("row.*")
+    """The rows whose score reaches ``least``, with their columns unchanged.
+
+    Null texts are judged as empty ones; repeated rows all stay or all go.
+    """
+    row = F.struct(*(c for c in documents.columns if c != "text")).alias("row")
+    scored = with_statistics(documents.select(row, "text"), keep_text=True).where(model.score() >= least)
+    return scored.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
 
 
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
