@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -98,7 +99,7 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def shared_hashes(documents: DataFrame, buckets: int) -> DataFrame:
-    """(key, hashes): the dealing hashes of each text that some other text has too.
+    """(key, hash): the dealing hashes of each text that some other text has too, one in a row.
 
     ``documents`` has (key, text).  Within a slice of texts a repeated hash is recognised at
     once and sent on a single time, so a passage found everywhere fills no task.
@@ -143,91 +144,127 @@ def shared_hashes(documents: DataFrame, buckets: int) -> DataFrame:
         twice[order] = np.concatenate((same, [False]))[: len(order)] | np.concatenate(([False], same))[: len(order)]
         keep = settled.copy()
         keep[~settled] = twice
-        keys, low = keys[keep], low[keep]
-        order = np.argsort(keys, kind="stable")
-        keys, low = keys[order], low[order]
-        cuts = np.flatnonzero(np.concatenate(([True], np.diff(keys) != 0))[: len(keys)])
-        return pa.table({"key": keys[cuts], "hashes": _lists(low, np.diff(np.append(cuts, len(keys))))})
+        return pa.table({"key": keys[keep], "hash": low[keep]})
 
     sent = documents.mapInArrow(dealt, "bucket long, settled boolean, keys array<long>, hashes array<long>")
-    found = sent.groupBy("bucket").applyInArrow(compared, "key long, hashes array<long>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    return sent.groupBy("bucket").applyInArrow(compared, "key long, hash long")
+
+
+def _order(suffixes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """An order that brings equal suffixes together and keeps their documents as they come."""
+    order = np.argsort(suffixes, kind="stable")
+    unlike = np.diff(checks[order]) != 0
+    # Two hashes of one suffix hardly ever disagree, so the longer sort is rare.
+    return np.lexsort((checks, suffixes)) if (unlike & (np.diff(suffixes[order]) == 0)).any() else order
+
+
+def _firsts(suffixes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Where each suffix of a sorted array occurs first."""
+    return np.flatnonzero(np.concatenate(([True], (np.diff(suffixes) != 0) | (np.diff(checks) != 0)))[: len(suffixes)])
 
 
 class SuffixLevels:
-    """A logarithmic family of suffix arrays; each keeps the first document of every suffix."""
+    """A logarithmic family of suffix arrays; each keeps the first document of every suffix.
+
+    A suffix is known by two independent hashes, 128 bits in all.
+    """
 
     def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def add(self, suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    def add(self, suffixes: np.ndarray, checks: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """Adds a batch and tells which of its suffixes occur in a smaller document.
 
-        No document of the batch may be smaller than one added before.
+        Documents come in order, within the batch and from batch to batch.
         """
-        order = np.lexsort((documents, suffixes))
-        suffixes, owner = suffixes[order], documents[order]
-        first = np.concatenate(([True], np.diff(suffixes) != 0))[: len(order)]
-        keys, earliest = suffixes[first], owner[first]
-        for known, since in self.levels:
-            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            earliest = np.where(known[place] == keys, np.minimum(earliest, since[place]), earliest)
+        order = _order(suffixes, checks)
+        suffixes, checks, owner = suffixes[order], checks[order], documents[order]
+        first = _firsts(suffixes, checks)
+        keys, proofs, earliest = suffixes[first], checks[first], owner[first]
+        for known, known_proofs, since in self.levels:
+            place = np.searchsorted(known, keys)
+            while True:
+                at = np.minimum(place, len(known) - 1)
+                same = (place < len(known)) & (known[at] == keys)
+                other = same & (known_proofs[at] != proofs)
+                if not other.any():
+                    break
+                place[other] += 1
+            earliest = np.where(same, np.minimum(earliest, since[at]), earliest)
         repeated = np.empty(len(order), bool)
-        repeated[order] = earliest[np.cumsum(first) - 1] < owner
+        repeated[order] = np.repeat(earliest, np.diff(np.append(first, len(order)))) < owner
         if len(keys):
-            self.levels.append((keys, earliest))
+            self.levels.append((keys, proofs, earliest))
         while len(self.levels) > 1 and len(self.levels[-2][0]) < 2 * len(self.levels[-1][0]):
-            (a, since_a), (b, since_b) = self.levels.pop(), self.levels.pop()
-            keys, since = np.concatenate((b, a)), np.concatenate((since_b, since_a))
-            order = np.argsort(keys, kind="stable")
-            keys, since = keys[order], since[order]
-            first = np.flatnonzero(np.concatenate(([True], np.diff(keys) != 0)))
-            self.levels.append((keys[first], np.minimum.reduceat(since, first)))
+            newer, older = self.levels.pop(), self.levels.pop()
+            keys, proofs, since = (np.concatenate(pair) for pair in zip(older, newer))
+            order = _order(keys, proofs)
+            keys, proofs, since = keys[order], proofs[order], since[order]
+            first = _firsts(keys, proofs)
+            self.levels.append((keys[first], proofs[first], np.minimum.reduceat(since, first)))
         return repeated
 
 
-def _suffixes(data: np.ndarray) -> np.ndarray:
+#: Odd multipliers of the two hashes of a suffix.
+FACTORS = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
+
+
+def _suffixes(data: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
     """A hash of the LENGTH bytes from each position on, from hashes of 8, 16 and 32 bytes."""
     n = len(data)
     whole = np.zeros(n + 8, np.uint8)
     whole[:n] = data
     found = np.lib.stride_tricks.as_strided(whole, (n, 8), (1, 1)).copy().view(np.uint64).ravel()
-    mix = lambda a, b: ((a ^ (a >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)) + ((b ^ (b >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F))
+    one, two = map(np.uint64, factors)
+    mix = lambda a, b: ((a ^ (a >> np.uint64(31))) * one) + ((b ^ (b >> np.uint64(29))) * two)
     for step in (8, 16):
         found = mix(found[:-step], found[step:])
     found = mix(found[: len(found) - (LENGTH - 32)], found[LENGTH - 32 :])
     return (found ^ (found >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
+def _compared(levels: SuffixLevels, parts: list[bytes], order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Adds passages of ordered documents: (passage, offset, repeated) of each suffix of LENGTH bytes."""
+    sizes = np.array([len(p) for p in parts])
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    row = np.repeat(np.arange(len(parts)), sizes)
+    offset = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    real = np.flatnonzero(offset + LENGTH <= sizes[row])
+    row, offset = row[real], offset[real]
+    return row, offset, levels.add(*(_suffixes(data, f)[real] for f in FACTORS), order[row])
+
+
+def _stretches(text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbouring places in one text."""
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 1) | (np.diff(text) != 0)))[: len(place)])
+    return first, np.append(first[1:], len(place))[: len(first)] - 1
+
+
 def _repeated_runs(passages: DataFrame) -> DataFrame:
-    """(key, start, stop): stretches of bytes that repeat a smaller document, from passages dealt by hash."""
+    """(key, start, stop): stretches of bytes that repeat a smaller document, from passages dealt by hash.
+
+    Rows without a passage are stretches already known to repeat one.
+    """
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["key", "start", "stop"]
         bucket, levels = None, SuffixLevels()
-        for batch in slices(batches, "passage", SLICE):
-            owner, order = batch["bucket"].to_numpy(), batch["id"].to_numpy()
-            cuts = np.flatnonzero(np.concatenate(([True], np.diff(owner) != 0)))
-            for low, high in zip(cuts, np.append(cuts[1:], len(owner))):
-                if owner[low] != bucket:
-                    bucket, levels = owner[low], SuffixLevels()
-                part = batch.slice(low, high - low)
-                parts = part["passage"].to_pylist()
-                sizes = np.array([len(p) for p in parts])
-                data = np.frombuffer(b"".join(parts), np.uint8)
-                row = np.repeat(np.arange(len(parts)), sizes)
-                offset = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                real = np.flatnonzero(offset + LENGTH <= sizes[row])
-                repeated = real[levels.add(_suffixes(data)[real], order[low:high][row[real]])]
-                if not len(repeated):
-                    continue
-                first = np.concatenate(([True], (np.diff(repeated) != 1) | (np.diff(row[repeated]) != 0)))
-                last = repeated[np.append(first[1:], True)]
-                first = repeated[first]
-                start = part["start"].to_numpy()[row[first]] + offset[first]
-                yield pa.RecordBatch.from_arrays(
-                    [part["key"].take(pa.array(row[first])), pa.array(start), pa.array(start + last - first + LENGTH)],
-                    names=["key", "start", "stop"],
-                )
+        for whole in batches:
+            known = pc.is_null(whole["passage"])
+            yield whole.filter(known).select(names)
+            for batch in slices([whole.filter(pc.invert(known))], "passage", SLICE):
+                owner, order = batch["bucket"].to_numpy(), batch["id"].to_numpy()
+                cuts = np.flatnonzero(np.concatenate(([True], np.diff(owner) != 0)))
+                for low, high in zip(cuts, np.append(cuts[1:], len(owner))):
+                    if owner[low] != bucket:
+                        bucket, levels = owner[low], SuffixLevels()
+                    part = batch.slice(low, high - low)
+                    row, offset, repeated = _compared(levels, part["passage"].to_pylist(), order[low:high])
+                    row, offset = row[repeated], offset[repeated]
+                    first, last = _stretches(row, offset)
+                    start = part["start"].to_numpy()[row[first]]
+                    stretch = pa.array(start + offset[first]), pa.array(start + offset[last] + LENGTH)
+                    yield pa.RecordBatch.from_arrays([part["key"].take(pa.array(row[first])), *stretch], names=names)
 
     dealt = passages.repartition("bucket").sortWithinPartitions("bucket", "id")
     return dealt.mapInArrow(scanned, "key long, start long, stop long")
@@ -274,15 +311,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     digest = F.unhex(F.md5("text"))
     sized = written(rows.select("id", "key", digest.alias("digest"), F.octet_length("text").cast("long").alias("n")), "sizes")
     buckets = max(1, int((sized.agg(F.sum("n")).first()[0] or 0) // BUCKET))
-    leaders = sized.groupBy("digest").agg(F.min("id").alias("least"))
+    # Stored before the join, so that Spark can split a text that many rows share.
+    leaders = written(sized.groupBy("digest").agg(F.min("id").alias("least"), F.count("*").alias("rows")).where("rows > 1"), "leaders")
     copies = sized.join(leaders, "digest").where((F.col("id") > F.col("least")) & (F.col("n") >= LENGTH))
     copies = written(copies.select("id", "key", "n"), "copies")
     # Copies are few enough to be looked up by Spark in whatever way fits their number.
     unique = rows.join(copies.select(F.col("key").alias("copy")), F.col("key") == F.col("copy"), "left_anti")
-    shared = written(shared_hashes(unique.select("key", "text"), buckets), "shared")
+    hashes = written(shared_hashes(unique.select("key", "text"), buckets), "shared")
+    shared = hashes.groupBy("key").agg(F.collect_list("hash").alias("hashes"))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["bucket", "id", "key", "start", "stop", "passage"]
         for batch in slices(batches, "packed", SLICE // 4):
+            batch = batch.take(pc.sort_indices(batch["id"]))
             parts = _unpacked(batch["packed"])
             data, ends = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts]).astype(np.int64)
             text, first, sizes, low = _runs(data, ends)
@@ -291,19 +332,28 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             spread = np.uint64(0x9E3779B97F4A7C15)
             held = np.isin(low + text.astype(np.uint64) * spread, wanted.flatten().to_numpy().view(np.uint64) + owner * spread)
             text, first, sizes, low = text[held], first[held], sizes[held], low[held]
-            begin = (ends - [len(p) for p in parts])[text]
-            whole = data.tobytes()
+            if not len(text):
+                continue
+            whole, ids = data.tobytes(), batch["id"].to_numpy()
             passages = [whole[a : a + n + LENGTH - 1] for a, n in zip(first.tolist(), sizes.tolist())]
-            rows = pa.array(text)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((low % np.uint64(buckets)).astype(np.int64)), batch["id"].take(rows), batch["key"].take(rows),
-                    pa.array(first - begin), pa.array(passages, pa.binary()),
-                ],
-                names=["bucket", "id", "key", "start", "passage"],
-            )
-
-    schema = "bucket long, id long, key long, start long, passage binary"
+            row, offset, repeated = _compared(SuffixLevels(), passages, ids[text])
+            place, begin = first[row] + offset, (ends - [len(p) for p in parts])[text]
+            # What repeats a text of this slice is settled, so a passage found everywhere is sent on once.
+            for settled in (True, False):
+                chosen = np.flatnonzero(repeated == settled)
+                run = text[row[chosen]] if settled else row[chosen]
+                a, b = (chosen[k] for k in _stretches(run, place[chosen]))
+                start, stop, of = place[a], place[b] + LENGTH, row[a]
+                rows = pa.array(text[of])
+                bucket = a % buckets if settled else (low[of] % np.uint64(buckets)).astype(np.int64)
+                sent = [None] * len(a) if settled else [whole[x:y] for x, y in zip(start.tolist(), stop.tolist())]
+                columns = [
+                    pa.array(bucket), batch["id"].take(rows), batch["key"].take(rows),
+                    pa.array(start - begin[of]), pa.array(stop - begin[of]), pa.array(sent, pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = "bucket long, id long, key long, start long, stop long, passage binary"
     passages = _packed(unique.select("id", "key", "text")).join(shared, "key").select("id", "key", "packed", "hashes").mapInArrow(around, schema)
     runs = _repeated_runs(passages).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     return runs.union(copies.select("key", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n").alias("stop")))))
