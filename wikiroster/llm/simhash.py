@@ -26,6 +26,8 @@ SEGMENTS = (13, 13, 13, 13, 12)
 STARTS = (0, 13, 26, 39, 52)
 #: Fingerprints compared with each other at once; keys with more are split into blocks.
 BLOCK = 4096
+#: Fingerprints that one task gives their keys.
+SPREAD = 50_000
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -125,7 +127,9 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """
     if not 0 <= distance <= 4:
         raise ValueError("the segments allow distances from 0 to 4")
-    keyed = prints.select("fingerprint", F.explode(_meeting_keys()).alias("key"))
+    # Each fingerprint becomes many rows, so even a small table is worth many tasks.
+    tasks = 1 + prints.count() // SPREAD
+    keyed = prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(_meeting_keys()).alias("key"))
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
     crowded = crowded.select("key", F.ceil(F.col("n") / (BLOCK // 2)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("fingerprint"), "parts").cast("int")
@@ -167,12 +171,13 @@ def near_duplicate_groups(
     equal fingerprints are represented by one of them, so copies cost no comparisons.
     """
     stored = written(fingerprints(documents, shingle, id_column, text_column), "fingerprints")
-    nodes = stored.groupBy("fingerprint").agg(F.min("id").alias("smallest"))
+    nodes = written(stored.groupBy("fingerprint").agg(F.min("id").alias("smallest")), "distinct-fingerprints")
     found = components(near_links(nodes.select("fingerprint"), distance))
     grouped = nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = grouped.select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    members = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    grouped = written(grouped.select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")), "grouped")
+    # Stored before they are joined, so that Spark can split a large group.
+    smallest = written(grouped.groupBy("component").agg(F.min("smallest").alias("component_id")), "smallest")
+    members = written(grouped.join(smallest, "component").select("fingerprint", "component_id"), "members")
     return stored.join(members, "fingerprint").select("id", "fingerprint", "component_id")
 
 
