@@ -11,6 +11,9 @@ Tables:
   postings     field, term, doc_id, tf, positions, dl
   terms        field, term, df, cf
   field_stats  field, n_docs, total_tokens, avgdl
+
+Stored postings are cut into ranges of (field, term, doc_id), a folder each, and every stored
+term knows the ranges that hold it: ``part`` of a posting, ``parts`` of a term.
 """
 
 from __future__ import annotations
@@ -22,7 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiroster.functions.text import tokens
-from wikiroster.sources.fs import exists
+from wikiroster.sources.fs import exists, remove
+
+#: Postings in a range, and terms in a file of the stored terms.
+RANGE, TERMS = 1_000_000, 5_000_000
+
+
+POSTING_COLUMNS = ["field", "term", "doc_id", "tf", "positions", "dl"]
 
 
 def field_name(column: str) -> str:
@@ -162,7 +171,7 @@ def approx_distinct_terms(toks: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 @dataclass
 class SearchIndex:
-    """The four index tables."""
+    """The four index tables; those of a stored index also tell which ranges hold what."""
 
     docs: DataFrame
     postings: DataFrame
@@ -183,44 +192,110 @@ def build_index(records: DataFrame, id_col: str) -> SearchIndex:
     )
 
 
-def save_index(index: SearchIndex, path: str) -> None:
-    """Writes the index, replacing any earlier one at ``path`` as a whole.
-
-    Each index goes to a folder of its own and is listed in ``path``/versions once all of it
-    is written.  Until then, and if a write fails, readers see the one before.  Folders of
-    earlier versions stay, as searches may still be reading them.
+def _write_ranges(postings: DataFrame, path: str) -> None:
+    """Writes postings as ranges of (field, term, doc_id), each sorted and in a folder of its own.
 
-    Postings are written where they are built, with no shuffle: each task
-    writes its own documents' postings under a folder per field, sorted by
-    term, so a literal term filter prunes folders and row groups on read and a
-    term held by a third of all documents is spread over every task.  Term
-    statistics are aggregated by (field, term) and sorted the same way.
+    A term held by a third of all documents fills many ranges, and a rare one shares its range.
     """
-    spark, root = index.postings.sparkSession, path.rstrip("/")
+    order = ["field", "term", "doc_id"]
+    ranged = postings.repartitionByRange(postings.count() // RANGE + 1, *order).withColumn("part", F.spark_partition_id())
+    ranged.sortWithinPartitions("part", *order).write.partitionBy("part").parquet(path)
+
+
+def _write_index(docs: DataFrame, postings: DataFrame, path: str) -> None:
+    """Writes all tables of an index as its newest version; ``postings`` are read more than once."""
+    spark, root = docs.sparkSession, path.rstrip("/")
     name = uuid.uuid4().hex
     base = f"{root}/{name}"
-    index.docs.write.parquet(f"{base}/docs")
-    (
-        index.postings.sortWithinPartitions("field", "term", "doc_id")
-        .write.partitionBy("field")
-        .parquet(f"{base}/postings")
+    docs.write.parquet(f"{base}/docs")
+    _write_ranges(postings.select(*POSTING_COLUMNS), f"{base}/postings")
+    stored = spark.read.parquet(f"{base}/postings")
+    terms = stored.groupBy("field", "term").agg(
+        F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf"), F.sequence(F.min("part"), F.max("part")).alias("parts")
     )
-    postings = spark.read.parquet(f"{base}/postings")
-    term_stats(postings).sortWithinPartitions("field", "term").write.partitionBy("field").parquet(f"{base}/terms")
-    field_stats_from_postings(postings).write.parquet(f"{base}/field_stats")
+    files = stored.agg(F.approx_count_distinct(F.struct("field", "term"))).first()[0] // TERMS + 1
+    terms.repartitionByRange(files, "field", "term").sortWithinPartitions("field", "term").write.parquet(f"{base}/terms")
+    field_stats_from_postings(stored).write.parquet(f"{base}/field_stats")
     number = spark.read.parquet(f"{root}/versions").agg(F.max("number")).first()[0] + 1 if exists(spark, f"{root}/versions") else 1
     spark.createDataFrame([(number, name)], "number long, name string").write.mode("append").parquet(f"{root}/versions")
 
 
+def save_index(index: SearchIndex, path: str) -> None:
+    """Writes the index, replacing any earlier one at ``path`` as a whole.
+
+    Each index goes to a folder of its own and is listed in ``path``/versions once all of it
+    is written.  Until then, and if a write fails, readers see the one before.  Folders of
+    earlier versions stay, as searches may still be reading them.
+    """
+    spark = index.postings.sparkSession
+    # Built once, since cutting ranges reads the postings twice.
+    built = f"{path.rstrip('/')}/building-{uuid.uuid4().hex}"
+    index.postings.write.parquet(built)
+    _write_index(index.docs, spark.read.parquet(built), path)
+    remove(spark, built)
+
+
 def load_index(spark: SparkSession, path: str) -> SearchIndex:
     """Reopens the newest index stored at ``path``; a missing table raises."""
     root = path.rstrip("/")
     base = f"{root}/{spark.read.parquet(f'{root}/versions').orderBy(F.desc('number'), 'name').first()['name']}"
-    postings = spark.read.parquet(f"{base}/postings").select("field", "term", "doc_id", "tf", "positions", "dl")
-    terms = spark.read.parquet(f"{base}/terms").select("field", "term", "df", "cf")
     return SearchIndex(
         docs=spark.read.parquet(f"{base}/docs"),
-        postings=postings,
-        terms=terms,
+        postings=spark.read.parquet(f"{base}/postings").select(*POSTING_COLUMNS, "part"),
+        terms=spark.read.parquet(f"{base}/terms").select("field", "term", "df", "cf", "parts"),
         field_stats=spark.read.parquet(f"{base}/field_stats"),
     )
+
+
+def changed_records(old: DataFrame, new: DataFrame, id_col: str) -> DataFrame:
+    """(doc_id, old, new): records that differ, as structs; one that only one side has is NULL on the other.
+
+    Both tables have the same columns, and ids are unique in each.
+    """
+    columns = [c for c in new.columns if c != id_col]
+    whole = lambda df, name: df.select(F.col(id_col).cast("long").alias("doc_id"), F.struct(*columns).alias(name))
+    return whole(old, "old").join(whole(new, "new"), "doc_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def posting_changes(changed: DataFrame) -> DataFrame:
+    """(field, term, doc_id, change, tf, positions, dl): how the postings of ``changed_records`` differ.
+
+    ``change`` is added, removed or changed; the other values are the new posting's, NULL for a removed one.
+    """
+
+    def side(name: str) -> DataFrame:
+        records = changed.where(F.col(name).isNotNull()).select("doc_id", f"{name}.*")
+        return build_postings(to_fields(records, "doc_id")).select(
+            "field", "term", "doc_id", F.lit(name).alias("_side"), F.struct("tf", "positions", "dl").alias("_posting")
+        )
+
+    one = lambda name: F.max(F.when(F.col("_side") == name, F.col("_posting"))).alias(name)
+    pairs = side("old").union(side("new")).groupBy("field", "term", "doc_id").agg(one("old"), one("new"))
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differ = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+    return differ.select("field", "term", "doc_id", kind.alias("change"), "new.tf", "new.positions", "new.dl")
+
+
+def apply_changes(postings: DataFrame, changes: DataFrame) -> DataFrame:
+    """``postings`` with the rows of ``posting_changes`` applied."""
+    kept = postings.join(changes.select("field", "term", "doc_id"), ["field", "term", "doc_id"], "left_anti")
+    return kept.select(*POSTING_COLUMNS).unionByName(changes.where("change <> 'removed'").select(*POSTING_COLUMNS))
+
+
+def refresh_index(spark: SparkSession, path: str, records: DataFrame, id_col: str) -> DataFrame:
+    """Brings the index stored at ``path`` up to date with ``records`` and returns its ``posting_changes``.
+
+    Only records that differ from the stored ones are tokenized; the new version is written from the
+    stored postings and the changes, which are kept beside it.  If no record differs, the index stays
+    as it is, so a repeated run changes nothing.
+    """
+    stored, work = load_index(spark, path), f"{path.rstrip('/')}/changes-{uuid.uuid4().hex}"
+    old = stored.docs.select(*records.columns)
+    changed_records(old, records, id_col).write.parquet(f"{work}/records")
+    changed = spark.read.parquet(f"{work}/records")
+    posting_changes(changed).write.parquet(f"{work}/postings")
+    changes = spark.read.parquet(f"{work}/postings")
+    if not changed.isEmpty():
+        docs = records.withColumn("doc_id", F.col(id_col).cast("long"))
+        _write_index(docs, apply_changes(stored.postings, changes), path)
+    return changes

@@ -46,6 +46,16 @@ def _scoped(df: DataFrame, fields: list[str] | None) -> DataFrame:
     return df if fields is None else df.filter(F.col("field").isin(list(fields)))
 
 
+def postings_of(index: SearchIndex, terms: list[str], fields: list[str] | None = None) -> DataFrame:
+    """Postings of literal terms; of a stored index, only the ranges that hold them are opened."""
+    wanted = F.col("term").isin(list(set(terms)))
+    found = _scoped(index.postings.filter(wanted), fields)
+    if "parts" not in index.terms.columns:
+        return found
+    parts = _scoped(index.terms.filter(wanted), fields).select(F.explode("parts")).distinct().collect()
+    return found.filter(F.col("part").isin([r[0] for r in parts])).drop("part")
+
+
 def _field_stats(index: SearchIndex) -> DataFrame:
     # One row per field: bounded by the number of record columns.
     return F.broadcast(index.field_stats.select("field", "n_docs", "avgdl"))
@@ -68,7 +78,7 @@ def _weight_of(weights: dict[str, float]) -> Column:
 
 def scored_postings(index: SearchIndex, terms: list[str], fields: list[str] | None = None) -> DataFrame:
     """Postings of literal terms with their BM25 score in that field."""
-    p = _scoped(index.postings.filter(F.col("term").isin(list(set(terms)))), fields)
+    p = postings_of(index, terms, fields)
     stats = F.broadcast(term_idf(index, terms, fields))
     return p.join(stats, ["field", "term"]).withColumn(
         "bm25", bm25(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avgdl"))
@@ -136,7 +146,7 @@ def match_boolean(
 
 
 def _word_positions(index: SearchIndex, word: str, i: int, fields: list[str] | None) -> DataFrame:
-    p = _scoped(index.postings.filter(F.col("term") == word), fields)
+    p = postings_of(index, [word], fields)
     return p.select(
         "field", "doc_id", "dl", F.transform("positions", lambda x: x - F.lit(i)).alias(f"_s{i}")
     )

@@ -22,7 +22,7 @@ def documents_index(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
 
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored postings of the documents corpus."""
-    return documents_index(spark, tables_dir).postings
+    return documents_index(spark, tables_dir).postings.select(*I.POSTING_COLUMNS)
 
 
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

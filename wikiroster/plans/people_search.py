@@ -17,6 +17,8 @@ from wikiroster.plans.enrichment import merge_roster, roster_articles, write_mer
 from wikiroster.session import scratch_path
 
 QUERY = "jazz singer"
+#: Dump files from this name on count as new when the stored index is refreshed.
+NEW_DUMPS = "pages-meta-2026"
 
 
 def _roster_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,10 +26,19 @@ def _roster_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_index(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
-    """Lazy index over the roster as it is."""
+    """Lazy index over the roster as it is, for jobs that read it once."""
     return I.build_index(inputs.roster(spark, tables_dir), "entry_id")
 
 
+def tokenized_roster(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
+    """Index over the roster with its postings stored, so that no search tokenizes it twice."""
+    index = roster_index(spark, tables_dir)
+    path = scratch_path(spark, "roster-postings")
+    index.postings.write.parquet(path)
+    postings = spark.read.parquet(path)
+    return I.SearchIndex(index.docs, postings, I.term_stats(postings), I.field_stats_from_postings(postings))
+
+
 def enriched_people_index(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
     """Enrich the roster, store the merged table and its index, and reopen the stored index."""
     roster = inputs.roster(spark, tables_dir)
@@ -92,69 +103,69 @@ def _doc_scores(hits: DataFrame) -> DataFrame:
 
 def match_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BM25 per document field for 'jazz singer', any word sufficing."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return S.match_terms(idx, S.analyze(spark, QUERY))
 
 
 def across_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-document sum of the field scores for 'jazz singer'."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return _doc_scores(S.match_terms(idx, S.analyze(spark, QUERY)))
 
 
 def boolean_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'+singer jazz -drummer' tested field by field."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return _doc_scores(S.match_boolean(idx, must=["singer"], should=["jazz"], must_not=["drummer"]))
 
 
 def document_boolean_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'+male +singer' with each word required somewhere in the document."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return _doc_scores(S.match_boolean(idx, must=["male", "singer"], per_field=False))
 
 
 def field_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'occupation:poet', scored in the occupation field only."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return _doc_scores(S.match_field(idx, "occupation", S.analyze(spark, "poet")))
 
 
 def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrase 'jazz singer' in any field."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return _doc_scores(S.match_phrase(idx, S.analyze(spark, QUERY)))
 
 
 def near_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'singer' then 'jazz' within two position moves."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return _doc_scores(S.match_near(idx, ["singer", "jazz"], slop=2))
 
 
 def wildcard_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms matching 'pain*', one point per matching field."""
-    return _doc_scores(S.match_wildcard(roster_index(spark, tables_dir), "pain*"))
+    return _doc_scores(S.match_wildcard(tokenized_roster(spark, tables_dir), "pain*"))
 
 
 def regex_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms wholly matching /pa.*er/, one point per matching field."""
-    return _doc_scores(S.match_regex(roster_index(spark, tables_dir), "pa.*er"))
+    return _doc_scores(S.match_regex(tokenized_roster(spark, tables_dir), "pa.*er"))
 
 
 def fuzzy_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms within two edits of 'paintr', similarity-weighted BM25."""
-    return _doc_scores(S.match_fuzzy(roster_index(spark, tables_dir), "paintr", max_edits=2))
+    return _doc_scores(S.match_fuzzy(tokenized_roster(spark, tables_dir), "paintr", max_edits=2))
 
 
 def range_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms in ['po' TO 'pr'], one point per matching field."""
-    return _doc_scores(S.match_range(roster_index(spark, tables_dir), "po", "pr"))
+    return _doc_scores(S.match_range(tokenized_roster(spark, tables_dir), "po", "pr"))
 
 
 def boosted_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'poet^2 painter': poet weighs twice."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return _doc_scores(S.match_terms(idx, ["poet", "painter"], boosts={"poet": 2.0}))
 
 
@@ -165,13 +176,13 @@ def match_all_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best documents for 'jazz singer'."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     return S.top_k(_doc_scores(S.match_terms(idx, S.analyze(spark, QUERY))), 10)
 
 
 def hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matching documents for 'jazz singer', 'poet' and the phrase '"jazz singer"'."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     parts = [
         ("jazz singer", _doc_scores(S.match_terms(idx, S.analyze(spark, "jazz singer")))),
         ("poet", _doc_scores(S.match_terms(idx, S.analyze(spark, "poet")))),
@@ -186,14 +197,28 @@ def hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten for 'jazz singer' with stored name and description."""
-    idx = roster_index(spark, tables_dir)
+    idx = tokenized_roster(spark, tables_dir)
     top = S.top_k(_doc_scores(S.match_terms(idx, S.analyze(spark, QUERY))), 10)
     return S.fetch_hits(top, idx.docs)
 
 
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the enriched roster, store docs, postings, terms and field_stats; return stored postings."""
-    return enriched_people_index(spark, tables_dir).postings
+    return enriched_people_index(spark, tables_dir).postings.select(*I.POSTING_COLUMNS)
+
+
+def refresh_search_index(spark: SparkSession, tables_dir: str, since: str = NEW_DUMPS) -> DataFrame:
+    """Bring the people index up to date with dump files from ``since`` on; return every changed posting.
+
+    The index is first stored as it was before those files.
+    """
+    roster, pages = inputs.roster(spark, tables_dir), inputs.wiki_pages(spark, tables_dir)
+    merged = lambda rows: merge_roster(roster, roster_articles(roster, rows))
+    path = scratch_path(spark, "people-index")
+    earlier = write_merged(merged(pages.where(F.col("dump_file") < since)), scratch_path(spark, "enriched-roster"))
+    I.save_index(I.build_index(earlier, "entry_id"), path)
+    now = write_merged(merged(pages), scratch_path(spark, "enriched-roster"))
+    return I.refresh_index(spark, path, now, "entry_id")
 
 
 def search_people(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,3 +28,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller made itself in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
