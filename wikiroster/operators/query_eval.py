@@ -255,7 +255,7 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     # Deletion keys only as deep as the largest edit distance asked for (0 to 2).
     depth = q.agg(F.max("edits").alias("m")).first()["m"] or 0
     keyed_terms = terms.select(
-        "field", "term", "df", F.explode_outer(_term_deletions(F.substring("term", 1, FUZZY_PREFIX), int(depth))).alias("key")
+        "field", "term", "df", F.explode_outer(term_deletions(F.substring("term", 1, FUZZY_PREFIX), int(depth))).alias("key")
     )
     keyed_q = q.select("*", F.explode("keys").alias("key"))
     pairs = keyed_q.join(keyed_terms, ["field", "key"]).drop("key").dropDuplicates(["qkey", "ctx", "node", "term"])
@@ -277,7 +277,7 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     )
 
 
-def _term_deletions(term: Column, depth: int = 2) -> Column:
+def term_deletions(term: Column, depth: int = 2) -> Column:
     """The term and every string made from it by deleting up to ``depth`` (0-2) characters."""
 
     def cut(s: Column, i: Column) -> Column:
