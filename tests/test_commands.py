@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.builders import ADA, BO, FIXTURE_ROSTER
 from wikiroster.functions.query_syntax import QuerySyntaxError
 from wikiroster.operators import index as I
-from wikiroster.plans import commands
+from wikiroster.operators import search as S
+from wikiroster.plans import commands, people_search
 from wikiroster.sources.tsv import read_tsv
 
 
@@ -67,3 +68,18 @@ def test_a_failed_write_keeps_the_earlier_index(spark, tmp_path):
     assert stored() == ("poet", "poet")
     I.save_index(painter, str(tmp_path / "idx"))
     assert stored() == ("painter", "painter")
+
+
+def test_searches_are_answered_together_whatever_fails(spark, sf001):
+    rows = commands.search_command(spark, sf001).collect()
+    found = {q: sorted((r for r in rows if r["query_text"] == q), key=lambda r: r["rank"]) for q in {r["query_text"] for r in rows}}
+    people = people_search.search_people(spark, sf001).collect()
+    shown = ("rank", "doc_id", "name", "description", "score")
+    assert [[r[c] for c in shown] for r in found["jazz singer"]] == [[r[c] for c in shown] for r in people]
+    index = people_search.enriched_people_index(spark, sf001)
+    phrase = S.across_fields(S.match_phrase(index, ["jazz", "singer"])).orderBy(F.desc("score"), "doc_id").collect()
+    assert [r["doc_id"] for r in found['"jazz singer"'] if r["rank"]] == [r["doc_id"] for r in phrase[:10]]
+    assert {r["total"] for r in found['"jazz singer"']} == {len(phrase)}
+    (none,), (failed,) = found["zzyzx"], found['"unclosed singer']
+    assert (none["rank"], none["total"], none["doc_id"], none["name"], none["error"]) == (0, 0, None, None, None)
+    assert (failed["rank"], failed["total"], failed["score"]) == (0, None, None) and failed["error"]

@@ -2,7 +2,7 @@
 
 merge   roster TSV + wiki XML dump(s) -> merged TSV (and a run report)
 index   merged TSV -> stored index tables (docs, postings, terms, field_stats)
-search  stored index + a query string in the classic syntax -> top hits
+search  stored index + query strings in the classic syntax -> top hits, totals and errors
 
 Each is a function over paths, so it runs the same in a notebook, a
 scheduled job or a command line wrapper.
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from wikiroster.functions.query_syntax import QuerySyntaxError, parse_query
 from wikiroster.operators import index as I
 from wikiroster.operators import reconcile as M
-from wikiroster.operators import search as S
 from wikiroster.operators.extract import extract_facts
 from wikiroster.plans.enrichment import roster_articles
+from wikiroster.plans.people_search import enriched_people_index
+from wikiroster.plans.requests import score_requests, top_per_text
 from wikiroster.session import scratch_path
 from wikiroster.sources.dump import read_pages_split
 from wikiroster.sources.tsv import read_tsv, write_tsv
@@ -61,23 +62,45 @@ def index(spark: SparkSession, merged_path: str, index_dir: str, id_col: str | N
     return I.load_index(spark, index_dir).docs.agg(F.count(F.lit(1)).alias("documents"))
 
 
-def search(spark: SparkSession, index_dir: str, query: str, k: int = 10, cols: tuple[str, ...] = ("name", "description")) -> DataFrame:
-    """Top k documents for a query in the classic syntax, with stored columns ('N/A' when empty).
+def answer(
+    spark: SparkSession, idx: I.SearchIndex, queries: list[str], k: int = 10, cols: tuple[str, ...] = ("name", "description")
+) -> DataFrame:
+    """(query_text, rank, total, doc_id, the stored ``cols``, score, error): the k best documents of each query.
 
-    ``total`` is the number of matching documents.  A query that does not parse raises a
-    QuerySyntaxError.
+    Queries use the classic syntax and are answered together.  ``total`` counts all matching documents.
+    A query that matches nothing has one row with rank 0, and so has one that does not parse: its total is
+    NULL and ``error`` says why.  Stored values are 'N/A' when missing.
     """
-    from wikiroster.plans.requests import score_requests
+    asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query_text string")
+    root = scratch_path(spark, "search")
+    parsed, scores = score_requests(spark, idx, asked, root)
+    # Written once, as both the totals and the best documents are taken from them.
+    scores.select("query_text", "doc_id", "score").write.parquet(f"{root}/scores")
+    scores = spark.read.parquet(f"{root}/scores")
+    totals = scores.groupBy("query_text").agg(F.count(F.lit(1)).alias("_total"))
+    # Stored columns are looked up by their index field name (lower case, '_' for spaces).
+    by_field = {I.field_name(c): c for c in idx.docs.columns}
+    shown = [F.coalesce(F.nullif(F.col(by_field[c]), F.lit("")), F.lit("N/A")).alias(c) for c in cols if c in by_field]
+    best = idx.docs.select("doc_id", *shown).join(F.broadcast(top_per_text(scores, k)), "doc_id")
+    errors = parsed.select(F.col("qkey").alias("query_text"), F.col("parsed.error").alias("error"))
+    found = asked.join(errors, "query_text", "left").join(totals, "query_text", "left").join(best, "query_text", "left")
+    return found.select(
+        "query_text",
+        F.coalesce("rank", F.lit(0)).alias("rank"),
+        F.when(F.col("error").isNull(), F.coalesce("_total", F.lit(0))).alias("total"),
+        "doc_id", *(c for c in cols if c in by_field), F.round("score", 4).alias("score"), "error",
+    )
+
 
+def search(spark: SparkSession, index_dir: str, query: str, k: int = 10, cols: tuple[str, ...] = ("name", "description")) -> DataFrame:
+    """Top k documents for one query, as in ``answer``; a query that does not parse raises a QuerySyntaxError."""
     error = parse_query(query)["error"]
     if error:
         raise QuerySyntaxError(error)
-    idx = I.load_index(spark, index_dir)
-    reqs = spark.createDataFrame([(0, query)], "request_id bigint, query_text string")
-    _, scores = score_requests(spark, idx, reqs, scratch_path(spark, "search"))
-    total = F.lit(scores.count()).alias("total")
-    top = S.top_k(scores.select("doc_id", "score"), k)
-    # Stored columns are looked up by their index field name (lower case, '_' for spaces).
-    by_field = {I.field_name(c): c for c in idx.docs.columns}
-    docs = idx.docs.select("doc_id", *[F.col(by_field[c]).alias(c) for c in cols if c in by_field])
-    return S.fetch_hits(top, docs, tuple(c for c in cols if c in by_field)).select("*", total)
+    found = answer(spark, I.load_index(spark, index_dir), [query], k, cols)
+    return found.where("rank > 0").drop("query_text", "error").orderBy("rank")
+
+
+def search_command(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to four queries over enriched people: two that match, one that does not, and one with a missing quote."""
+    return answer(spark, enriched_people_index(spark, tables_dir), ["jazz singer", '"jazz singer"', "zzyzx", '"unclosed singer'])
