@@ -1,16 +1,19 @@
 """Main text of web pages, found by deducing the template that pages of one host share.
 
-An element's own text, apart from the elements inside it, fills one slot of a page.  Text
-that fills the same slot on most of a host's pages comes from the template, whatever the
-element is called; text that changes from page to page is the article.  Names of elements
-and classes help where a menu or an advert changes too.  Only hashes are compared, so no
-host's pages are ever gathered.
+The tokens of a page are the texts that its elements hold themselves, each in its place.  Tokens
+that occur on exactly the same pages of a host form an equivalence class.  A class on most pages
+is the template; smaller classes of many pieces, such as the menu of one section, are nested in it
+where it leaves room for them.  What no class holds is the article.  A page that deviates leaves
+its tokens to other classes and does no harm.  Names of elements and classes only help where a
+menu or an advert changes from page to page.  Vectors are compared by hashes that Spark combines,
+so no host's pages are ever gathered.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
@@ -29,22 +32,45 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 #: Elements that hold others and so give a page its structure.
 CONTAINERS = frozenset("html head body nav header footer aside article main section div form ul ol dl table title menu dialog button".split())
 #: Elements within a line of text; all others begin a new block.
-INLINE = frozenset("a abbr b bdi bdo big cite code em font i ins kbd label mark q s small span strike strong sub sup time tt u var wbr".split())
-#: Elements, and words in classes, ids and roles, that mark what is not part of an article.
+INLINE = frozenset(
+    "a abbr acronym audio b bdi bdo big cite code data del dfn em font i img ins kbd label map mark meter nobr output picture progress "
+    "q rp rt ruby s samp small source span strike strong sub sup time track tt u var video wbr".split()
+)
+#: Elements that never hold anything, and those that end where the next one of their kind begins.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+ROWS = frozenset("dd dt li option td th tr".split())
+#: Elements, and names of classes, ids and roles, that mark what is not part of an article.
 ASIDE_TAGS = frozenset("head title nav header footer aside form menu dialog button".split())
 ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies footer header "
-    "menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
+    "footer header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor "
+    "sponsored subscribe toolbar widget".split()
+)
+#: Words that may stand beside such a word in one name; with any other, as in "entry-header", the name tells nothing.
+BESIDE = frozenset(
+    "area articles bar block bottom box buttons container global inner left links list main page posts primary right secondary section site "
+    "slot stories top unit wrap wrapper".split()
 )
 #: A host marks its articles if this share of its pages has text inside article or main elements.
 SUPPORT = 0.1
-#: Text is part of the template if it is on this many different pages of a host, and on more than half of them.
-LEAST = 3
+#: A class belongs to the template if it is on this many different pages of a host, and either on more than half of
+#: them or made of at least PIECES blocks of text outside articles.
+LEAST, PIECES = 3, 4
 #: Stand for a page, and for a page with a marked article, among the hashes of texts.
 PAGE, MARKED = 0, 1
 
 
+def _names(attributes: str) -> list[str]:
+    """Classes, ids and roles in lower case, with their words joined by hyphens."""
+    whole = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
+    return [name for name in ("-".join(re.findall("[a-z]+", name)) for name in whole.split()) if name]
+
+
+def _tells_aside(name: str) -> bool:
+    words = set(name.split("-"))
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | BESIDE
+
+
 def slots(page: str) -> list[tuple[str, int, str]]:
     """The page's text in order as (place in the structure, number of the element, text), markup removed.
 
@@ -61,18 +87,21 @@ def slots(page: str) -> list[tuple[str, int, str]]:
             continue
         if tag not in INLINE:
             found.append((place, element, "\n"))
-        if tag in CONTAINERS:
+        if not token[2] and tag not in INLINE:
+            while stack and (stack[-1][0] == "p" or tag in ROWS and stack[-1][0] == tag):
+                stack.pop()  # ended by what begins here
+        names = _names(token[4]) if token[4] and not token[2] else []
+        if tag in CONTAINERS or any(tag == open_[0] for open_ in stack) or tag not in VOID and any(map(_tells_aside, names)):
             if token[2]:
                 for depth in range(len(stack) - 1, -1, -1):
                     if stack[depth][0] == tag:
                         del stack[depth:]
                         break
             elif not token[4].rstrip().endswith("/"):
-                names = " ".join(a or b or c for a, b, c in NAMED.findall(token[4])) if token[4] else ""
                 opened += 1
-                stack.append((tag, ".".join([tag, *sorted(set(re.findall(r"[a-z]+", names.lower())))]), opened))
-            place = "/".join(name for _, name, _ in stack)
-            element = stack[-1][2] if stack else 0
+                stack.append((tag, ".".join([tag, *sorted(set(names))]), opened))
+        place = "/".join(name for _, name, _ in stack)
+        element = stack[-1][2] if stack else 0
     if at < len(page):
         found.append((place, element, page[at:]))
     return found
@@ -97,9 +126,10 @@ def is_aside(place: str) -> bool:
     """Whether a place lies in a menu, footer, advert or the like.  An article's own header does not."""
     inside = False
     for element in place.split("/"):
-        tag, *words = element.split(".")
+        tag, *names = element.split(".")
         # The page as a whole is never aside, though its class may tell that it has a sidebar.
-        if tag in ASIDE_TAGS and not (inside and tag == "header") or tag not in ("html", "body") and ASIDE_WORDS & set(words):
+        named = tag not in ("html", "body") and any(_tells_aside(name) for name in names if not (inside and name == "header"))
+        if tag in ASIDE_TAGS and not (inside and tag == "header") or named:
             return True
         inside |= tag in ("article", "main")
     return False
@@ -131,7 +161,7 @@ def slot_hash(place: str, text: str) -> int | None:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, marked, template): whether a host marks its articles, and the hashes of its template's texts.
+    """(host, marked, template): whether a host marks its articles, and the hashes of its template's tokens.
 
     ``pages`` has (host, html).  Pages with the same longest text count as one, so that
     copies of an article do not make it look like a template.
@@ -141,22 +171,30 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for batch in slices(batches, "html"):
             rows = set()
             for host, text in zip(batch["host"].to_pylist(), texts(batch["html"]).to_pylist()):
-                own = own_texts(slots(text)).values()
+                found = slots(text)
+                own = own_texts(found)
                 if own:
-                    article = _hash(max((text for _, text in own), key=len))
-                    known = {slot_hash(place, text) for place, text in own} - {None} | {PAGE}
-                    if any(is_marked(place) for place, _ in own):
-                        known.add(MARKED)
-                    rows |= {(host, article, slot) for slot in known}
+                    article = _hash(max((text for _, text in own.values()), key=len))
+                    blocks = Counter(element for _, element, part in found if part != "\n" and not part.isspace())
+                    known = {slot_hash(*own[e]): 0 if is_marked(own[e][0]) else blocks[e] for e in own} | {PAGE: 0}
+                    if any(is_marked(place) for place, _ in own.values()):
+                        known[MARKED] = 0
+                    known.pop(None, None)
+                    rows |= {(host, article, slot, n) for slot, n in known.items()}
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
 
-    schema = pa.schema([("host", pa.string()), ("article", pa.int64()), ("slot", pa.int64())])
-    found = pages.mapInArrow(hashed, "host string, article long, slot long").distinct()
-    counts = found.groupBy("host", "slot").agg(F.count("*").alias("n"))
+    schema = pa.schema([("host", pa.string()), ("article", pa.int64()), ("slot", pa.int64()), ("blocks", pa.int64())])
+    found = pages.mapInArrow(hashed, "host string, article long, slot long, blocks long")
+    found = found.groupBy("host", "article", "slot").agg(F.min("blocks").alias("blocks"))
+    # Which pages hold a token: equal for tokens of one class, however many pages there are.
+    vector = F.bit_xor(F.xxhash64("article")).alias("vector")
+    tokens = found.groupBy("host", "slot").agg(F.count("*").alias("n"), vector, F.min("blocks").alias("blocks"))
     special = F.col("slot").isin(PAGE, MARKED)
-    counts = written(counts.where(special | (F.col("n") >= LEAST)), "slots")
-    totals = counts.where(F.col("slot") == PAGE).select("host", F.col("n").alias("pages"))
-    common = counts.join(totals, "host").where(special | (2 * F.col("n") > F.col("pages")))
+    tokens = written(tokens.where(special | (F.col("n") >= LEAST)), "slots")
+    totals = tokens.where(F.col("slot") == PAGE).select("host", F.col("n").alias("pages"))
+    classes = tokens.where(~special).groupBy("host", "vector").agg(F.sum("blocks").alias("pieces"))
+    placed = tokens.join(totals, "host").join(classes, ["host", "vector"], "left")
+    common = placed.where(special | (2 * F.col("n") > F.col("pages")) | (F.col("pieces") >= PIECES))
     return common.groupBy("host").agg(
         F.coalesce(F.max(F.when(F.col("slot") == MARKED, F.col("n") >= F.col("pages") * SUPPORT)), F.lit(False)).alias("marked"),
         F.collect_list(F.when(~special, F.col("slot"))).alias("template"),
