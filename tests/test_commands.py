@@ -1,5 +1,6 @@
 """The file-level commands end to end, on a roster TSV and an XML dump written here."""
 
+import bz2
 from dataclasses import replace
 from xml.sax.saxutils import escape
 
@@ -83,3 +84,25 @@ def test_searches_are_answered_together_whatever_fails(spark, sf001):
     (none,), (failed,) = found["zzyzx"], found['"unclosed singer']
     assert (none["rank"], none["total"], none["doc_id"], none["name"], none["error"]) == (0, 0, None, None, None)
     assert (failed["rank"], failed["total"], failed["score"]) == (0, None, None) and failed["error"]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_malformed_pages_are_set_aside_alone(spark, tmp_path, packed):
+    """The dump is damaged on purpose: a page is cut off, one has a misspelt end, and the last one stops early."""
+    good = [dump_xml([(title, 0, ADA)]).split("</siteinfo>")[1].split("</mediawiki>")[0] for title in ("Ada Quill", "Bo Marsh", "Cy Oslo")]
+    cut = "<page><title>Cut Off</title><ns>0</ns><id>7</id><revision><id>70</id><text>{{Infobox"
+    misspelt = good[2].replace("</page>", "</pgae>")
+    dump = "<mediawiki>\n<siteinfo><sitename>T</sitename></siteinfo>" + good[0] + cut + good[1] + misspelt + good[2] + cut + "\n</mediawiki>\n"
+    name = "dump.xml.bz2" if packed else "dump.xml"
+    (tmp_path / name).write_bytes(bz2.compress(dump.encode()) if packed else dump.encode())
+    (tmp_path / "roster.tsv").write_text("name\toccupation\nAda Quill\t\nBo Marsh\t\nCy Oslo\t\nCut Off\t\n")
+    paths = [str(tmp_path / p) for p in ("roster.tsv", name, "out")]
+    report = commands.merge(spark, *paths, single_file=True, quarantine_path=str(tmp_path / "bad")).first()
+    assert (report["pages"], report["malformed_pages"], report["matched_facts"], report["roster_rows"]) == (3, 3, 3, 4)
+    bad = spark.read.parquet(str(tmp_path / "bad")).collect()
+    assert {r["source_file"] for r in bad} == {name} and sum("Cut Off" in r["record"] for r in bad) == 2
+    merged = {r["name"]: r["occupation"] for r in read_tsv(spark, paths[2]).collect()}
+    assert merged == {"Ada Quill": "Poet", "Bo Marsh": "Poet", "Cy Oslo": "Poet", "Cut Off": None}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        commands.merge(spark, paths[0], str(tmp_path / "missing.xml"), paths[2])
+    assert read_tsv(spark, paths[2]).count() == 4

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from wikiroster.functions.query_syntax import QuerySyntaxError, parse_query
 from wikiroster.operators import index as I
 from wikiroster.operators import reconcile as M
-from wikiroster.operators.extract import extract_facts
-from wikiroster.plans.enrichment import roster_articles
+from wikiroster.plans.dumps import dump_facts
 from wikiroster.plans.people_search import enriched_people_index
 from wikiroster.plans.requests import score_requests, top_per_text
 from wikiroster.session import scratch_path
-from wikiroster.sources.dump import read_pages_split
+from wikiroster.sources.dump import classify_distinct, corrupt_records, parsed_pages, read_page_records
 from wikiroster.sources.tsv import read_tsv, write_tsv
 
 
@@ -32,25 +31,35 @@ def merge(
     output_path: str,
     single_file: bool = False,
     rules: M.MergeRules | None = None,
+    quarantine_path: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Enrich a roster TSV from XML dumps and write the merged TSV; returns the one-row report.
 
-    Roster columns are matched to the merge rules without regard to case; a
-    roster without some of them gains them as new columns.
+    Roster columns are matched to the merge rules without regard to case; a roster without some of them
+    gains them as new columns.  The report also counts valid and malformed pages; the malformed ones are
+    written to ``quarantine_path`` with their file names, if one is given.  A roster whose values hold no
+    line breaks can be read by many tasks with ``multiline=False``.
     """
-    roster = read_tsv(spark, roster_path)
+    roster = read_tsv(spark, roster_path, multiline)
     rules = rules or M.MergeRules(key=M.resolve_column(roster, "name") or "name")
-    facts = extract_facts(roster_articles(roster, read_pages_split(spark, dump_path), key=rules.key))
-    facts_path = scratch_path(spark, "merge-facts")
-    facts.write.mode("overwrite").parquet(facts_path)
+    classified = classify_distinct(read_page_records(spark, dump_path))
+    parsed_path, facts_path = scratch_path(spark, "merge-pages"), scratch_path(spark, "merge-facts")
+    # Parsed once: the facts, the counts and the quarantine are all taken from these rows.
+    classified.withColumn("record", F.when(F.col("status") == "corrupt", F.col("record"))).write.parquet(parsed_path)
+    classified = spark.read.parquet(parsed_path)
+    if quarantine_path:
+        corrupt_records(classified).write.mode("overwrite").parquet(quarantine_path)
+    dump_facts(M.restrict_to_roster(parsed_pages(classified), roster, key=rules.key)).write.parquet(facts_path)
     facts = spark.read.parquet(facts_path)
     write_tsv(M.reconcile(roster, facts, rules), output_path, single_file=single_file)
-    return M.merge_report(roster, facts, rules)
+    pages = classified.agg(F.count_if(F.col("status") == "page").alias("pages"), F.count_if(F.col("status") == "corrupt").alias("malformed_pages"))
+    return M.merge_report(roster, facts, rules).crossJoin(pages)  # one row each
 
 
-def index(spark: SparkSession, merged_path: str, index_dir: str, id_col: str | None = None) -> DataFrame:
+def index(spark: SparkSession, merged_path: str, index_dir: str, id_col: str | None = None, multiline: bool = True) -> DataFrame:
     """Index every column of a merged TSV; documents are numbered when no id column is given."""
-    records = read_tsv(spark, merged_path)
+    records = read_tsv(spark, merged_path, multiline)
     if id_col is None:
         id_col = "doc_id"
         # Numbers follow the file's row order within each split.  They are written once, so
