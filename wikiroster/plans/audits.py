@@ -10,6 +10,7 @@ from wikiroster.operators import extract as X
 from wikiroster.operators import revisions as R
 from wikiroster.plans import inputs
 from wikiroster.plans.requests import distinct_requests, is_plain
+from wikiroster.session import stored
 
 # Template name after '{{infobox' and the parameter keys of an infobox body.
 TEMPLATE_NAME = r"(?is)^\{\{infobox\s+([^\n|}]*)"
@@ -48,7 +49,7 @@ def redirect_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pages = inputs.wiki_pages(spark, tables_dir)
     redirects = current_redirects(pages).select(F.col("alias").alias("_via"), "target")
-    facts = X.extract_facts(R.article_pages(pages))
+    facts = stored(X.extract_facts(R.article_pages(pages)), "facts")
     roster = inputs.roster(spark, tables_dir)
     unmatched = roster.join(facts.select(F.col("name").alias("_fn")), F.col("name") == F.col("_fn"), "left_anti")
     hop = unmatched.select("entry_id", "name").join(redirects, F.col("name") == F.col("_via"), "inner")
@@ -117,7 +118,7 @@ def fact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     equi-join on unique revision ids, so a page with millions of edits is
     spread over all tasks like any other.
     """
-    values = revision_fact_values(inputs.wiki_pages(spark, tables_dir))
+    values = stored(revision_fact_values(inputs.wiki_pages(spark, tables_dir)), "revision-facts")
     parent = values.select(F.col("rev_id").alias("parent_id"), *[F.col(f).alias("_old_" + f) for f in X.FACT_COLUMNS])
     pairs = values.join(parent, "parent_id", "inner")
     items = [

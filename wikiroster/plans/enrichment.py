@@ -20,7 +20,7 @@ from wikiroster.operators import extract as X
 from wikiroster.operators import reconcile as M
 from wikiroster.operators import revisions as R
 from wikiroster.plans import inputs
-from wikiroster.session import scratch_path
+from wikiroster.session import scratch_path, stored
 from wikiroster.sources.tsv import read_tsv, write_tsv
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,8 @@ def merge_roster(roster: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_facts(R.article_pages(inputs.wiki_pages(spark, tables_dir)))
+    """Facts of all current articles, extracted once however often they are used."""
+    return stored(X.extract_facts(R.article_pages(inputs.wiki_pages(spark, tables_dir))), "facts")
 
 
 def _roster_facts(roster: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +138,8 @@ def conflict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_roster_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster rows without facts and why."""
-    articles = R.article_pages(inputs.wiki_pages(spark, tables_dir))
-    return M.unmatched_rows(inputs.roster(spark, tables_dir), X.extract_facts(articles), articles, strip_qualifier)
+    titles = R.article_ids(inputs.wiki_pages(spark, tables_dir))
+    return M.unmatched_rows(inputs.roster(spark, tables_dir), _facts(spark, tables_dir), titles, strip_qualifier)
 
 
 def name_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +12,7 @@ from wikiroster.plans import inputs
 from wikiroster.plans.enrichment import enrich_roster
 from wikiroster.plans.people_search import enriched_people_index
 from wikiroster.plans.requests import plain_requests
-from wikiroster.session import scratch_path
-
-
-def _store(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
-    """Writes rows to a new folder of the shared scratch space and reads them back."""
-
-    def store(df: DataFrame) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    return store
+from wikiroster.session import stored
 
 
 def link_people_to_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,20 +30,20 @@ def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_history_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact value that changed from one revision of a page to the next in time."""
     facts = history.revision_facts(inputs.wiki_pages(spark, tables_dir))
-    return history.fact_history(facts, _store(spark, "fact-history"))
+    return history.fact_history(facts, lambda df: stored(df, "fact-history"))
 
 
 def roster_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every enriched roster value that each dump file changed, with the files applied in order."""
     roster = inputs.roster(spark, tables_dir)
     pages = restrict_to_roster(inputs.wiki_pages(spark, tables_dir), roster)
-    return history.change_feed(roster, history.title_states(pages, _store(spark, "title-states")))
+    return history.change_feed(roster, history.title_states(pages, lambda df: stored(df, "title-states")))
 
 
 def did_you_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The closest indexed word for every searched word that no person's record holds."""
     index = enriched_people_index(spark, tables_dir)
     documents = index.postings.select("term", "doc_id").distinct()
-    vocabulary = _store(spark, "vocabulary")(documents.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    vocabulary = stored(documents.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "vocabulary")
     words = spelling.unknown_words(plain_requests(inputs.search_requests(spark, tables_dir)), vocabulary)
-    return spelling.suggest(_store(spark, "unknown-words")(words), vocabulary)
+    return spelling.suggest(stored(words, "unknown-words"), vocabulary)

@@ -14,7 +14,7 @@ from wikiroster.operators import index as I
 from wikiroster.operators import search as S
 from wikiroster.plans import inputs
 from wikiroster.plans.enrichment import merge_roster, roster_articles, write_merged
-from wikiroster.session import scratch_path
+from wikiroster.session import scratch_path, stored
 
 QUERY = "jazz singer"
 #: Dump files from this name on count as new when the stored index is refreshed.
@@ -33,9 +33,7 @@ def roster_index(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
 def tokenized_roster(spark: SparkSession, tables_dir: str) -> I.SearchIndex:
     """Index over the roster with its postings stored, so that no search tokenizes it twice."""
     index = roster_index(spark, tables_dir)
-    path = scratch_path(spark, "roster-postings")
-    index.postings.write.parquet(path)
-    postings = spark.read.parquet(path)
+    postings = stored(index.postings, "roster-postings")
     return I.SearchIndex(index.docs, postings, I.term_stats(postings), I.field_stats_from_postings(postings))
 
 
