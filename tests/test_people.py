@@ -174,3 +174,22 @@ def test_only_unknown_words_get_suggestions(spark):
     requests = spark.createDataFrame([(1, "Poett poett"), (2, "POETT poet"), (3, "poet")], "request_id long, query_text string")
     found = spelling.unknown_words(requests, spark.createDataFrame([("poet",)], "term string")).collect()
     assert [(r["word"], r["requests"]) for r in found] == [("poett", 2)]
+
+
+def test_missing_people_are_those_not_listed(spark, sf001):
+    listed = {fold(r["name"]) for r in inputs.roster(spark, sf001).collect()}
+    facts = linking.person_facts(R.article_pages(inputs.wiki_pages(spark, sf001))).collect()
+    plain = lambda title: re.sub(r"\s*\([^)]+\)$", "", title).strip(" ")
+    want = {(f["title"], plain(f["title"]), *(f[c] for c in FACTS)) for f in facts if (f["born"] or f["occupation"]) and fold(plain(f["title"])) not in listed}
+    assert {tuple(r) for r in people.missing_people(spark, sf001).collect()} == want and want
+
+
+def test_birthplaces_lead_to_countries(spark):
+    box = "{{Infobox town\n| country = [[%s]]\n}}\nA town."
+    articles = [("Oslo", box % "Norway"), ("OSLO", box % "Nowhere"), ("Lima", "{{Infobox town\n| mayor = x\n}}"), ("New  Town", box % "Peru"), ("Gone", None)]
+    places = linking.place_countries(spark.createDataFrame(articles, "title string, text string"))
+    born = {1: "Oslo, Norway", 2: " oslo ", 3: "Lima", 4: "new town,x", 5: None, 6: " ", 7: "OSLO", 8: ","}
+    people_ = spark.createDataFrame(list(born.items()), "entry_id long, birthplace string")
+    found = {r["entry_id"]: (r["place_title"], r["country"]) for r in linking.birth_countries(people_, places).collect()}
+    none = (None, None)
+    assert found == {1: ("Oslo", "Norway"), 2: ("OSLO", "Nowhere"), 3: none, 4: ("New  Town", "Peru"), 5: none, 6: none, 7: ("OSLO", "Nowhere"), 8: none}

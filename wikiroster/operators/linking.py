@@ -1,4 +1,4 @@
-"""Who is who: which article is about a person, and which entries list the same person."""
+"""Who is who: which article is about a person or a birthplace, who is listed twice, and who is missing."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiroster.functions.text import fold_name, is_blank, is_filled
-from wikiroster.functions.wikitext import has_infobox_marker, strip_qualifier
-from wikiroster.operators.extract import FACT_COLUMNS, facts_from_candidates
+from wikiroster.functions.wikitext import clean_field, has_infobox_marker, infobox_field, strip_qualifier
+from wikiroster.operators.extract import FACT_COLUMNS, computed_once, facts_from_candidates, with_infobox
 
 #: Facts that tell namesakes apart.
 TELLING = ("born", "occupation", "birthplace")
@@ -79,3 +79,33 @@ def merge_duplicates(people: DataFrame) -> DataFrame:
         F.min("entry_id").alias("person_id"), F.sort_array(F.collect_list("entry_id")).alias("entry_ids"), *map(first, columns)
     )
     return merged.select("person_id", "entry_ids", *columns)
+
+
+def missing_people(roster: DataFrame, facts: DataFrame) -> DataFrame:
+    """People of ``person_facts`` whom the roster lacks, as (title, name, description, born, occupation, birthplace).
+
+    An article with a birth date or an occupation is about a person.  Names are compared up to case and white space.
+    """
+    people = facts.where("born <> '' OR occupation <> ''").withColumn("name", strip_qualifier(F.col("title")))
+    listed = roster.where("name IS NOT NULL").select(fold_name("name").alias("_name")).distinct()
+    return people.join(listed, fold_name("name") == F.col("_name"), "left_anti").select("title", "name", *FACT_COLUMNS)
+
+
+def place_countries(articles: DataFrame) -> DataFrame:
+    """(title, country) of the current articles whose infobox names a country."""
+    boxed = with_infobox(articles.where("text IS NOT NULL").select("title", "text")).where("infobox <> ''")
+    return computed_once(boxed, ["title"], [clean_field(infobox_field(F.col("infobox"), "country")).alias("country")]).where("country <> ''")
+
+
+def birth_countries(people: DataFrame, places: DataFrame) -> DataFrame:
+    """(entry_id, birthplace, place_title, country): the place that each birthplace names before its first comma.
+
+    Places match up to case and white space; one written exactly so comes first, then the smallest title.
+    """
+    named = F.regexp_replace(F.substring_index("birthplace", ",", 1), r"(?U)^\s+|\s+$", "")
+    place = F.struct("title", "country")
+    exact = places.select(F.col("title").alias("_title"), place.alias("_exact"))
+    alike = places.groupBy(fold_name("title").alias("_fold")).agg(F.min(place).alias("_alike"))
+    found = people.select("entry_id", "birthplace", named.alias("_named")).join(exact, F.col("_named") == F.col("_title"), "left")
+    found = found.join(alike, fold_name("_named") == F.col("_fold"), "left").withColumn("_place", F.coalesce("_exact", "_alike"))
+    return found.select("entry_id", "birthplace", F.col("_place.title").alias("place_title"), "_place.country")

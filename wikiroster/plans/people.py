@@ -27,6 +27,18 @@ def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.merge_duplicates(enrich_roster(spark, tables_dir))
 
 
+def missing_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who have an article but no roster entry, with their facts."""
+    facts = linking.person_facts(R.article_pages(inputs.wiki_pages(spark, tables_dir)))
+    return linking.missing_people(inputs.roster(spark, tables_dir), facts)
+
+
+def birth_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article about each enriched person's birthplace, and its country."""
+    places = stored(linking.place_countries(R.article_pages(inputs.wiki_pages(spark, tables_dir))), "places")
+    return linking.birth_countries(enrich_roster(spark, tables_dir), places)
+
+
 def fact_history_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact value that changed from one revision of a page to the next in time."""
     facts = history.revision_facts(inputs.wiki_pages(spark, tables_dir))
