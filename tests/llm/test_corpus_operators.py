@@ -210,7 +210,7 @@ def test_classifiers_learn_and_handle_odd_rows(spark, documents, empty):
 
 def test_lexicon_takes_every_typical_term(spark):
     """The terms are made up."""
-    terms = [f"{chr(97 + k // 26)}{chr(97 + k % 26)}qu" for k in range(450)]
+    terms = [f"{chr(97 + k // 26)}{chr(97 + k % 26)}qu" for k in range(450)] + ["qu" * 20]
     pairs = lambda words: " ".join(f"c{n} {word}" for word in words for n in range(9))
     rows = [(pairs(terms), 1), (pairs(f"n{k}" for k in range(450)), 0)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))

@@ -26,6 +26,8 @@ OPENING, CLOSING = r"^[(\[]*[\"'«“„‘]", r"[\"'»”’][)\].,;:!?]*$"
 EXACT_BELOW = 5
 #: Words on either side of a hit that may hold the quotation marks around it.
 WINDOW = 8
+#: Words up to this length are read all at once.
+BRIEF = 32
 FEATURES = ("hits", "misspelt", "density", "quoted", "strength")
 
 
@@ -87,19 +89,27 @@ class FuzzyLexicon:
     def match(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The weight of the term each word stands for, 0 if none, and whether it is spelt exactly."""
         weight, exact = np.zeros(len(words)), np.zeros(len(words), bool)
-        short = np.array([k for k, w in enumerate(words) if w and w not in self.harmless], np.int64)
-        if not len(short):
-            return weight, exact
-        codes = np.array([words[k] for k in short], f"U{self.longest}").view(np.uint32).reshape(len(short), -1)
+        read = [k for k, w in enumerate(words) if w and w not in self.harmless]
+        brief = [k for k in read if len(words[k]) <= BRIEF]
+        rest = [k for k in read if len(words[k]) > BRIEF]
+        # Long words are rare; a few at a time take little room however long a term is.
+        for places in (brief, *(rest[k : k + 256] for k in range(0, len(rest), 256))):
+            if places:
+                weight[places], exact[places] = self._read([words[k] for k in places])
+        return weight, exact
+
+    def _read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Weights and exactness of some words, read letter by letter side by side."""
+        width = min(self.longest, max(map(len, words)))
+        codes = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), -1)
         known = np.array([0, *map(ord, self.letters)], np.uint32)
         place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
         symbols = np.where(known[place] == codes, place, 0)
-        state = np.ones(len(short), np.int32)
+        state = np.ones(len(words), np.int32)
         for column in range(codes.shape[1]):
             live = codes[:, column] > 0
             state[live] = self.moves[state[live], symbols[live, column]]
-        weight[short], exact[short] = self.value[state], self.exact[state]
-        return weight, exact
+        return self.value[state], self.exact[state]
 
 
 def _terms(words: pa.Array) -> pa.Array:
@@ -150,7 +160,7 @@ def learn_lexicon(labelled: DataFrame, least: int = 8, ratio: float = 30.0) -> F
     stemmed = contexts.where(F.length("word") >= 4).select(F.explode(shorter).alias("stem"), "toxic", "clean").join(stems, "stem")
     candidates = contexts.union(stemmed.groupBy("stem").agg(F.sum("toxic"), F.sum("clean")))
     odds = (F.col("toxic") + 0.1) / (F.col("clean") + 0.1) * float(clean or 1) / float(toxic or 1)
-    typical = candidates.withColumn("odds", odds).where((F.col("toxic") >= least) & (F.col("odds") >= ratio) & (F.length("word") <= 24))
+    typical = candidates.withColumn("odds", odds).where((F.col("toxic") >= least) & (F.col("odds") >= ratio))
     chosen = typical.select("word", "odds").collect()
     weights = {r["word"]: float(np.log(r["odds"])) for r in chosen}
     # A term that a chosen stem covers adds nothing.
