@@ -135,6 +135,45 @@ def test_the_feed_leads_to_the_enriched_roster(spark, sf001):
     assert state == values
 
 
+def test_values_are_traced_to_their_revisions(spark, sf001):
+    table = inputs.wiki_pages(spark, sf001)
+    taken = enrichment.field_changes(spark, sf001).collect()
+    names = {r["entry_id"]: r["name"] for r in inputs.roster(spark, sf001).collect()}
+    by_title = defaultdict(list)
+    for r in history.edited_facts(table).collect():
+        by_title[r["title"]].append(r)
+    oldest_first = lambda r: tuple((x is not None, x) for x in r["age"])
+    want = set()
+    for change in taken:
+        if blank(change["new_value"]):
+            continue
+        source = None
+        for r in sorted(by_title[names[change["entry_id"]]], key=oldest_first, reverse=True):
+            if r[change["field"]] != change["new_value"]:
+                break
+            source = r
+        want.add((change["entry_id"], change["field"], change["new_value"], source["age"]["id"], source["age"]["timestamp"], source["editor"]))
+    found = [tuple(r) for r in people.value_sources(spark, sf001).collect()]
+    assert len(found) == len(set(found)) and set(found) == want and want
+
+
+def test_a_restored_value_comes_from_the_restoring_revision(spark, tmp_path):
+    """Made-up edits: a value is replaced, then restored; a page without facts and repeated deliveries change nothing."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    cook = ADA.replace("Poet<br/>", "Cook")
+    edits_ = [(1, None, ADA, "a"), (2, day(2), cook, "a"), (3, day(3), ADA, "b"), (4, day(4), "blanked", "b"), (5, day(5), ADA, "c"), (3, day(3), ADA, "d")]
+    rows = [list(page_row(1, "Ada Quill", text, rev_id=k, dump_file=name)) for k, _, text, name in edits_]
+    for row, (k, time, text, _) in zip(rows, edits_):
+        row[4] = (k, None, time, (None, None, f"ip{k}") if k == 3 else (f"editor{k}", k, None), "", (text, len(text)))
+    table = pages_df(spark, [tuple(row) for row in rows])
+    roster = roster_df(spark, [(7, "Ada Quill") + (None,) * 7, (8, "Ada Quill", "1901-03-04") + (None,) * 6, (9, None) + (None,) * 7])
+    facts = storing(tmp_path / "facts")(enrichment.X.extract_facts(enrichment.roster_articles(roster, table)))
+    sources = history.fact_sources(facts, history.edited_facts(table), storing(tmp_path / "sources"))
+    found = {(r["entry_id"], r["field"]): (r["rev_id"], r["rev_timestamp"], r["editor"]) for r in history.value_sources(roster, facts, sources).collect()}
+    first, third = (1, None, "editor1"), (3, day(3), "ip3")
+    assert found == {(k, f): third if f == "occupation" else first for k in (7, 8) for f in FACTS if (k, f) != (8, "born")}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -1,4 +1,4 @@
-"""How facts and the roster changed over time: by revision, and by dump file."""
+"""How facts and the roster changed over time: by revision, and by dump file; and where roster values come from."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikiroster.functions.text import is_filled
 from wikiroster.functions.wikitext import has_infobox_marker
 from wikiroster.operators import extract as X
 from wikiroster.operators import reconcile as M
@@ -96,3 +97,48 @@ def change_feed(roster: DataFrame, states: DataFrame, rules: M.MergeRules = M.PE
     pairs = people.join(states, "title")
     keep = ["dump_file", F.col("_roster.entry_id").alias("entry_id")]
     return _changes(pairs, keep, [*rules.override, *rules.fill], merged("earlier"), merged("facts"), "field")
+
+
+def edited_facts(pages: DataFrame) -> DataFrame:
+    """Facts of every delivered article revision, with its title, place in time and editor (name, else address)."""
+    editor = F.coalesce("revision.contributor.username", "revision.contributor.ip").alias("editor")
+    rows = X.filter_namespace(pages).select(
+        "title", F.struct("revision.timestamp", "revision.id", "dump_file").alias("age"), editor, F.col("revision.text._VALUE").alias("text")
+    )
+    return X.facts_from_candidates(X.filter_candidates(rows), ["title", "age", "editor"])
+
+
+def fact_sources(facts: DataFrame, edits: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(title, and per fact a struct of age and editor): the revision since which each current fact has stood.
+
+    That is the earliest one after the last revision with another value.  Both are grouped extremes,
+    combined before rows are shuffled, so the revisions of one page are never gathered or sorted in a task.
+    """
+    now = facts.select(F.col("name").alias("title"), F.struct(*X.FACT_COLUMNS).alias("_now"))
+    differs = [(F.col(f) != F.col(f"_now.{f}")).alias(f) for f in X.FACT_COLUMNS]
+    compared = store(edits.join(now, "title").select("title", "age", "editor", *differs))
+    # Stored, so that the join below can split a title with very many revisions.
+    last = store(compared.groupBy("title").agg(*[F.max(F.when(F.col(f), F.col("age"))).alias(f"_last_{f}") for f in X.FACT_COLUMNS]))
+
+    def first(f: str) -> Column:
+        since = F.col(f"_last_{f}").isNull() | (F.col("age") > F.col(f"_last_{f}"))
+        return F.min(F.when(since, F.struct("age", "editor"))).alias(f)
+
+    return compared.join(last, "title").groupBy("title").agg(*[first(f) for f in X.FACT_COLUMNS])
+
+
+def value_sources(roster: DataFrame, facts: DataFrame, sources: DataFrame, rules: M.MergeRules = M.PEOPLE_RULES) -> DataFrame:
+    """(entry_id, field, value, rev_id, rev_timestamp, editor): the origin of each value the merge took from an article."""
+    fields = [*rules.override, *rules.fill]
+    origins = sources.select(F.col("title").alias("_fact_name"), F.struct(*fields).alias("_source"))
+    taken = M.attach_facts(roster, facts, rules).join(origins, "_fact_name")
+
+    def item(f: str) -> Column:
+        rule = M.merge_override if f in rules.override else M.merge_fill
+        value, age = rule(F.col(f), F.col(M.INCOMING_PREFIX + f)), F.col(f"_source.{f}.age")
+        return F.struct(
+            F.lit(f).alias("field"), value.alias("value"), age["id"].alias("rev_id"), age["timestamp"].alias("rev_timestamp"),
+            F.col(f"_source.{f}.editor").alias("editor"), (is_filled(value) & ~value.eqNullSafe(F.col(f))).alias("_taken"),
+        )
+
+    return taken.select("entry_id", F.inline(F.array(*[item(f) for f in fields]))).where("_taken").drop("_taken")

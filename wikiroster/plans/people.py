@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiroster.operators import history, linking, spelling
+from wikiroster.operators import extract, history, linking, spelling
 from wikiroster.operators import revisions as R
 from wikiroster.operators.reconcile import restrict_to_roster
 from wikiroster.plans import inputs
-from wikiroster.plans.enrichment import enrich_roster
+from wikiroster.plans.enrichment import enrich_roster, roster_articles
 from wikiroster.plans.people_search import enriched_people_index
 from wikiroster.plans.requests import plain_requests
 from wikiroster.session import stored
@@ -52,6 +52,14 @@ def roster_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.change_feed(roster, history.title_states(pages, lambda df: stored(df, "title-states")))
 
 
+def value_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revision and editor behind every roster value that the enrichment took from an article."""
+    roster, pages = inputs.roster(spark, tables_dir), inputs.wiki_pages(spark, tables_dir)
+    facts = stored(extract.extract_facts(roster_articles(roster, pages)), "facts")
+    sources = history.fact_sources(facts, history.edited_facts(pages), lambda df: stored(df, "fact-sources"))
+    return history.value_sources(roster, facts, sources)
+
+
 def did_you_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The closest indexed word for every searched word that no person's record holds."""
     index = enriched_people_index(spark, tables_dir)
