@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import SparkSession
+
 from wikiroster.plans.inputs import ROSTER_COLUMNS
+from wikiroster.plans.requests import parse_texts
 
 PAGES_DDL = (
     "page_id bigint, title string, ns int, redirect struct<_title: string>, "
@@ -38,6 +41,12 @@ def roster_df(spark, rows):
     return spark.createDataFrame(rows, ddl)
 
 
+def parse_query(text):
+    """The error and nodes of one query text."""
+    texts = SparkSession.getActiveSession().createDataFrame([(text,)], "query_text string")
+    return parse_texts(texts).first()["parsed"].asDict(recursive=True)
+
+
 ADA = """{{Infobox person
 | birth_date = 1901-3-4
 | birth_place = [[Oslo]], Norway

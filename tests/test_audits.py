@@ -5,8 +5,7 @@ import re
 
 import pytest
 
-from tests.builders import FIXTURE_PAGES, FIXTURE_ROSTER, page_row, pages_df, roster_df
-from wikiroster.functions.query_syntax import parse_query
+from tests.builders import FIXTURE_PAGES, FIXTURE_ROSTER, page_row, pages_df, parse_query, roster_df
 from wikiroster.plans import audits
 
 

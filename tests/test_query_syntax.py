@@ -2,8 +2,8 @@
 
 import pytest
 
+from tests.builders import parse_query
 from tests.test_search import ODD_RECORDS
-from wikiroster.functions.query_syntax import parse_query
 from wikiroster.operators import index as I
 from wikiroster.operators import search as S
 from wikiroster.plans import requests as Q
@@ -13,7 +13,7 @@ def kinds(q):
     return [(n["occur"], n["kind"], n["field"], n["terms"] or n["pattern"]) for n in parse_query(q)["nodes"][1:]]
 
 
-def test_parser_forms():
+def test_parser_forms(spark):
     assert kinds("+drummer -roscorara") == [("must", "term", None, ["drummer"]), ("must_not", "term", None, ["roscorara"])]
     assert kinds("singer AND x") == [("must", "term", None, ["singer"]), ("must", "term", None, ["x"])]
     assert kinds("a OR b") == [("should", "term", None, ["a"]), ("should", "term", None, ["b"])]
@@ -31,8 +31,8 @@ def test_parser_forms():
     assert parse_query("poet^2")["nodes"][1]["boost"] == 2.0
 
 
-@pytest.mark.parametrize("q", ["", "   ", '"unclosed singer', "(a OR b", "AND x", "x AND", "/a(/"])
-def test_parser_errors(q):
+@pytest.mark.parametrize("q", ["", "   ", '"unclosed singer', "(a OR b", "AND x", "x AND", "/a(/", "a) b", "()", "name:", "a^", "[a b]", "a AND OR b"])
+def test_parser_errors(spark, q):
     assert parse_query(q)["error"] is not None
 
 
@@ -101,7 +101,7 @@ def test_infix_and_literal_free_patterns(spark, odd_index, tmp_path):
     assert got["*"] == as_dict(S.across_fields(S.match_wildcard(idx, "*")))
 
 
-def test_parser_more_forms():
+def test_parser_more_forms(spark):
     n = parse_query("(a b)^2 AND NOT c")["nodes"]
     assert (n[1]["kind"], n[1]["occur"], n[1]["boost"]) == ("bool", "must", 2.0)
     assert (n[4]["terms"], n[4]["occur"]) == (["c"], "must_not")

@@ -6,350 +6,236 @@ prefix* and wild?card patterns (a leading wildcard is allowed), word~ and
 word~N fuzzy terms, [lo TO hi] and {lo TO hi} ranges with '*' for an open end,
 /regular expressions/ and *:* for every document.
 
-Parsing is a per-row helper: ``parse_query`` turns one string into nodes, and
-``parse_queries`` wraps it as an Arrow-batched pandas UDF returning JSON that
-Spark reads with a declared schema.  Everything else - matching the nodes
-against the index and combining them - runs as Spark joins.
+``query_items`` cuts query texts into clauses, brackets and operators, and reads each of
+them, with Column expressions.  Only the nesting of brackets, and the check of regular
+expressions, run in Python, once per text.  ``query_nodes`` puts both together.
 
 Node fields: node, parent, depth, occur (must, should, must_not), kind (bool,
 term, phrase, wildcard, regex, fuzzy, range, all), field (NULL = the default
-field), terms (analyzed words), pattern, slop, edits, lo, hi, inc_lo, inc_hi,
-boost, keys (fuzzy blocking keys), like (a wildcard pattern for LIKE) and pieces
-(the literal text before, between and after its wildcards).
+field), boost, terms (analyzed words), pattern, slop, edits, lo, hi, inc_lo, inc_hi,
+like (a wildcard pattern for LIKE) and pieces (the literal text before, between and
+after its wildcards).
 """
 
 from __future__ import annotations
 
 import json
 import re as _re
+import sys
 from dataclasses import dataclass, field as dc_field
 
 import pandas as pd
-import regex
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from wikiroster.functions.text import TOKEN
+from wikiroster.functions.text import tokens
 
-_TOKEN_RE = regex.compile(TOKEN)
-_SPACE = " \t\n\r\u3000"
 # Signs with a meaning in some regular expressions.
 _REGEX_SIGNS = set("\\.[]{}()*+-?^$|&~#<>=!\"@%/`")
-_TERM_STOP = set(' \t\n\r\u3000!():^[]"{}~\\/')
 
 MUST, SHOULD, MUST_NOT = "must", "should", "must_not"
 
-# Fuzzy clauses find their candidates by this many leading characters.
-FUZZY_PREFIX = 16
-
 MAX_SLOP = 2**31 - 1
 
+_GAP = r"[ \t\n\r\u3000]*+"
+_STOPS = r' \t\n\r\u3000!():^\[\]"{}~\\/'
+_LETTER = rf"(?:\\.|[^{_STOPS}])"
+_OPERATOR = rf"(?:&&|\|\||[!+-]|(?:AND|OR|NOT)(?!{_LETTER}))"
+_FIELD = rf"(?:((?:\\.|[^*?{_STOPS}])++|\*(?=:)){_GAP}:{_GAP})?"
+_WORD = rf"(?!{_OPERATOR}|\*:){_LETTER}++"
+_QUOTED = r'"(?:\\.|[^"\\])*+"'
+_REGEX = r"/(?:\\.|[^/\\])*+/"
+_RANGE = r"[\[{][^\]}]*+[\]}]"
+_BOOST = rf"{_GAP}\^\d++(?:\.\d++)?+"
+_TILDE = rf"{_GAP}~(?:\d++(?:\.\d++)?+)?+"
+# A bracket or a clause with its field, its body and what follows it.
+_CLAUSE = (
+    rf"(?:(\))((?:{_BOOST})?+)|{_FIELD}(?:(\()|({_WORD}|{_QUOTED})((?:{_BOOST}|{_TILDE}){{0,2}}+)|({_REGEX}|{_RANGE})((?:{_BOOST})?+)))"
+)
+# Any other character is an item of its own, and an error.
+_ITEM = rf"(?s){_OPERATOR}|{_CLAUSE}|[^ \t\n\r\u3000]"
+_OPERATORS = {"&&": "and", "AND": "and", "||": "or", "OR": "or", "!": MUST_NOT, "-": MUST_NOT, "NOT": MUST_NOT, "+": MUST}
+
 
 class QuerySyntaxError(ValueError):
     pass
 
 
-def analyze(text: str) -> list[str]:
-    """Lower case, then TOKEN matches left to right (as field values are tokenized)."""
-    return [m.group(0) for m in _TOKEN_RE.finditer(text.lower())]
-
-
-@dataclass
-class Tok:
-    type: str
-    value: object = None
-
-
-def _lex(s: str) -> list[Tok]:
-    out: list[Tok] = []
-    i, n = 0, len(s)
-    while i < n:
-        c = s[i]
-        if c in _SPACE:
-            i += 1
-            continue
-        if s.startswith("&&", i):
-            out.append(Tok("AND"))
-            i += 2
-            continue
-        if s.startswith("||", i):
-            out.append(Tok("OR"))
-            i += 2
-            continue
-        if c == "!":
-            out.append(Tok("NOT"))
-            i += 1
-            continue
-        if c in "+-":
-            out.append(Tok("PLUS" if c == "+" else "MINUS"))
-            i += 1
-            continue
-        if c in "():":
-            out.append(Tok({"(": "LPAREN", ")": "RPAREN", ":": "COLON"}[c]))
-            i += 1
-            continue
-        if c == "^":
-            m = _re.match(r"\^(\d+(?:\.\d+)?)", s[i:])
-            if not m:
-                raise QuerySyntaxError(f"boost without a number at {i}")
-            out.append(Tok("CARAT", float(m.group(1))))
-            i += len(m.group(0))
-            continue
-        if c == "~":
-            m = _re.match(r"~(\d+(?:\.\d+)?)?", s[i:])
-            out.append(Tok("TILDE", None if m.group(1) is None else float(m.group(1))))
-            i += len(m.group(0))
-            continue
-        if c == '"':
-            j, buf = i + 1, []
-            while j < n and s[j] != '"':
-                if s[j] == "\\" and j + 1 < n:
-                    j += 1
-                buf.append(s[j])
-                j += 1
-            if j >= n:
-                raise QuerySyntaxError("unclosed quote")
-            out.append(Tok("QUOTED", "".join(buf)))
-            i = j + 1
-            continue
-        if c == "/":
-            j, buf = i + 1, []
-            while j < n and s[j] != "/":
-                if s[j] == "\\" and j + 1 < n:
-                    buf.append(s[j])
-                    j += 1
-                buf.append(s[j])
-                j += 1
-            if j >= n:
-                raise QuerySyntaxError("unclosed regular expression")
-            out.append(Tok("REGEX", "".join(buf)))
-            i = j + 1
-            continue
-        if c in "[{":
-            ends = [e for e in (s.find("]", i), s.find("}", i)) if e != -1]
-            if not ends:
-                raise QuerySyntaxError("unclosed range")
-            j = min(ends)
-            body = s[i + 1 : j]
-            parts = _re.findall(r'"(?:\\.|[^"\\])*"|[^\s]+', body)
-            if len(parts) != 3 or parts[1] != "TO":
-                raise QuerySyntaxError("range must be [lo TO hi]")
-
-            def end(p: str):
-                if p == "*":
-                    return None
-                if p.startswith('"'):
-                    p = _re.sub(r"\\(.)", r"\1", p[1:-1])
-                return p.lower()
-
-            out.append(Tok("RANGE", (end(parts[0]), end(parts[2]), c == "[", s[j] == "]")))
-            i = j + 1
-            continue
-        if c == "*" and i + 1 < n and s[i + 1] == ":":
-            out.append(Tok("STAR"))
-            i += 1
-            continue
-        # a term: escapes allowed; '-' and '+' allowed after the first character
-        j, buf, wild = i, [], False
-        pattern = []
-        while j < n:
-            ch = s[j]
-            if ch == "\\" and j + 1 < n:
-                buf.append(s[j + 1])
-                pattern.append(s[j : j + 2])
-                j += 2
-                continue
-            if ch in _TERM_STOP:
-                break
-            if ch in "*?":
-                wild = True
-            buf.append(ch)
-            pattern.append(ch)
-            j += 1
-        if j == i:
-            raise QuerySyntaxError(f"unexpected {c!r} at {i}")
-        text = "".join(buf)
-        if text in ("AND", "OR", "NOT") and s[i : j] == text:
-            out.append(Tok(text))
-        else:
-            out.append(Tok("WILD", "".join(pattern)) if wild else Tok("TERM", text))
-        i = j
-    out.append(Tok("EOF"))
-    return out
+def _unescaped(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+
+
+def _inner(text: Column) -> Column:
+    return F.substring(text, F.lit(2), F.length(text) - 2)
+
+
+def wildcard_like(pattern: Column) -> Column:
+    """A wildcard pattern for LIKE: ``*`` is any run, ``?`` one character, and a backslash makes the next one literal."""
+    signs = F.regexp_extract_all(pattern, F.lit(r"(?s)\\.|."), F.lit(0))
+    literal = lambda c: F.when(c.isin("%", "_", "\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+    return F.array_join(F.transform(signs, lambda s: F.when(s == "*", "%").when(s == "?", "_").otherwise(literal(F.right(s, F.lit(1))))), "")
+
+
+def wildcard_pieces(pattern: Column) -> Column:
+    """The literal text before, between and after the wildcards of a pattern."""
+    runs = F.regexp_extract_all(pattern, F.lit(r"(?s)((?:\\.|[^*?])*+)(?:[*?]|$)"), F.lit(1))
+    # The end of the text matches once more unless a wildcard came last.
+    ends = F.regexp_like(pattern, F.lit(r"(?s)^(?:(?:\\.|[^*?])*+[*?])*+$"))
+    return F.transform(F.when(ends, runs).otherwise(F.slice(runs, F.lit(1), F.size(runs) - 1)), _unescaped)
+
+
+def _range_end(text: Column) -> Column:
+    quoted = text.startswith('"') & text.endswith('"') & (F.length(text) > 1)
+    return F.when(text != "*", F.lower(F.when(quoted, _unescaped(_inner(text))).otherwise(text)))
+
+
+def _parts(item: Column) -> Column:
+    """What an item is made of; an operator or a stray character has no body."""
+    group = lambda n: F.regexp_extract(item, f"(?s)^{_CLAUSE}$", n)
+    name, after = group(3), F.concat(group(2), group(6), group(8))
+    number = lambda sign: F.regexp_extract(after, rf"(?s).*\{sign}([\d.]*)", 1).try_cast("double")
+    return F.struct(
+        item.alias("item"),
+        F.when(name != "", _unescaped(name)).alias("field"),
+        F.concat(group(1), group(4), group(5), group(7)).alias("body"),
+        F.coalesce(number("^"), F.lit(1.0)).alias("boost"),
+        after.contains("~").alias("tilde"),
+        number("~").alias("number"),
+    )
+
+
+def _with_words(x: Column) -> Column:
+    """Adds the kind of body and the words, range ends or pattern in it."""
+    body, first = x["body"], F.left(x["body"], F.lit(1))
+    wild = F.regexp_like(body, F.lit(r"(?s)^(?:\\.|[^*?])*+[*?]"))
+    form = (
+        F.when(body.isin("", "(", ")"), body).when(first == '"', "quoted").when(first == "/", "regex").when(first.isin("[", "{"), "range")
+        .when(wild, "wildcard").when(x["tilde"], "fuzzy").otherwise("word")
+    )
+    text = F.when(first == '"', _unescaped(_inner(body))).otherwise(_unescaped(body))
+    ends = F.regexp_extract_all(_inner(body), F.lit(r'(?s)"(?:\\.|[^"\\])*+"|\S+'), F.lit(0))
+    return F.struct(
+        x.alias("part"), form.alias("form"), F.lower(text).alias("text"),
+        F.when(form.isin("quoted", "word"), tokens(text)).otherwise(F.array().cast("array<string>")).alias("terms"),
+        F.when(form == "range", ends).alias("ends"),
+    )
+
+
+def _read(x: Column) -> Column:
+    """An item with its sign (an operator, a bracket, a kind of clause, nothing or an error) and the fields of its node."""
+    part, form, words, ends = x["part"], x["form"], F.size(x["terms"]), x["ends"]
+    number, body = part["number"], part["body"]
+    operators = F.create_map(*[F.lit(s) for pair in _OPERATORS.items() for s in pair])
+    a_range = (F.size(ends) == 3) & (F.try_element_at(ends, F.lit(2)) == "TO")
+    sign = (
+        F.when(form == "", F.coalesce(F.try_element_at(operators, part["item"]), F.lit("error")))
+        .when(form == "range", F.when(a_range, "range").otherwise("error"))
+        .when(form.isin("quoted", "word") & (words == 0), "nothing")
+        .when(form == "word", "term")
+        .when(form == "quoted", F.when(words == 1, "term").otherwise("phrase"))
+        .otherwise(form)
+    )
+    # A number below 1 is a share of the word that must agree.
+    edits = F.when(number >= 1, number).otherwise((1 - number) * F.length(x["text"]))
+    wildcard = F.when(form == "wildcard", F.lower(body))
+    return F.struct(
+        sign.alias("sign"), F.when(form == "regex", _inner(body)).otherwise(part["item"]).alias("item"), part["field"].alias("field"),
+        part["boost"].alias("boost"), x["terms"].alias("terms"),
+        F.when(form == "fuzzy", x["text"]).otherwise(wildcard).alias("pattern"),
+        F.when(sign == "phrase", F.least(F.coalesce(number, F.lit(0.0)), F.lit(float(MAX_SLOP)))).otherwise(0.0).cast("int").alias("slop"),
+        F.when(form == "fuzzy", F.least(F.coalesce(edits, F.lit(2.0)), F.lit(2.0))).otherwise(0.0).cast("int").alias("edits"),
+        _range_end(F.try_element_at(ends, F.lit(1))).alias("lo"), _range_end(F.try_element_at(ends, F.lit(3))).alias("hi"),
+        (~body.startswith("{")).alias("inc_lo"), ((form != "range") | body.endswith("]")).alias("inc_hi"),
+        wildcard_like(wildcard).alias("like"), wildcard_pieces(wildcard).alias("pieces"),
+    )
+
+
+def query_items(text: Column) -> Column:
+    """The clauses, brackets and operators of a query text in order, each read on its own."""
+    items = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_ITEM), F.lit(0))
+    return F.transform(F.transform(F.transform(items, _parts), _with_words), _read)
 
 
 @dataclass
 class Node:
-    kind: str
-    occur: str = SHOULD
+    """A clause (``item`` is its place among the items) or a group of clauses."""
+
+    item: int = -1
     field: str | None = None
-    terms: list[str] = dc_field(default_factory=list)
-    pattern: str | None = None
-    slop: int = 0
-    edits: int = 0
-    lo: str | None = None
-    hi: str | None = None
-    inc_lo: bool = True
-    inc_hi: bool = True
     boost: float = 1.0
-    children: list["Node"] = dc_field(default_factory=list)
+    pattern: str | None = None
+    occur: str = SHOULD
+    children: list[Node] = dc_field(default_factory=list)
 
 
 @dataclass
 class _Group:
     """An open bracket, or the whole query: its default field and how it joins the clauses before it."""
 
-    field: str | None
+    field: str | None = None
     conj: str | None = None
-    mods: str | None = None
-    clauses: list[tuple[str, Node]] = dc_field(default_factory=list)
-    empty: bool = True
-
-
-class _Parser:
-    def __init__(self, toks: list[Tok]):
-        self.toks = toks
-        self.i = 0
-
-    def peek(self, k: int = 0) -> Tok:
-        return self.toks[min(self.i + k, len(self.toks) - 1)]
-
-    def take(self) -> Tok:
-        t = self.peek()
-        self.i += 1
-        return t
-
-    def query(self) -> list[tuple[str, Node]]:
-        """All clauses of the query.  Open groups wait in a list, so any depth of nesting parses."""
-        groups = [_Group(None)]
-        while True:
-            group, ended = groups[-1], self.peek().type in ("EOF", "RPAREN")
-            if ended and group.empty:
-                raise QuerySyntaxError("empty query")
-            if ended and len(groups) == 1:
-                return group.clauses
-            if ended:
-                if self.take().type != "RPAREN":
-                    raise QuerySyntaxError("unclosed group")
-                node = _bool(group.clauses)
-                boost = self._boost()
-                if node is not None:
-                    node.boost *= boost
-                groups.pop()
-                self._add(groups[-1].clauses, group.conj, group.mods, node)
-                continue
-            conj, mods = None, None
-            if self.peek().type in ("AND", "OR"):
-                if group.empty:
-                    raise QuerySyntaxError("query starts with an operator")
-                conj = self.take().type
-            if self.peek().type in ("PLUS", "MINUS", "NOT"):
-                mods = "REQ" if self.take().type == "PLUS" else "NOT"
-            if self.peek().type in ("EOF", "RPAREN"):
-                raise QuerySyntaxError("operator without a clause")
-            group.empty = False
-            fld = self._field(group.field)
-            if self.peek().type == "LPAREN":
-                self.take()
-                groups.append(_Group(fld, conj, mods))
+    mark: str | None = None
+    begun: bool = False
+    clauses: list[Node] = dc_field(default_factory=list)
+
+    def add(self, conj: str | None, mark: str | None, node: Node | None) -> None:
+        # An AND makes the clause before it required too, unless that is prohibited.
+        if self.clauses and conj == "and" and self.clauses[-1].occur != MUST_NOT:
+            self.clauses[-1].occur = MUST
+        if node is not None:
+            node.occur = mark or (MUST if conj == "and" else SHOULD)
+            self.clauses.append(node)
+
+    def node(self) -> Node | None:
+        """A node of all clauses.  Groups that mean the same without their brackets are dissolved."""
+        kids = []
+        for node in self.clauses:
+            inner = node.children
+            alone = len(inner) == 1 and inner[0].occur != MUST_NOT
+            if alone or inner and node.occur != MUST_NOT and all(kid.occur == node.occur for kid in inner):
+                for kid in inner:
+                    kid.occur = node.occur
+                    kid.boost *= node.boost
+                kids += inner
             else:
-                self._add(group.clauses, conj, mods, self.term(fld))
-
-    @staticmethod
-    def _add(clauses, conj, mods, node) -> None:
-        # An AND makes the previous clause required unless it is prohibited.
-        if clauses and conj == "AND":
-            occ, prev = clauses[-1]
-            if occ != MUST_NOT:
-                clauses[-1] = (MUST, prev)
-        if node is None:
-            return
-        prohibited = mods == "NOT"
-        required = mods == "REQ" or (conj == "AND" and not prohibited)
-        occ = MUST_NOT if prohibited else (MUST if required else SHOULD)
-        clauses.append((occ, node))
-
-    def _field(self, fld: str | None) -> str | None:
-        """The field named before the next clause, or ``fld``."""
-        name, colon = self.peek(), self.peek(1)
-        if colon.type != "COLON" or name.type not in ("TERM", "STAR"):
-            return fld
-        self.take()
-        self.take()
-        return "*" if name.type == "STAR" else name.value
-
-    def _boost(self) -> float:
-        if self.peek().type == "CARAT":
-            return float(self.take().value)
-        return 1.0
-
-    def term(self, fld: str | None) -> Node | None:
-        t = self.take()
-        if t.type == "EOF" or t.type == "RPAREN":
-            raise QuerySyntaxError("missing term")
-        if fld == "*" and t.type == "WILD" and t.value == "*":
-            return Node("all", boost=self._boost())
-        if t.type == "TERM" or t.type == "WILD":
-            fuzzy = None
-            boost = 1.0
-            for _ in range(2):
-                if self.peek().type == "TILDE":
-                    v = self.take().value
-                    fuzzy = 2 if v is None else v
-                elif self.peek().type == "CARAT":
-                    boost = self._boost()
-            text = t.value
-            if t.type == "WILD":
-                return Node("wildcard", field=fld, pattern=text.lower(), boost=boost)
-            if fuzzy is not None:
-                word = text.lower()
-                if fuzzy >= 1:
-                    edits = int(min(fuzzy, 2))
-                else:
-                    edits = int(min(2, (1 - fuzzy) * len(word)))
-                return Node("fuzzy", field=fld, pattern=word, edits=edits, boost=boost)
-            words = analyze(text)
-            if not words:
-                return None
-            return Node("term", field=fld, terms=words, boost=boost)
-        if t.type == "QUOTED":
-            slop, boost = 0, 1.0
-            for _ in range(2):
-                if self.peek().type == "TILDE":
-                    v = self.take().value
-                    # Positions fit 32 bits, so a wider slop allows no more than this one.
-                    slop = int(min(v, MAX_SLOP)) if v is not None else 0
-                elif self.peek().type == "CARAT":
-                    boost = self._boost()
-            words = analyze(t.value)
-            if not words:
-                return None
-            if len(words) == 1:
-                return Node("term", field=fld, terms=words, boost=boost)
-            return Node("phrase", field=fld, terms=words, slop=slop, boost=boost)
-        if t.type == "RANGE":
-            lo, hi, inc_lo, inc_hi = t.value
-            return Node("range", field=fld, lo=lo, hi=hi, inc_lo=inc_lo, inc_hi=inc_hi, boost=self._boost())
-        if t.type == "REGEX":
-            return Node("regex", field=fld, pattern=portable_regex(t.value), boost=self._boost())
-        raise QuerySyntaxError(f"unexpected {t.type}")
-
-
-def _bool(clauses: list[tuple[str, Node]]) -> Node | None:
-    """A node of these clauses.  Groups that mean the same without their brackets are dissolved."""
-    kids = []
-    for occ, node in clauses:
-        node.occur = occ
-        inner = node.children
-        alone = len(inner) == 1 and inner[0].occur != MUST_NOT
-        if alone or inner and occ != MUST_NOT and all(kid.occur == occ for kid in inner):
-            for kid in inner:
-                kid.occur = occ
-                kid.boost *= node.boost
-            kids += inner
+                kids.append(node)
+        return Node(children=kids) if kids else None
+
+
+def nest(signs: list[str], items: list[str], fields: list[str | None], boosts: list[float]) -> Node:
+    """The items of one query as a tree.  Open groups wait in a list, so brackets may nest to any depth."""
+    groups, conj, mark = [_Group()], None, None
+    for i, sign in enumerate(signs):
+        group = groups[-1]
+        if sign == "error":
+            raise QuerySyntaxError("a range must be [lo TO hi]" if len(items[i]) > 1 else f"unexpected or unclosed {items[i]}")
+        if mark and sign in (*_OPERATORS.values(), ")") or conj and sign in ("and", "or", ")"):
+            raise QuerySyntaxError("operator without a clause")
+        if sign in ("and", "or", ")") and not group.begun:
+            raise QuerySyntaxError("nothing before an operator or the end of a group")
+        if sign in ("and", "or"):
+            conj = sign
+        elif sign in (MUST, MUST_NOT):
+            mark = sign
+        elif sign == ")":
+            if len(groups) == 1:
+                raise QuerySyntaxError("group closed but not opened")
+            node = groups.pop().node()
+            if node is not None:
+                node.boost *= boosts[i]
+            groups[-1].add(group.conj, group.mark, node)
         else:
-            kids.append(node)
-    if not kids:
-        return None
-    return Node("bool", children=kids)
+            group.begun, field = True, group.field if fields[i] is None else fields[i]
+            if sign == "(":
+                groups.append(_Group(field, conj, mark))
+            else:
+                pattern = portable_regex(items[i]) if sign == "regex" else None
+                group.add(conj, mark, None if sign == "nothing" else Node(i, field, float(boosts[i]), pattern))
+            conj = mark = None
+    if conj or mark or len(groups) > 1 or not groups[0].begun:
+        raise QuerySyntaxError("unclosed group" if len(groups) > 1 else "operator without a clause" if conj or mark else "empty query")
+    return groups[0].node() or Node()
 
 
 def _literal(char: str) -> str:
@@ -395,99 +281,47 @@ def portable_regex(pattern: str) -> str:
     return found
 
 
-def wildcard_parts(pattern: str) -> tuple[str, list[str]]:
-    """A wildcard pattern as (LIKE pattern, literal pieces around the wildcards).
-
-    ``*`` stands for any run and ``?`` for one character; a backslash makes the next one literal.
-    """
-    like, pieces = [], [""]
-    for part in _re.findall(r"\\.|.", pattern, _re.S):
-        if part in ("*", "?"):
-            like.append("%" if part == "*" else "_")
-            pieces.append("")
-        else:
-            like.append("\\" + part[-1] if part[-1] in "%_\\" else part[-1])
-            pieces[-1] += part[-1]
-    return "".join(like), pieces
-
-
-def deletion_keys(word: str, k: int) -> list[str]:
-    """Every string made by deleting up to k characters of ``word``."""
-    keys = {word}
-    frontier = {word}
-    for _ in range(k):
-        nxt = set()
-        for w in frontier:
-            for i in range(len(w)):
-                nxt.add(w[:i] + w[i + 1 :])
-        keys |= nxt
-        frontier = nxt
-    return sorted(keys)
-
-
-def parse_query(text: str | None) -> dict:
-    """{'error': message or None, 'nodes': [...]}; the root is node 0, a bool node."""
-    if text is None:
-        return {"error": "empty query", "nodes": []}
+def _tree(*query: list) -> str:
+    """The nodes of a query from the root down as JSON, or its error."""
     try:
-        clauses = _Parser(_lex(text)).query()
+        waiting, nodes = [(nest(*query), -1, 0)], []
     except QuerySyntaxError as exc:
-        return {"error": str(exc), "nodes": []}
-    root = _bool(clauses) or Node("bool")
-    nodes: list[dict] = []
-    waiting = [(root, -1, 0)]
+        return json.dumps({"error": str(exc), "tree": []})
     while waiting:
         node, parent, depth = waiting.pop()
-        nid = len(nodes)
-        like, pieces = wildcard_parts(node.pattern) if node.kind == "wildcard" else (None, [])
-        rec = {
-            "node": nid,
-            "parent": parent,
-            "depth": depth,
-            "occur": node.occur,
-            "kind": node.kind,
-            "field": node.field,
-            "terms": node.terms,
-            "pattern": node.pattern,
-            "slop": node.slop,
-            "edits": node.edits,
-            "lo": node.lo,
-            "hi": node.hi,
-            "inc_lo": node.inc_lo,
-            "inc_hi": node.inc_hi,
-            "boost": node.boost,
-            "keys": deletion_keys(node.pattern[:FUZZY_PREFIX], node.edits) if node.kind == "fuzzy" else [],
-            "like": like,
-            "pieces": pieces,
-        }
-        nodes.append(rec)
-        waiting += [(kid, nid, depth + 1) for kid in reversed(node.children)]
-    return {"error": None, "nodes": nodes}
-
-
-PARSED_SCHEMA = (
-    "error string, nodes array<struct<node: int, parent: int, depth: int, occur: string, kind: string, "
-    "field: string, terms: array<string>, pattern: string, slop: int, edits: int, lo: string, hi: string, "
-    "inc_lo: boolean, inc_hi: boolean, boost: double, keys: array<string>, "
-    "like: string, pieces: array<string>>>"
-)
+        row = {"parent": parent, "depth": depth, "occur": node.occur, "item": node.item, "field": node.field, "boost": node.boost, "regex": node.pattern}
+        waiting += [(kid, len(nodes), depth + 1) for kid in reversed(node.children)]
+        nodes.append(row)
+    return json.dumps({"error": None, "tree": nodes})
 
 
-def _parse_series(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: json.dumps(parse_query(None if t is None else str(t)), ensure_ascii=False))
+def _trees(signs: pd.Series, items: pd.Series, fields: pd.Series, boosts: pd.Series) -> pd.Series:
+    return pd.Series([_tree(*query) for query in zip(signs, items, fields, boosts)], dtype=object)
 
 
-def parse_queries(text_col):
-    """Column of parsed queries (struct of PARSED_SCHEMA), one Arrow batch at a time.
+def query_tree(items: Column) -> Column:
+    """How the items of a query nest: its error, or the place of every node.
 
-    The parser's module is shipped to the Python workers by value, so the
-    workers need only pandas and the ``regex`` module installed.
+    This module is sent to the Python workers by value, so they need only pandas.
     """
-    import sys
-
-    from pyspark import cloudpickle
-    from pyspark.sql import functions as F
-
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    return F.from_json(F.pandas_udf(_parse_series, "string")(text_col), PARSED_SCHEMA)
+    node = "parent: int, depth: int, occur: string, item: int, field: string, boost: double, regex: string"
+    tree = F.pandas_udf(_trees, "string")(items["sign"], items["item"], items["field"], items["boost"])
+    return F.from_json(tree, f"error string, tree array<struct<{node}>>")
+
+
+def query_nodes(tree: Column, items: Column) -> Column:
+    """The nodes of a query: every place in its tree with what the item there says."""
+
+    def node(place: Column, i: Column) -> Column:
+        item = F.get(items, place["item"])
+        every = (place["field"] == "*") & (item["sign"] == "wildcard") & (item["pattern"] == "*")
+        kind = F.when(place["item"] < 0, "bool").when(every, "all").otherwise(item["sign"])
+        return F.struct(
+            i.alias("node"), place["parent"].alias("parent"), place["depth"].alias("depth"), place["occur"].alias("occur"),
+            kind.alias("kind"), F.when(kind != "all", place["field"]).alias("field"), place["boost"].alias("boost"),
+            F.coalesce(place["regex"], item["pattern"]).alias("pattern"),
+            *[item[c].alias(c) for c in ("terms", "slop", "edits", "lo", "hi", "inc_lo", "inc_hi", "like", "pieces")],
+        )
+
+    return F.transform(tree, node)

@@ -22,11 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikiroster.functions.query_syntax import FUZZY_PREFIX
 from wikiroster.functions.text import typing_distance
 from wikiroster.operators import search as S
 from wikiroster.operators.index import SearchIndex
 
+# Fuzzy clauses find their candidates by this many leading characters.
+FUZZY_PREFIX = 16
+
 HIT_COLUMNS = ["qkey", "ctx", "node", "doc_id", "score"]
 _BLOCK = 3
 
@@ -243,7 +245,7 @@ def range_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
 
 def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     q = leaves.filter(F.col("kind") == "fuzzy").select(
-        "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "pattern", "edits", "keys"
+        "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "pattern", "edits"
     )
     lengths = q.select(
         "field", F.explode(F.sequence(F.length("pattern") - F.col("edits"), F.length("pattern") + F.col("edits"))).alias("len")
@@ -257,7 +259,9 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     keyed_terms = terms.select(
         "field", "term", "df", F.explode_outer(term_deletions(F.substring("term", 1, FUZZY_PREFIX), int(depth))).alias("key")
     )
-    keyed_q = q.select("*", F.explode("keys").alias("key"))
+    start = F.substring("pattern", 1, FUZZY_PREFIX)
+    keys = F.when(F.col("edits") == 0, F.array(start)).when(F.col("edits") == 1, term_deletions(start, 1)).otherwise(term_deletions(start, 2))
+    keyed_q = q.select("*", F.explode_outer(keys).alias("key"))
     pairs = keyed_q.join(keyed_terms, ["field", "key"]).drop("key").dropDuplicates(["qkey", "ctx", "node", "term"])
     cands = pairs.withColumn("distance", typing_distance(F.col("pattern"), F.col("term"))).filter(F.col("distance") <= F.col("edits"))
     cands = cands.withColumn(

@@ -19,7 +19,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikiroster.functions.query_syntax import wildcard_parts
+from wikiroster.functions.query_syntax import wildcard_like
 from wikiroster.functions.text import tokens, typing_distance
 from wikiroster.operators.index import SearchIndex
 
@@ -233,8 +233,7 @@ def _constant_hits(index: SearchIndex, term_cond: Column, fields: list[str] | No
 
 def match_wildcard(index: SearchIndex, pattern: str, fields: list[str] | None = None) -> DataFrame:
     """Terms matching a lower-cased wildcard pattern; score 1 per matching field."""
-    like, _ = wildcard_parts(pattern.lower())
-    return _constant_hits(index, F.col("term").like(like), fields)
+    return _constant_hits(index, F.like(F.col("term"), wildcard_like(F.lower(F.lit(pattern)))), fields)
 
 
 def match_regex(index: SearchIndex, pattern: str, fields: list[str] | None = None) -> DataFrame:

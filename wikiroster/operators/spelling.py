@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiroster.functions.query_syntax import FUZZY_PREFIX
 from wikiroster.functions.text import tokens, typing_distance
-from wikiroster.operators.query_eval import term_deletions
+from wikiroster.operators.query_eval import FUZZY_PREFIX, term_deletions
 
 
 def unknown_words(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:

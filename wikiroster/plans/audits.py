@@ -9,7 +9,7 @@ from wikiroster.functions import wikitext as W
 from wikiroster.operators import extract as X
 from wikiroster.operators import revisions as R
 from wikiroster.plans import inputs
-from wikiroster.plans.requests import distinct_requests, is_plain
+from wikiroster.plans.requests import distinct_requests, is_plain, parse_texts
 from wikiroster.session import stored
 
 # Template name after '{{infobox' and the parameter keys of an infobox body.
@@ -59,12 +59,9 @@ def redirect_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of the search log: requests, distinct texts, unparsable and plain requests."""
-    from wikiroster.functions.query_syntax import parse_queries
-
     reqs = distinct_requests(inputs.search_requests(spark, tables_dir))
-    texts = reqs.select("query_text").distinct().select(
-        "query_text", parse_queries(F.col("query_text"))["error"].isNotNull().alias("_bad")
-    )
+    parsed = parse_texts(reqs.select("query_text").distinct())
+    texts = parsed.select(F.col("qkey").alias("query_text"), F.col("parsed.error").isNotNull().alias("_bad"))
     tagged = reqs.join(texts, "query_text", "left")
     # Whole UTC days since the epoch, whatever the session's time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("issued_at")) / F.lit(86_400_000_000)).cast("int"))

@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiroster.functions.query_syntax import QuerySyntaxError, parse_query
+from wikiroster.functions.query_syntax import QuerySyntaxError
 from wikiroster.operators import index as I
 from wikiroster.operators import reconcile as M
 from wikiroster.plans.dumps import dump_facts
 from wikiroster.plans.people_search import enriched_people_index
-from wikiroster.plans.requests import score_requests, top_per_text
+from wikiroster.plans.requests import parse_texts, score_requests, top_per_text
 from wikiroster.session import scratch_path
 from wikiroster.sources.dump import classify_distinct, corrupt_records, parsed_pages, read_page_records
 from wikiroster.sources.tsv import read_tsv, write_tsv
@@ -103,7 +103,7 @@ def answer(
 
 def search(spark: SparkSession, index_dir: str, query: str, k: int = 10, cols: tuple[str, ...] = ("name", "description")) -> DataFrame:
     """Top k documents for one query, as in ``answer``; a query that does not parse raises a QuerySyntaxError."""
-    error = parse_query(query)["error"]
+    error = parse_texts(spark.createDataFrame([(query,)], "query_text string")).first()["parsed"]["error"]
     if error:
         raise QuerySyntaxError(error)
     found = answer(spark, I.load_index(spark, index_dir), [query], k, cols)

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wikiroster.functions.query_syntax import query_items, query_nodes, query_tree
 from wikiroster.functions.text import tokens
 from wikiroster.operators import index as I
 from wikiroster.operators import search as S
+from wikiroster.operators.extract import computed_once
 from wikiroster.plans import inputs
 from wikiroster.plans.people_search import enriched_people_index
 
@@ -104,10 +106,11 @@ def _table_store(spark: SparkSession, root: str):
 
 
 def parse_texts(texts: DataFrame) -> DataFrame:
-    """(qkey, parsed) for distinct query texts."""
-    from wikiroster.functions.query_syntax import parse_queries
-
-    return texts.select(F.col("query_text").alias("qkey"), parse_queries(F.col("query_text")).alias("parsed"))
+    """(qkey, parsed) for distinct query texts; ``parsed`` holds an error or the nodes of the query."""
+    items = computed_once(texts, ["query_text"], [query_items(F.col("query_text")).alias("items")])
+    trees = items.withColumn("tree", query_tree(F.col("items")))
+    nodes = query_nodes(F.col("tree.tree"), F.col("items")).alias("nodes")
+    return trees.select(F.col("query_text").alias("qkey"), F.struct("tree.error", nodes).alias("parsed"))
 
 
 def score_requests(spark: SparkSession, index: I.SearchIndex, reqs: DataFrame, work_root: str) -> tuple[DataFrame, DataFrame]:
