@@ -259,9 +259,7 @@ def fuzzy_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     keyed_terms = terms.select(
         "field", "term", "df", F.explode_outer(term_deletions(F.substring("term", 1, FUZZY_PREFIX), int(depth))).alias("key")
     )
-    start = F.substring("pattern", 1, FUZZY_PREFIX)
-    keys = F.when(F.col("edits") == 0, F.array(start)).when(F.col("edits") == 1, term_deletions(start, 1)).otherwise(term_deletions(start, 2))
-    keyed_q = q.select("*", F.explode_outer(keys).alias("key"))
+    keyed_q = q.select("*", F.explode_outer(term_deletions(F.substring("pattern", 1, FUZZY_PREFIX), int(depth))).alias("key"))
     pairs = keyed_q.join(keyed_terms, ["field", "key"]).drop("key").dropDuplicates(["qkey", "ctx", "node", "term"])
     cands = pairs.withColumn("distance", typing_distance(F.col("pattern"), F.col("term"))).filter(F.col("distance") <= F.col("edits"))
     cands = cands.withColumn(
