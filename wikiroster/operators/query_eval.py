@@ -14,7 +14,9 @@ Each kind of leaf becomes one join against the index:
   fuzzy     terms whose beginning shares a deletion key with the word's (exact for <= 2 edits)
   range     terms bucketed by first character, then compared
   all       every document
-Boolean nodes are then combined bottom-up, one level of nesting at a time.
+Clauses that queries share are answered once.  Boolean nodes are then combined
+bottom-up, one level of nesting at a time, for the documents that can be among
+the best of a query (see ``contenders``).
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from wikiroster.operators.index import SearchIndex
 FUZZY_PREFIX = 16
 
 HIT_COLUMNS = ["qkey", "ctx", "node", "doc_id", "score"]
+#: What a clause asks for, wherever it stands in a query.
+CLAUSE_COLUMNS = ["kind", "field", "terms", "pattern", "slop", "edits", "lo", "hi", "inc_lo", "inc_hi", "like", "pieces"]
 _BLOCK = 3
 
 
@@ -351,19 +355,102 @@ def combine(nodes_ctx: DataFrame, leaves: DataFrame, max_depth: int) -> DataFram
     return computed.filter(F.col("node") == 0).select("qkey", "ctx", "doc_id", "score")
 
 
-def evaluate(index: SearchIndex, parsed: DataFrame, fields: list[str], leaf_store=None) -> DataFrame:
+def same_clauses(asked: DataFrame) -> DataFrame:
+    """(qkey, lead): the smallest query with the same set of clauses, from the clauses of each query (qkey, clause)."""
+    sets = asked.groupBy("qkey").agg(F.array_sort(F.collect_set("clause")).alias("_set"))
+    return sets.join(sets.groupBy("_set").agg(F.min("qkey").alias("lead")), "_set").select("qkey", "lead")
+
+
+def widest_clauses(asked: DataFrame, hits: DataFrame) -> DataFrame:
+    """(lead, widest, n): the clause of each query with the most documents, and their number.
+
+    ``asked`` lists the distinct clauses of each query (lead, clause) and ``hits`` their documents (clause, doc_id).
+    """
+    sizes = hits.groupBy("clause").agg(F.count(F.lit(1)).alias("n"))
+    per_query = asked.join(sizes, "clause").groupBy("lead").agg(F.max(F.struct("n", "clause")).alias("_most"))
+    return per_query.select("lead", F.col("_most.clause").alias("widest"), F.col("_most.n").alias("n"))
+
+
+def other_documents(asked: DataFrame, hits: DataFrame, widest: DataFrame) -> DataFrame:
+    """(lead, doc_id, clauses, in_widest): documents of all clauses but the widest, how many of those each
+    document matches, and whether it matches the widest too."""
+    rest = asked.join(widest.select("lead", "widest"), "lead").filter(F.col("clause") != F.col("widest"))
+    found = rest.join(hits.select("clause", "doc_id"), "clause").groupBy("lead", "widest", "doc_id").agg(
+        F.count(F.lit(1)).alias("clauses")
+    )
+    wide = hits.select(F.col("clause").alias("widest"), "doc_id", F.lit(True).alias("_in"))
+    return found.join(wide, ["widest", "doc_id"], "left").select("lead", "doc_id", "clauses", F.col("_in").isNotNull().alias("in_widest"))
+
+
+def contenders(asked: DataFrame, hits: DataFrame, best: int, store, whole: DataFrame | None = None) -> DataFrame:
+    """(qkey, and the columns of ``hits``): all hits of the documents that can be among the ``best`` of a query.
+
+    ``asked`` lists the clauses of each query (qkey, clause), and ``hits`` has one row (clause, doc_id, score) per
+    clause and document.  These documents are the ones that match two clauses or more and, as the others rank
+    the way their only clause ranks them, the first ``best`` of each clause that match no other one.  If m of a
+    clause's documents match another, those are among its first ``best`` + m.  A common word is so ranked
+    once, however many queries hold it.  Queries in ``whole`` (qkey) keep every document.
+    """
+    leads = store(same_clauses(asked), "same_clauses")
+    sets = asked.join(leads.select(F.col("lead").alias("qkey")).distinct(), "qkey", "left_semi")
+    sets = store(sets.select(F.col("qkey").alias("lead"), "clause").distinct(), "clause_sets")
+    several = other_documents(sets, hits, widest_clauses(sets, hits)).filter((F.col("clauses") > 1) | F.col("in_widest"))
+    columns = ["lead", *hits.columns]
+    several = store(several.select("lead", "doc_id").join(sets, "lead").join(hits, ["clause", "doc_id"]).select(*columns), "several")
+
+    reach = sets.join(several.groupBy("lead", "clause").agg(F.count(F.lit(1)).alias("_m")), ["lead", "clause"], "left")
+    reach = reach.withColumn("upto", F.coalesce("_m", F.lit(0)) + best)
+    if whole is not None:
+        every = leads.join(whole, "qkey", "left_semi").select("lead", F.lit(True).alias("_whole")).distinct()
+        sizes = hits.groupBy("clause").agg(F.count(F.lit(1)).alias("n"))
+        reach = reach.join(every, "lead", "left").join(sizes, "clause")
+        reach = reach.withColumn("upto", F.when(F.col("_whole"), F.col("n")).otherwise(F.col("upto")))
+    # Places meet queries by powers of two, so that a query reads at most twice the places it needs.
+    power = lambda c: F.floor(F.log2(c)).cast("int")
+    order = Window.partitionBy("clause").orderBy(S.rank_score().desc(), F.col("doc_id"))
+    places = hits.join(reach.groupBy("clause").agg(F.max("upto").alias("_deepest")), "clause").withColumn(
+        "place", F.row_number().over(order)
+    )
+    places = places.filter(F.col("place") <= F.col("_deepest")).withColumn("power", power(F.col("place")))
+    reach = reach.select("lead", "clause", "upto", F.explode(F.sequence(F.lit(0), power(F.col("upto")))).alias("power"))
+    first = reach.join(places, ["clause", "power"]).filter(F.col("place") <= F.col("upto"))
+    first = first.join(several.select("lead", "doc_id").distinct(), ["lead", "doc_id"], "left_anti")
+    return leads.join(several.unionByName(first.select(*columns)), "lead").drop("lead")
+
+
+def clause_hits(index: SearchIndex, clauses: DataFrame, fields: list[str]) -> DataFrame:
+    """(clause, doc_id, score, parts): the documents of each clause; ``parts`` are the scores by default field ('' if none)."""
+    alone = clauses.select(F.col("clause").alias("qkey"), F.lit(0).alias("node"), F.lit(1.0).alias("boost"), *CLAUSE_COLUMNS)
+    return leaf_hits(index, with_contexts(alone, fields)).groupBy(F.col("qkey").alias("clause"), "doc_id").agg(
+        F.sum("score").alias("score"), F.collect_list(F.struct(F.col("ctx").alias("part"), F.col("score").alias("points"))).alias("parts")
+    )
+
+
+def evaluate(index: SearchIndex, parsed: DataFrame, fields: list[str], store, best: int | None = None) -> DataFrame:
     """(qkey, doc_id, score) for every matching document of every parsed query.
 
-    ``leaf_store`` may materialize the leaf hits (a function DataFrame -> DataFrame)
-    so that the nesting levels do not recompute them.
+    With ``best``, documents that cannot be among the best so many of their query may be missing.
+    ``store`` materializes a table under a name (a function (DataFrame, name) -> DataFrame).
     """
-    nodes = with_contexts(query_nodes(parsed), fields)
-    if leaf_store is not None:
-        nodes = leaf_store(nodes, "nodes")
-    leaves = leaf_hits(index, nodes)
-    if leaf_store is not None:
-        leaves = leaf_store(leaves, "leaf_hits")
+    said = F.when(F.col("kind") != "bool", F.to_json(F.struct(*CLAUSE_COLUMNS)))
+    nodes = query_nodes(parsed).withColumn("said", said)
+    distinct = nodes.filter(F.col("said").isNotNull()).dropDuplicates(["said"])
+    clauses = store(distinct.select("said", *CLAUSE_COLUMNS, F.monotonically_increasing_id().alias("clause")), "clauses")
+    nodes = store(with_contexts(nodes.join(clauses.select("said", "clause"), "said", "left").drop("said"), fields), "nodes")
+    hits = store(clause_hits(index, clauses, fields), "clause_hits")
+    by_default = F.col("field").isNull() & (F.col("kind") != "all")
+    leaves = nodes.filter(F.col("clause").isNotNull()).select(
+        "qkey", "ctx", "node", "clause", "boost", F.when(by_default, F.col("ctx")).otherwise("").alias("part")
+    )
+    if best is None:
+        found = leaves.select("qkey", "clause").distinct().join(hits, "clause")
+    else:
+        # Where a boost of 0 makes scores equal, documents do not rank as their clause ranks them.
+        level = nodes.filter(F.col("boost") == 0).select("qkey").distinct()
+        found = contenders(leaves.select("qkey", "clause").distinct(), hits, best, store, level)
+    scored = found.select("qkey", "clause", "doc_id", F.inline("parts")).join(leaves, ["qkey", "clause", "part"])
+    scored = store(scored.select("qkey", "ctx", "node", "doc_id", (F.col("points") * F.col("boost")).alias("score")), "leaf_hits")
     row = nodes.agg(F.max("depth").alias("d")).first()
     max_depth = int(row["d"]) if row and row["d"] is not None else 0
-    root = combine(nodes, leaves, max_depth)
+    root = combine(nodes, scored, max_depth)
     return root.groupBy("qkey", "doc_id").agg(F.sum("score").alias("score"))

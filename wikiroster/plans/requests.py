@@ -3,8 +3,9 @@
 Requests are de-duplicated twice: by request_id (a request logged twice is
 one request) and by query text, so a text typed by a tenth of all users is
 scored once and joined back to its requests afterwards.  All requests are
-answered together as joins between their terms and the stored postings; the
-per-text top ten uses a ranking window that Spark limits on the map side.
+answered together: each of their words and clauses is matched once with the
+stored postings, and a text then meets only documents that can be among its
+best.  The per-text top ten uses a ranking window that Spark limits on the map side.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from wikiroster.functions.text import tokens
 from wikiroster.operators import index as I
 from wikiroster.operators import search as S
 from wikiroster.operators.extract import computed_once
+from wikiroster.operators.query_eval import contenders, evaluate, other_documents, same_clauses, widest_clauses
 from wikiroster.plans import inputs
 from wikiroster.plans.people_search import enriched_people_index
+from wikiroster.session import scratch_path, stored
 
 # Letters, combining marks, decimal digits and white space only.
 PLAIN_TEXT = r"(?U)^[\p{L}\p{M}\p{Nd}\s]*$"
@@ -42,22 +45,50 @@ def plain_requests(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests).filter(is_plain(F.col("query_text")))
 
 
-def score_texts(index: I.SearchIndex, texts: DataFrame) -> DataFrame:
-    """(query_text, doc_id, score): any-word BM25 over all fields; a word given twice counts twice."""
-    qterms = texts.select("query_text", F.explode(tokens(F.col("query_text"))).alias("term")).groupBy(
-        "query_text", "term"
-    ).agg(F.count(F.lit(1)).alias("qtf"))
-    wanted = qterms.select("term").distinct()
+def text_words(texts: DataFrame) -> DataFrame:
+    """(qkey, clause, qtf): the distinct words of each query text and how often it holds them."""
+    words = texts.select(F.col("query_text").alias("qkey"), F.explode(tokens(F.col("query_text"))).alias("clause"))
+    return words.groupBy("qkey", "clause").agg(F.count(F.lit(1)).alias("qtf"))
+
+
+def word_hits(index: I.SearchIndex, words: DataFrame) -> DataFrame:
+    """(clause, doc_id, score): BM25 of each word over all fields of a document."""
+    wanted = words.select(F.col("clause").alias("term")).distinct()
     stats = (
         index.terms.join(wanted, "term", "left_semi")
         .join(F.broadcast(index.field_stats.select("field", "n_docs", "avgdl")), "field")
         .select("field", "term", "avgdl", S.idf(F.col("n_docs"), F.col("df")).alias("idf"))
     )
-    postings = index.postings.join(wanted, "term", "left_semi").join(stats, ["field", "term"])
-    scored = postings.select(
-        "field", "term", "doc_id", S.bm25(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avgdl")).alias("bm25")
-    ).join(qterms, "term")
-    return scored.groupBy("query_text", "doc_id").agg(F.sum(F.col("bm25") * F.col("qtf")).alias("score"))
+    bm25 = S.bm25(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avgdl"))
+    return index.postings.join(stats, ["field", "term"]).groupBy(F.col("term").alias("clause"), "doc_id").agg(F.sum(bm25).alias("score"))
+
+
+def score_texts(index: I.SearchIndex, texts: DataFrame, best: int) -> DataFrame:
+    """(query_text, doc_id, score): any-word BM25 over all fields; a word given twice counts twice.
+
+    Has all documents that can be among the ``best`` of a text, and few others.
+    """
+    words = stored(text_words(texts), "request-words")
+    found = contenders(words, stored(word_hits(index, words), "word-hits"), best, stored)
+    return found.join(words, ["qkey", "clause"]).groupBy(F.col("qkey").alias("query_text"), "doc_id").agg(
+        F.sum(F.col("score") * F.col("qtf")).alias("score")
+    )
+
+
+def count_texts(index: I.SearchIndex, texts: DataFrame) -> DataFrame:
+    """(query_text, hits): documents with any word of each text; texts without one are missing.
+
+    These are the documents of its most widespread word, counted once for all texts, and those
+    that have only other words.
+    """
+    words = stored(text_words(texts), "request-words")
+    hits = stored(word_hits(index, words).select("clause", "doc_id"), "word-hits")
+    leads = stored(same_clauses(words), "same-words")
+    sets = words.join(leads.select(F.col("lead").alias("qkey")).distinct(), "qkey", "left_semi").select(F.col("qkey").alias("lead"), "clause")
+    widest = stored(widest_clauses(sets, hits), "widest-words")
+    more = other_documents(sets, hits, widest).groupBy("lead").agg(F.count_if(~F.col("in_widest")).alias("more"))
+    counted = widest.join(more, "lead", "left").select("lead", (F.col("n") + F.coalesce("more", F.lit(0))).alias("hits"))
+    return leads.join(counted, "lead").select(F.col("qkey").alias("query_text"), "hits")
 
 
 def top_per_text(scores: DataFrame, k: int = 10, key: str = "query_text") -> DataFrame:
@@ -67,15 +98,13 @@ def top_per_text(scores: DataFrame, k: int = 10, key: str = "query_text") -> Dat
 
 def answer_plain(index: I.SearchIndex, requests: DataFrame, k: int = 10) -> DataFrame:
     plain = plain_requests(requests)
-    top = top_per_text(score_texts(index, plain.select("query_text").distinct()), k)
+    top = top_per_text(score_texts(index, plain.select("query_text").distinct(), k), k)
     return plain.join(top, "query_text").select("request_id", "rank", "doc_id", "score")
 
 
 def count_plain(index: I.SearchIndex, requests: DataFrame) -> DataFrame:
     plain = plain_requests(requests)
-    hits = score_texts(index, plain.select("query_text").distinct()).groupBy("query_text").agg(
-        F.count(F.lit(1)).alias("hits")
-    )
+    hits = count_texts(index, plain.select("query_text").distinct())
     return plain.join(hits, "query_text", "left").select(
         "request_id", "issued_at", "query_text", F.coalesce("hits", F.lit(0)).cast("long").alias("hits")
     )
@@ -113,22 +142,25 @@ def parse_texts(texts: DataFrame) -> DataFrame:
     return trees.select(F.col("query_text").alias("qkey"), F.struct("tree.error", nodes).alias("parsed"))
 
 
-def score_requests(spark: SparkSession, index: I.SearchIndex, reqs: DataFrame, work_root: str) -> tuple[DataFrame, DataFrame]:
-    """(parsed texts, scores per text and document) for de-duplicated requests."""
-    from wikiroster.operators.query_eval import evaluate
+def score_requests(
+    spark: SparkSession, index: I.SearchIndex, reqs: DataFrame, work_root: str, best: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(parsed texts, scores per text and document) for de-duplicated requests.
 
+    With ``best``, documents that cannot be among the best so many of their text may be missing.
+    """
     store = _table_store(spark, work_root)
     parsed = store(parse_texts(reqs.select("query_text").distinct()), "parsed")
     # Field names: one row per index field, bounded by the record schema.
     fields = sorted(r["field"] for r in index.field_stats.select("field").collect())
-    scores = evaluate(index, parsed, fields, leaf_store=store)
+    scores = evaluate(index, parsed, fields, store, best)
     return parsed, scores.withColumnRenamed("qkey", "query_text")
 
 
 def answer_requests(spark: SparkSession, index: I.SearchIndex, requests: DataFrame, work_root: str, k: int = 10) -> DataFrame:
     """(request_id, rank, doc_id, score): each request's best k documents."""
     reqs = distinct_requests(requests)
-    _, scores = score_requests(spark, index, reqs, work_root)
+    _, scores = score_requests(spark, index, reqs, work_root, k)
     top = top_per_text(scores, k)
     return reqs.join(top, "query_text").select("request_id", "rank", "doc_id", "score")
 
@@ -136,7 +168,7 @@ def answer_requests(spark: SparkSession, index: I.SearchIndex, requests: DataFra
 def zero_hit(spark: SparkSession, index: I.SearchIndex, requests: DataFrame, work_root: str) -> DataFrame:
     """(request_id, issued_at, query_text, error): requests matching nothing; error set when unparsable."""
     reqs = distinct_requests(requests)
-    parsed, scores = score_requests(spark, index, reqs, work_root)
+    parsed, scores = score_requests(spark, index, reqs, work_root, best=1)
     matched = scores.select("query_text").distinct()
     errors = parsed.select(F.col("qkey").alias("query_text"), F.col("parsed.error").alias("error"))
     return (
@@ -148,16 +180,12 @@ def zero_hit(spark: SparkSession, index: I.SearchIndex, requests: DataFrame, wor
 
 def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten enriched people for every logged request, in the full query syntax."""
-    from wikiroster.session import scratch_path
-
     index = enriched_people_index(spark, tables_dir)
     return answer_requests(spark, index, inputs.search_requests(spark, tables_dir), scratch_path(spark, "batch-search"))
 
 
 def zero_hit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged requests that match no enriched person, including those that do not parse."""
-    from wikiroster.session import scratch_path
-
     index = enriched_people_index(spark, tables_dir)
     return zero_hit(spark, index, inputs.search_requests(spark, tables_dir), scratch_path(spark, "zero-hits"))
 
@@ -188,7 +216,6 @@ def read_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_batch_search(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests answered as the log arrives as a stream; each request_id answered once."""
-    from wikiroster.session import scratch_path
     from wikiroster.streaming.sources import stream_table
 
     base = scratch_path(spark, "stream-search")
