@@ -225,3 +225,7 @@ def test_lexicon_accepts_one_edit():
 
 def test_digest_of_nothing_is_stable():
     assert hashlib.sha256(repeats.without(b"abc", [[0, 3]])).hexdigest() == hashlib.sha256(b"").hexdigest()
+
+
+def test_fingerprints_travel_once_for_each_segment(spark):
+    assert len(spark.createDataFrame([(-1,)], "fingerprint long").select(simhash._segment_keys()).first()[0]) == 5

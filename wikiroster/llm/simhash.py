@@ -3,9 +3,9 @@
 Candidates are found by the pigeonring principle.  The 64 bits lie in five segments on a
 ring.  If two fingerprints differ in at most four bits, some segment starts a chain in
 which every run of l segments differs in at most 4 * l / 5 bits: the first segment is
-equal and the second differs in one bit at most.  Fingerprints therefore meet on the
-first segment and the second one with a single bit blanked, and the longer runs of the
-chain are tested before the full distance.
+equal and the second differs in one bit at most.  Fingerprints therefore travel once for
+each segment, to the others that share it.  There they meet on the second segment with a
+single bit blanked, and the longer runs of the chain are tested before the full distance.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from wikiroster.llm.components import components, local_forest
 SEGMENTS = (13, 13, 13, 13, 12)
 STARTS = (0, 13, 26, 39, 52)
 #: Fingerprints compared with each other at once; keys with more are split into blocks.
-BLOCK = 4096
-#: Fingerprints that one task gives their keys.
+BLOCK = 32768
+#: Fingerprints for each task that compares them.
 SPREAD = 50_000
 
 
@@ -66,15 +66,24 @@ def _segment(k: int) -> Column:
     return F.shiftrightunsigned("fingerprint", STARTS[k]).bitwiseAND((1 << SEGMENTS[k]) - 1)
 
 
-def _meeting_keys() -> Column:
-    """One key for each segment and blanked bit of the next segment on the ring."""
-    keys = []
-    for k in range(5):
-        after = (k + 1) % 5
-        for bit in range(SEGMENTS[after]):
-            blanked = _segment(after).bitwiseAND(~(1 << bit))
-            keys.append(F.shiftleft(_segment(k), 13).bitwiseOR(blanked).bitwiseOR(F.lit((k * 16 + bit) << 26)))
-    return F.array(*keys)
+def _segment_keys() -> Column:
+    """One key for each segment: its number and its bits."""
+    return F.array(*[_segment(k).bitwiseOR(F.lit(k << 13)) for k in range(5)])
+
+
+def _meeting_places(first: np.ndarray, run: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and fingerprints that meet under them: one for each blanked bit of the segment after ``first``.
+
+    Only rows of the same ``run`` meet; ``first`` never falls from one run to the next.
+    """
+    after = (first + 1) % 5
+    widths = np.array(SEGMENTS)[after]
+    segment = (prints >> np.array(STARTS, np.uint64)[after]).astype(np.int64) & ((1 << widths) - 1)
+    rows = [np.flatnonzero(widths > bit) for bit in range(max(SEGMENTS))]
+    places = np.concatenate([((run[r] * 16 + bit) << 13) | (segment[r] & ~(1 << bit)) for bit, r in enumerate(rows)])
+    order = np.argsort(places)
+    places, row = places[order], np.concatenate(rows)[order]
+    return (first[row] << 30) + np.cumsum(np.diff(places, prepend=-1) != 0), prints[row]
 
 
 def _close(a: np.ndarray, b: np.ndarray, first: np.ndarray, distance: int) -> np.ndarray:
@@ -122,14 +131,14 @@ def near_pairs(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.
 def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """Links (a, b) connecting all fingerprints that differ in at most ``distance`` bits, up to 4.
 
-    Takes distinct fingerprints.  Every pair meets under at least one key; a key shared by
+    Takes distinct fingerprints.  Every pair shares at least one segment; a segment shared by
     more than BLOCK fingerprints is split into pairs of blocks, which different tasks compare.
     """
     if not 0 <= distance <= 4:
         raise ValueError("the segments allow distances from 0 to 4")
-    # Each fingerprint becomes many rows, so even a small table is worth many tasks.
+    # Comparing takes long for the size of the table, so even a small one is worth many tasks.
     tasks = 1 + prints.count() // SPREAD
-    keyed = prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(_meeting_keys()).alias("key"))
+    keyed = prints.select("fingerprint", F.explode(_segment_keys()).alias("key"))
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
     crowded = crowded.select("key", F.ceil(F.col("n") / (BLOCK // 2)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("fingerprint"), "parts").cast("int")
@@ -154,11 +163,11 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
             if ready:
                 run = np.cumsum(np.concatenate(([0], (np.diff(key[:ready]) != 0) | (np.diff(block[:ready]) != 0))))
                 prints_ = rest["fingerprint"].to_numpy()[:ready].view(np.uint64)
-                a, b = near_pairs((key[:ready] >> 30 << 30) + run, prints_, distance)
+                a, b = near_pairs(*_meeting_places(key[:ready] >> 13, run, prints_), distance)
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
                 rest = rest.slice(ready)
 
-    dealt = placed.repartition("key", "block").sortWithinPartitions("key", "block")
+    dealt = placed.repartition(tasks, "key", "block").sortWithinPartitions("key", "block")
     return dealt.mapInArrow(linked, "a long, b long")
 
 
