@@ -227,3 +227,13 @@ def swap_variants(word):
     ones = [(swap(word, i), i) for i in range(len(word) - 1)]
     twos = [(swap(v, j), 2) for v, i in ones for j in range(i + 2, len(word) - 1)]
     return [(word, 0), *((v, 1) for v, _ in ones), *twos]
+
+
+def test_postings_do_not_depend_on_how_many_tokens_are_cut_at_once(spark, monkeypatch):
+    rows = [(1, "b a b"), (2, "c"), (3, "!"), (4, "A a é a b")]
+    fields = I.to_fields(spark.createDataFrame(rows, "id long, text string").coalesce(1), "id")
+    expected = [("text", "a", 1, 1, [1], 3), ("text", "a", 4, 3, [0, 1, 3], 5), ("text", "b", 1, 2, [0, 2], 3),
+                ("text", "b", 4, 1, [4], 5), ("text", "c", 2, 1, [0], 1), ("text", "é", 4, 1, [2], 5)]
+    for tokens in (1, 4, 1_000_000):
+        monkeypatch.setattr(I, "TOKENS", tokens)
+        assert sorted(tuple(r) for r in I.build_postings(fields).collect()) == expected

@@ -2,9 +2,8 @@
 
 Records become (doc_id, field, value) entries, values become lower-cased word
 tokens with positions, and tokens become postings.  Because every token of a
-(document, field) comes from one input row, the grouping into postings is
-combined on the map side before it shuffles on (field, term, doc_id); no term's
-postings are ever gathered into one row.
+(document, field) comes from one input row, postings are built without a shuffle;
+no term's postings are ever gathered into one row.
 
 Tables:
   docs         doc_id and the stored record columns
@@ -19,9 +18,13 @@ term knows the ranges that hold it: ``part`` of a posting, ``parts`` of a term.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiroster.functions.text import tokens
@@ -29,7 +32,8 @@ from wikiroster.sources.fs import exists, remove
 
 #: Postings in a range, and terms in a file of the stored terms.
 RANGE, TERMS = 1_000_000, 5_000_000
-
+#: Tokens that are cut into postings at once.
+TOKENS = 1_000_000
 
 POSTING_COLUMNS = ["field", "term", "doc_id", "tf", "positions", "dl"]
 
@@ -63,52 +67,45 @@ def tokenize(fields: DataFrame) -> DataFrame:
     )
 
 
-def with_postings(df: DataFrame, toks: str, out: str = "_postings") -> DataFrame:
-    """Adds ``out``: struct(term, tf, positions) per distinct term of the array column ``toks``.
-
-    The (term, position) pairs are sorted and cut where the term changes, all
-    inside one row: O(n log n) per value, with no shuffle and no aggregation.
-    Each step is its own column, so the lambdas read arrays instead of
-    recomputing them.
-    """
-    pairs = F.array_sort(F.transform(toks, lambda t, i: F.struct(t.alias("term"), i.cast("int").alias("pos"))))
-    df = df.withColumn("_pairs", pairs)
-    p = F.col("_pairs")
-    n = F.size(p)
-    starts = F.filter(
-        F.sequence(F.lit(1), n),
-        lambda i: (i == 1) | (F.element_at(p, i)["term"] != F.element_at(p, F.greatest(i - 1, F.lit(1)))["term"]),
-    )
-    df = df.withColumn("_starts", starts)
-    st = F.col("_starts")
-
-    def posting(s: Column, k: Column) -> Column:
-        end = F.coalesce(F.try_element_at(st, k + 2), n + 1)
-        tf = end - s
-        return F.struct(
-            F.element_at(p, s)["term"].alias("term"),
-            tf.cast("int").alias("tf"),
-            F.transform(F.slice(p, s, tf), lambda x: x["pos"]).alias("positions"),
-        )
-
-    return df.withColumn(out, F.transform(st, posting)).drop("_pairs", "_starts")
-
-
 def build_postings(fields: DataFrame) -> DataFrame:
     """Postings: per field, term and document the frequency, sorted positions and length.
 
     Every token of a (document, field) comes from one entry, so postings are
-    built row by row: the only shuffle of an index build is the one that lays
+    built entry by entry: the only shuffle of an index build is the one that lays
     out the stored tables.
     """
-    toks = fields.select("doc_id", "field", tokens(F.col("value")).alias("_toks"))
-    toks = toks.select("doc_id", "field", "_toks", F.size("_toks").cast("int").alias("dl")).filter(F.col("dl") > 0)
-    rows = with_postings(toks, "_toks")
-    # The outer form keeps Spark from inferring a size filter that would
-    # recompute the arrays below the generator; every array here is non-empty.
-    return rows.select("field", "doc_id", "dl", F.inline_outer("_postings")).select(
-        "field", "term", "doc_id", "tf", "positions", "dl"
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Postings of entries (doc_id, field, tokens), about a million tokens at a time."""
+        for batch in batches:
+            ends = np.cumsum(pc.list_value_length(batch["tokens"]).to_numpy())
+            start = 0
+            while start < batch.num_rows:
+                base = ends[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(ends, base + TOKENS, side="right")))
+                entries, sizes = batch.slice(start, end - start), np.diff(ends[start:end], prepend=base)
+                start = end
+                words = entries["tokens"].flatten().dictionary_encode()
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                position = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                # A stable sort keeps the positions of a word in order.
+                key = row * len(words.dictionary) + words.indices.to_numpy()
+                order = np.argsort(key, kind="stable")
+                first = np.flatnonzero(np.diff(key[order], prepend=-1))
+                bounds = np.append(first, len(order))
+                rows = row[order[first]]
+                columns = {
+                    "field": entries["field"].take(pa.array(rows)),
+                    "term": words.dictionary.take(words.indices.take(pa.array(order[first]))),
+                    "doc_id": entries["doc_id"].take(pa.array(rows)),
+                    "tf": pa.array(np.diff(bounds), pa.int32()),
+                    "positions": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(position[order], pa.int32())),
+                    "dl": pa.array(sizes[rows], pa.int32()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    entries = fields.select("doc_id", "field", tokens(F.col("value")).alias("tokens"))
+    return entries.mapInArrow(cut, "field string, term string, doc_id long, tf int, positions array<int>, dl int")
 
 
 def term_stats(postings: DataFrame) -> DataFrame:
