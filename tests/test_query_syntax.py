@@ -5,6 +5,7 @@ import pytest
 from tests.builders import parse_query
 from tests.test_search import ODD_RECORDS
 from wikiroster.operators import index as I
+from wikiroster.operators import query_eval
 from wikiroster.operators import search as S
 from wikiroster.plans import requests as Q
 
@@ -125,3 +126,21 @@ def test_unusual_requests_are_answered_with_the_others(spark, tmp_path):
     log = [wide, "/o'neil/", r"/a\.b/", swapped, long_word + "abc~", nested, r"jazz\?*", "/a[[]/", "two"]
     found = {text: set(docs) for text, docs in run(spark, index, log, tmp_path).items()}
     assert found == {wide: {1, 3}, "/o'neil/": {1}, r"/a\.b/": {2}, swapped: {2}, nested: {1, 3}, "two": {3}}
+
+
+@pytest.mark.parametrize("many", [2, 100])
+def test_documents_shared_by_clauses_of_a_query(spark, monkeypatch, many):
+    monkeypatch.setattr(query_eval, "MANY", many)
+    asked = {"a": {1, 2}, "b": {1, 2, 3}, "c": {3}, "d": {2, 4, 5, 6}}
+    held = {10: {1, 2, 3}, 11: {1}, 12: {2, 4, 5}, 13: {3, 6}, 14: {1, 2, 3, 4, 5, 6}}
+    sets = spark.createDataFrame([(q, c) for q, cs in asked.items() for c in cs], "lead string, clause long")
+    hits = spark.createDataFrame([(c, d) for d, cs in held.items() for c in cs], "clause long, doc_id long")
+    found = sorted(tuple(r) for r in query_eval.shared_documents(sets, hits).collect())
+    assert found == sorted((q, d, len(a & h)) for q, a in asked.items() for d, h in held.items() if len(a & h) > 1)
+
+
+def test_hit_counts_of_plain_requests(spark, odd_index):
+    texts = ["jazz singer", "Poet poet", "male jazz poet painter", "nothing here", "nothing male"]
+    reqs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "request_id bigint, query_text string, issued_at timestamp")
+    counted = {r["query_text"]: r["hits"] for r in Q.count_plain(odd_index, reqs).collect()}
+    assert counted == {t: len(as_dict(S.across_fields(S.match_terms(odd_index, t.lower().split())))) for t in texts}

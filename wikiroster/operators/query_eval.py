@@ -35,6 +35,8 @@ HIT_COLUMNS = ["qkey", "ctx", "node", "doc_id", "score"]
 #: What a clause asks for, wherever it stands in a query.
 CLAUSE_COLUMNS = ["kind", "field", "terms", "pattern", "slop", "edits", "lo", "hi", "inc_lo", "inc_hi", "like", "pieces"]
 _BLOCK = 3
+#: Clauses of a query, or of those a document matches, that are taken in pairs.
+MANY = 100
 
 
 def query_nodes(parsed: DataFrame) -> DataFrame:
@@ -361,25 +363,38 @@ def same_clauses(asked: DataFrame) -> DataFrame:
     return sets.join(sets.groupBy("_set").agg(F.min("qkey").alias("lead")), "_set").select("qkey", "lead")
 
 
-def widest_clauses(asked: DataFrame, hits: DataFrame) -> DataFrame:
-    """(lead, widest, n): the clause of each query with the most documents, and their number.
+def _pairs(sets: DataFrame, owner: str) -> DataFrame:
+    """(owner, a, b): every two clauses of the same owner, the smaller one first."""
+    lists = sets.groupBy(owner).agg(F.array_sort(F.collect_set("clause")).alias("_all")).filter(F.size("_all") > 1)
+    firsts = lists.select(owner, "_all", F.posexplode("_all").alias("_i", "a"))
+    return firsts.select(owner, "a", F.explode(F.slice("_all", F.col("_i") + 2, F.size("_all"))).alias("b"))
+
+
+def shared_documents(asked: DataFrame, hits: DataFrame) -> DataFrame:
+    """(lead, doc_id, clauses): documents that match two or more clauses of a query, and how many they match.
 
     ``asked`` lists the distinct clauses of each query (lead, clause) and ``hits`` their documents (clause, doc_id).
+    The pairs of clauses that a document matches meet the pairs that queries ask for.  A document so meets only
+    queries it answers twice, and a common word's documents are not repeated for every query that holds it.
+    Queries of many clauses, and documents that match many, would make too many pairs and are joined by clause.
     """
-    sizes = hits.groupBy("clause").agg(F.count(F.lit(1)).alias("n"))
-    per_query = asked.join(sizes, "clause").groupBy("lead").agg(F.max(F.struct("n", "clause")).alias("_most"))
-    return per_query.select("lead", F.col("_most.clause").alias("widest"), F.col("_most.n").alias("n"))
+    long = asked.groupBy("lead").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > MANY).select("lead")
+    short = asked.join(long, "lead", "left_anti")
+    paired = short.join(short.groupBy("lead").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("lead"), "lead", "left_semi")
+    found = hits.join(paired.select("clause").distinct(), "clause", "left_semi").select("clause", "doc_id")
+    rich = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > MANY).select("doc_id")
+    # A document that matches k clauses of a query meets it k * (k - 1) / 2 times.
+    clauses = F.round((1 + F.sqrt(1 + 8 * F.count(F.lit(1)))) / 2).cast("long").alias("clauses")
+    met = _pairs(found.join(rich, "doc_id", "left_anti"), "doc_id").join(_pairs(paired, "lead"), ["a", "b"])
+    by_pair = met.groupBy("lead", "doc_id").agg(clauses)
 
+    def by_clause(sets: DataFrame, documents: DataFrame) -> DataFrame:
+        counted = sets.join(documents, "clause").groupBy("lead", "doc_id").agg(F.count(F.lit(1)).alias("clauses"))
+        return counted.filter(F.col("clauses") > 1)
 
-def other_documents(asked: DataFrame, hits: DataFrame, widest: DataFrame) -> DataFrame:
-    """(lead, doc_id, clauses, in_widest): documents of all clauses but the widest, how many of those each
-    document matches, and whether it matches the widest too."""
-    rest = asked.join(widest.select("lead", "widest"), "lead").filter(F.col("clause") != F.col("widest"))
-    found = rest.join(hits.select("clause", "doc_id"), "clause").groupBy("lead", "widest", "doc_id").agg(
-        F.count(F.lit(1)).alias("clauses")
-    )
-    wide = hits.select(F.col("clause").alias("widest"), "doc_id", F.lit(True).alias("_in"))
-    return found.join(wide, ["widest", "doc_id"], "left").select("lead", "doc_id", "clauses", F.col("_in").isNotNull().alias("in_widest"))
+    of_rich = by_clause(paired, found.join(rich, "doc_id", "left_semi"))
+    of_long = by_clause(asked.join(long, "lead", "left_semi"), hits.select("clause", "doc_id"))
+    return by_pair.unionByName(of_rich).unionByName(of_long)
 
 
 def contenders(asked: DataFrame, hits: DataFrame, best: int, store, whole: DataFrame | None = None) -> DataFrame:
@@ -394,7 +409,7 @@ def contenders(asked: DataFrame, hits: DataFrame, best: int, store, whole: DataF
     leads = store(same_clauses(asked), "same_clauses")
     sets = asked.join(leads.select(F.col("lead").alias("qkey")).distinct(), "qkey", "left_semi")
     sets = store(sets.select(F.col("qkey").alias("lead"), "clause").distinct(), "clause_sets")
-    several = other_documents(sets, hits, widest_clauses(sets, hits)).filter((F.col("clauses") > 1) | F.col("in_widest"))
+    several = shared_documents(sets, hits)
     columns = ["lead", *hits.columns]
     several = store(several.select("lead", "doc_id").join(sets, "lead").join(hits, ["clause", "doc_id"]).select(*columns), "several")
 

@@ -18,7 +18,7 @@ from wikiroster.functions.text import tokens
 from wikiroster.operators import index as I
 from wikiroster.operators import search as S
 from wikiroster.operators.extract import computed_once
-from wikiroster.operators.query_eval import contenders, evaluate, other_documents, same_clauses, widest_clauses
+from wikiroster.operators.query_eval import contenders, evaluate, same_clauses, shared_documents
 from wikiroster.plans import inputs
 from wikiroster.plans.people_search import enriched_people_index
 from wikiroster.session import scratch_path, stored
@@ -78,16 +78,16 @@ def score_texts(index: I.SearchIndex, texts: DataFrame, best: int) -> DataFrame:
 def count_texts(index: I.SearchIndex, texts: DataFrame) -> DataFrame:
     """(query_text, hits): documents with any word of each text; texts without one are missing.
 
-    These are the documents of its most widespread word, counted once for all texts, and those
-    that have only other words.
+    These are the documents of each of its words, less those counted before for another word.
     """
     words = stored(text_words(texts), "request-words")
     hits = stored(word_hits(index, words).select("clause", "doc_id"), "word-hits")
     leads = stored(same_clauses(words), "same-words")
     sets = words.join(leads.select(F.col("lead").alias("qkey")).distinct(), "qkey", "left_semi").select(F.col("qkey").alias("lead"), "clause")
-    widest = stored(widest_clauses(sets, hits), "widest-words")
-    more = other_documents(sets, hits, widest).groupBy("lead").agg(F.count_if(~F.col("in_widest")).alias("more"))
-    counted = widest.join(more, "lead", "left").select("lead", (F.col("n") + F.coalesce("more", F.lit(0))).alias("hits"))
+    sets = stored(sets, "word-sets")
+    each = sets.join(hits.groupBy("clause").agg(F.count(F.lit(1)).alias("n")), "clause").groupBy("lead").agg(F.sum("n").alias("n"))
+    again = shared_documents(sets, hits).groupBy("lead").agg(F.sum(F.col("clauses") - 1).alias("again"))
+    counted = each.join(again, "lead", "left").select("lead", (F.col("n") - F.coalesce("again", F.lit(0))).alias("hits"))
     return leads.join(counted, "lead").select(F.col("qkey").alias("query_text"), "hits")
 
 
