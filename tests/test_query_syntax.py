@@ -128,6 +128,13 @@ def test_unusual_requests_are_answered_with_the_others(spark, tmp_path):
     assert found == {wide: {1, 3}, "/o'neil/": {1}, r"/a\.b/": {2}, swapped: {2}, nested: {1, 3}, "two": {3}}
 
 
+def test_parsing_is_spread_by_the_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(Q, "TEXTS", 2)
+    texts = spark.createDataFrame([(f"poet {i}",) for i in range(6)], "query_text string").coalesce(1)
+    parsed = Q.parse_texts(texts)
+    assert parsed.rdd.getNumPartitions() == 4 and parsed.count() == 6
+
+
 @pytest.mark.parametrize("many", [2, 100])
 def test_documents_shared_by_clauses_of_a_query(spark, monkeypatch, many):
     monkeypatch.setattr(query_eval, "MANY", many)

@@ -35,6 +35,8 @@ HIT_COLUMNS = ["qkey", "ctx", "node", "doc_id", "score"]
 #: What a clause asks for, wherever it stands in a query.
 CLAUSE_COLUMNS = ["kind", "field", "terms", "pattern", "slop", "edits", "lo", "hi", "inc_lo", "inc_hi", "like", "pieces"]
 _BLOCK = 3
+#: Clauses that one task compares with terms.
+CLAUSES = 2000
 #: Clauses of a query, or of those a document matches, that are taken in pairs.
 MANY = 100
 
@@ -130,6 +132,11 @@ def phrase_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, size: int) -> DataFrame:
+    """The same rows, about ``size`` in each task: few bytes can be much work, and Spark joins tasks by their bytes."""
+    return rows.repartition(rows.count() // size + 1)
+
+
 def _matched_terms_blocked(index: SearchIndex, q: DataFrame, cond) -> DataFrame:
     """(leaf columns..., term) for leaves q with a literal ``block`` and its ``side``.
 
@@ -436,7 +443,7 @@ def contenders(asked: DataFrame, hits: DataFrame, best: int, store, whole: DataF
 def clause_hits(index: SearchIndex, clauses: DataFrame, fields: list[str]) -> DataFrame:
     """(clause, doc_id, score, parts): the documents of each clause; ``parts`` are the scores by default field ('' if none)."""
     alone = clauses.select(F.col("clause").alias("qkey"), F.lit(0).alias("node"), F.lit(1.0).alias("boost"), *CLAUSE_COLUMNS)
-    return leaf_hits(index, with_contexts(alone, fields)).groupBy(F.col("qkey").alias("clause"), "doc_id").agg(
+    return leaf_hits(index, with_contexts(spread(alone, CLAUSES), fields)).groupBy(F.col("qkey").alias("clause"), "doc_id").agg(
         F.sum("score").alias("score"), F.collect_list(F.struct(F.col("ctx").alias("part"), F.col("score").alias("points"))).alias("parts")
     )
 

@@ -18,7 +18,7 @@ from wikiroster.functions.text import tokens
 from wikiroster.operators import index as I
 from wikiroster.operators import search as S
 from wikiroster.operators.extract import computed_once
-from wikiroster.operators.query_eval import contenders, evaluate, same_clauses, shared_documents
+from wikiroster.operators.query_eval import contenders, evaluate, same_clauses, shared_documents, spread
 from wikiroster.plans import inputs
 from wikiroster.plans.people_search import enriched_people_index
 from wikiroster.session import scratch_path, stored
@@ -27,6 +27,8 @@ from wikiroster.session import scratch_path, stored
 PLAIN_TEXT = r"(?U)^[\p{L}\p{M}\p{Nd}\s]*$"
 # An upper-case boolean operator written as a word.
 UPPER_OPERATOR = r"(?U)(?:^|\s)(?:AND|OR|NOT)(?=\s|$)"
+#: Query texts that one task parses.
+TEXTS = 500
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def _table_store(spark: SparkSession, root: str):
 
 def parse_texts(texts: DataFrame) -> DataFrame:
     """(qkey, parsed) for distinct query texts; ``parsed`` holds an error or the nodes of the query."""
-    items = computed_once(texts, ["query_text"], [query_items(F.col("query_text")).alias("items")])
+    items = computed_once(spread(texts, TEXTS), ["query_text"], [query_items(F.col("query_text")).alias("items")])
     trees = items.withColumn("tree", query_tree(F.col("items")))
     nodes = query_nodes(F.col("tree.tree"), F.col("items")).alias("nodes")
     return trees.select(F.col("query_text").alias("qkey"), F.struct("tree.error", nodes).alias("parsed"))
