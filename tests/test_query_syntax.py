@@ -1,6 +1,7 @@
 """The full query syntax: parser cases and evaluation checked against the single-form operators."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import parse_query
 from tests.test_search import ODD_RECORDS
@@ -135,6 +136,18 @@ def test_parsing_is_spread_by_the_number_of_texts(spark, monkeypatch):
     assert parsed.rdd.getNumPartitions() == 4 and parsed.count() == 6
 
 
+def test_a_wildcard_meets_only_terms_that_share_its_longer_end(spark, monkeypatch, tmp_path):
+    names = ["painter", "pastern", "pointer", "pa", "winter"]
+    index = I.build_index(spark.createDataFrame(list(enumerate(names)), "doc_id bigint, name string"), "doc_id")
+    assert {t: set(d) for t, d in run(spark, index, ["pa?nter", "p*", "*inter", "pain*r"], tmp_path).items()} == {
+        "pa?nter": {0}, "p*": {0, 1, 2, 3}, "*inter": {0, 2, 4}, "pain*r": {0}
+    }
+    blocked = query_eval._matched_terms_blocked
+    monkeypatch.setattr(query_eval, "_matched_terms_blocked", lambda index, q, cond: blocked(index, q, F.lit(True)))
+    # Without the final comparison, the terms that a pattern is compared with are left.
+    assert set(run(spark, index, ["pa?nter"], tmp_path)["pa?nter"]) == {0, 2, 4}
+
+
 @pytest.mark.parametrize("many", [2, 100])
 def test_documents_shared_by_clauses_of_a_query(spark, monkeypatch, many):
     monkeypatch.setattr(query_eval, "MANY", many)

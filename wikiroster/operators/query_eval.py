@@ -9,7 +9,7 @@ everything, are evaluated once.
 Each kind of leaf becomes one join against the index:
   term      postings of the analyzed words (BM25, any word)
   phrase    postings of every word, positions compared per document field
-  wildcard  terms blocked on their first (or last) characters, then LIKE
+  wildcard  terms blocked on their first or last characters, then LIKE
   regex     terms blocked on a literal prefix when there is one, then RLIKE
   fuzzy     terms whose beginning shares a deletion key with the word's (exact for <= 2 edits)
   range     terms bucketed by first character, then compared
@@ -34,7 +34,8 @@ FUZZY_PREFIX = 16
 HIT_COLUMNS = ["qkey", "ctx", "node", "doc_id", "score"]
 #: What a clause asks for, wherever it stands in a query.
 CLAUSE_COLUMNS = ["kind", "field", "terms", "pattern", "slop", "edits", "lo", "hi", "inc_lo", "inc_hi", "like", "pieces"]
-_BLOCK = 3
+#: Characters of a pattern's literal text, at most, by which it finds its terms.
+_BLOCK = 6
 #: Clauses that one task compares with terms.
 CLAUSES = 2000
 #: Clauses of a query, or of those a document matches, that are taken in pairs.
@@ -137,12 +138,25 @@ def spread(rows: DataFrame, size: int) -> DataFrame:
     return rows.repartition(rows.count() // size + 1)
 
 
+def _block_keys(term: Column, side: str, length: int) -> Column:
+    """The keys (side, kl, k) of one kind under which a term is found."""
+    if side == "p":
+        keys = F.array(F.substring(term, 1, length))
+    elif side == "s":
+        keys = F.array(F.substring(term, -length, length))
+    else:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(term) - F.lit(length - 1), F.lit(1)))
+        keys = F.array_distinct(F.transform(starts, lambda i: F.substring(term, i, F.lit(length))))
+    kind = F.transform(keys, lambda k: F.struct(F.lit(side).alias("side"), F.lit(length).alias("kl"), k.alias("k")))
+    return F.when(F.length(term) >= length, kind).otherwise(F.slice(kind, 1, 0))
+
+
 def _matched_terms_blocked(index: SearchIndex, q: DataFrame, cond) -> DataFrame:
     """(leaf columns..., term) for leaves q with a literal ``block`` and its ``side``.
 
     A leaf joins only the terms sharing its block: the first (side 'p') or last
     (side 's') characters of the term, or a substring anywhere (side 'i'), up to
-    three characters.  Only a pattern without any literal character compares
+    six characters.  Only a pattern without any literal character compares
     against every term of its field, which is what it asks for.
     """
     terms = index.terms.select("field", "term")
@@ -151,34 +165,16 @@ def _matched_terms_blocked(index: SearchIndex, q: DataFrame, cond) -> DataFrame:
         F.substring(F.col("block"), F.lit(1), kl)
     )
     keyed = q.filter(F.length("block") > 0).withColumn("kl", kl.cast("int")).withColumn("k", key)
-    # Which kinds of key this batch of clauses uses: at most 3 sides x 3 lengths.
-    used = {(r["side"], r["kl"]) for r in keyed.select("side", "kl").distinct().collect()}
-    parts = []
-    for side, length in sorted(used):
-        t = F.col("term")
-        if side == "p":
-            k = F.substring(t, F.lit(1), F.lit(length))
-            part = terms.filter(F.length(t) >= length).select("field", "term", k.alias("k"))
-        elif side == "s":
-            k = F.substring(t, -length, length)
-            part = terms.filter(F.length(t) >= length).select("field", "term", k.alias("k"))
-        else:
-            grams = F.array_distinct(
-                F.transform(F.sequence(F.lit(1), F.length(t) - F.lit(length - 1)), lambda i: F.substring(t, i, F.lit(length)))
-            )
-            part = terms.filter(F.length(t) >= length).select("field", "term", F.explode_outer(grams).alias("k"))
-        parts.append(part.select("field", F.lit(side).alias("side"), F.lit(length).alias("kl"), "k", "term"))
-    a = None
-    if parts:
-        blocked_terms = parts[0]
-        for part in parts[1:]:
-            blocked_terms = blocked_terms.unionByName(part)
-        a = keyed.join(blocked_terms, ["field", "side", "kl", "k"]).filter(cond)
-    b = q.filter(F.length("block") == 0).join(terms, "field").filter(cond)
-    cols = [c for c in q.columns] + ["term"]
-    if a is None:
-        return b.select(*cols)
-    return a.select(*cols).unionByName(b.select(*cols))
+    # Which kinds of key this batch of clauses uses: at most 3 sides x 6 lengths.
+    used = sorted((r["side"], r["kl"]) for r in keyed.select("side", "kl").distinct().collect())
+    cols = [*q.columns, "term"]
+    b = q.filter(F.length("block") == 0).join(terms, "field").filter(cond).select(*cols)
+    if not used:
+        return b
+    keys = F.flatten(F.array(*[_block_keys(F.col("term"), side, length) for side, length in used]))
+    # The outer form keeps Spark from building the keys twice.
+    blocked_terms = terms.select("field", "term", F.inline_outer(keys))
+    return keyed.join(blocked_terms, ["field", "side", "kl", "k"]).filter(cond).select(*cols).unionByName(b)
 
 
 def _longest(pieces: Column) -> Column:
@@ -203,8 +199,10 @@ def wildcard_hits(index: SearchIndex, leaves: DataFrame) -> DataFrame:
         "qkey", "ctx", "node", F.col("fld").alias("field"), "boost", "like",
         F.try_element_at("pieces", F.lit(1)).alias("_pre"), F.try_element_at("pieces", F.lit(-1)).alias("_suf"), _longest(F.col("pieces")).alias("_inf"),
     )
-    side = F.when(F.length("_pre") > 0, "p").when(F.length("_suf") > 0, "s").otherwise("i")
-    block = F.when(F.length("_pre") > 0, F.col("_pre")).when(F.length("_suf") > 0, F.col("_suf")).otherwise(F.col("_inf"))
+    # The longer end is shared by fewer terms.
+    longer = F.length("_pre") >= F.length("_suf")
+    side = F.when(F.greatest(F.length("_pre"), F.length("_suf")) == 0, "i").when(longer, "p").otherwise("s")
+    block = F.when(side == "i", F.col("_inf")).when(longer, F.col("_pre")).otherwise(F.col("_suf"))
     q = q.withColumn("side", side).withColumn("block", block)
     matched = _matched_terms_blocked(index, q.drop("_pre", "_suf", "_inf"), F.like(F.col("term"), F.col("like")))
     return _constant_leaf_hits(index, matched)
