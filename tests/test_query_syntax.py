@@ -129,6 +129,19 @@ def test_unusual_requests_are_answered_with_the_others(spark, tmp_path):
     assert found == {wide: {1, 3}, "/o'neil/": {1}, r"/a\.b/": {2}, swapped: {2}, nested: {1, 3}, "two": {3}}
 
 
+def test_requests_are_read_once(spark, odd_index, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    reqs = spark.createDataFrame([(i, t, None) for i, t in enumerate(["poet", "male", "pa*"])], "request_id bigint, query_text string, issued_at timestamp")
+    reqs = reqs.withColumn("query_text", F.udf(seen, "string").asNondeterministic()("query_text"))
+    assert Q.answer_requests(spark, odd_index, reqs, str(tmp_path)).count() > 0
+    assert read.value == 3
+
+
 def test_parsing_is_spread_by_the_number_of_texts(spark, monkeypatch):
     monkeypatch.setattr(Q, "TEXTS", 2)
     texts = spark.createDataFrame([(f"poet {i}",) for i in range(6)], "query_text string").coalesce(1)

@@ -161,7 +161,8 @@ def score_requests(
 
 def answer_requests(spark: SparkSession, index: I.SearchIndex, requests: DataFrame, work_root: str, k: int = 10) -> DataFrame:
     """(request_id, rank, doc_id, score): each request's best k documents."""
-    reqs = distinct_requests(requests)
+    # Stored, since every read of a stream's batch would run its search for repeated requests again.
+    reqs = _table_store(spark, work_root)(distinct_requests(requests), "requests")
     _, scores = score_requests(spark, index, reqs, work_root, k)
     top = top_per_text(scores, k)
     return reqs.join(top, "query_text").select("request_id", "rank", "doc_id", "score")
