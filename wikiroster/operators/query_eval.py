@@ -441,7 +441,7 @@ def contenders(asked: DataFrame, hits: DataFrame, best: int, store, whole: DataF
 def clause_hits(index: SearchIndex, clauses: DataFrame, fields: list[str]) -> DataFrame:
     """(clause, doc_id, score, parts): the documents of each clause; ``parts`` are the scores by default field ('' if none)."""
     alone = clauses.select(F.col("clause").alias("qkey"), F.lit(0).alias("node"), F.lit(1.0).alias("boost"), *CLAUSE_COLUMNS)
-    return leaf_hits(index, with_contexts(spread(alone, CLAUSES), fields)).groupBy(F.col("qkey").alias("clause"), "doc_id").agg(
+    return leaf_hits(index, spread(with_contexts(alone, fields), CLAUSES)).groupBy(F.col("qkey").alias("clause"), "doc_id").agg(
         F.sum("score").alias("score"), F.collect_list(F.struct(F.col("ctx").alias("part"), F.col("score").alias("points"))).alias("parts")
     )
 
