@@ -177,3 +177,17 @@ def test_hit_counts_of_plain_requests(spark, odd_index):
     reqs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "request_id bigint, query_text string, issued_at timestamp")
     counted = {r["query_text"]: r["hits"] for r in Q.count_plain(odd_index, reqs).collect()}
     assert counted == {t: len(as_dict(S.across_fields(S.match_terms(odd_index, t.lower().split())))) for t in texts}
+
+
+def test_a_common_word_is_not_repeated_for_every_request_that_holds_it(spark):
+    people = [(i, f"poet town{i % 30}", " ".join(["note"] * (i % 7))) for i in range(90)]
+    index = I.build_index(spark.createDataFrame(people, "doc_id bigint, description string, remark string"), "doc_id")
+    texts = [f"poet town{i}" for i in range(30)]
+    found = {t: {} for t in texts}
+    for r in Q.score_texts(index, spark.createDataFrame([(t,) for t in texts], "query_text string"), 5).collect():
+        found[r["query_text"]][r["doc_id"]] = round(r["score"], 9)
+    # All 90 people match each text: 3 hold both its words, and the best 5 of the others are among the first 8 poets.
+    assert all(5 <= len(docs) <= 3 + 8 for docs in found.values())
+    top = S.top_k(S.across_fields(S.match_terms(index, ["poet", "town17"])), 5).orderBy("rank").collect()
+    best = sorted(found["poet town17"].items(), key=lambda d: (-d[1], d[0]))[:5]
+    assert best == [(r["doc_id"], round(r["score"], 9)) for r in top]
