@@ -368,7 +368,7 @@ def same_clauses(asked: DataFrame) -> DataFrame:
     return sets.join(sets.groupBy("_set").agg(F.min("qkey").alias("lead")), "_set").select("qkey", "lead")
 
 
-def _pairs(sets: DataFrame, owner: str) -> DataFrame:
+def clause_pairs(sets: DataFrame, owner: str) -> DataFrame:
     """(owner, a, b): every two clauses of the same owner, the smaller one first."""
     lists = sets.groupBy(owner).agg(F.array_sort(F.collect_set("clause")).alias("_all")).filter(F.size("_all") > 1)
     firsts = lists.select(owner, "_all", F.posexplode("_all").alias("_i", "a"))
@@ -390,7 +390,7 @@ def shared_documents(asked: DataFrame, hits: DataFrame) -> DataFrame:
     rich = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > MANY).select("doc_id")
     # A document that matches k clauses of a query meets it k * (k - 1) / 2 times.
     clauses = F.round((1 + F.sqrt(1 + 8 * F.count(F.lit(1)))) / 2).cast("long").alias("clauses")
-    met = _pairs(found.join(rich, "doc_id", "left_anti"), "doc_id").join(_pairs(paired, "lead"), ["a", "b"])
+    met = clause_pairs(found.join(rich, "doc_id", "left_anti"), "doc_id").join(clause_pairs(paired, "lead"), ["a", "b"])
     by_pair = met.groupBy("lead", "doc_id").agg(clauses)
 
     def by_clause(sets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -402,6 +402,26 @@ def shared_documents(asked: DataFrame, hits: DataFrame) -> DataFrame:
     return by_pair.unionByName(of_rich).unionByName(of_long)
 
 
+def _power(place: Column) -> Column:
+    return F.floor(F.log2(place)).cast("int")
+
+
+def placed(scores: DataFrame, deepest: DataFrame, key: str) -> DataFrame:
+    """The first documents of each list ``key`` by score, as many as ``deepest`` (key, _deepest) says, with their ``place``."""
+    order = Window.partitionBy(key).orderBy(S.rank_score().desc(), F.col("doc_id"))
+    places = scores.join(deepest, key).withColumn("place", F.row_number().over(order))
+    return places.filter(F.col("place") <= F.col("_deepest")).drop("_deepest").withColumn("power", _power(F.col("place")))
+
+
+def first_places(readers: DataFrame, places: DataFrame, key: str) -> DataFrame:
+    """Each of ``readers`` (key, upto, ...) with the first ``upto`` documents of its list.
+
+    Places meet readers by powers of two, so that a reader reads at most twice the places it needs.
+    """
+    powers = readers.withColumn("power", F.explode(F.sequence(F.lit(0), _power(F.col("upto")))))
+    return powers.join(places, [key, "power"]).filter(F.col("place") <= F.col("upto"))
+
+
 def contenders(asked: DataFrame, hits: DataFrame, best: int, store, whole: DataFrame | None = None) -> DataFrame:
     """(qkey, and the columns of ``hits``): all hits of the documents that can be among the ``best`` of a query.
 
@@ -425,15 +445,8 @@ def contenders(asked: DataFrame, hits: DataFrame, best: int, store, whole: DataF
         sizes = hits.groupBy("clause").agg(F.count(F.lit(1)).alias("n"))
         reach = reach.join(every, "lead", "left").join(sizes, "clause")
         reach = reach.withColumn("upto", F.when(F.col("_whole"), F.col("n")).otherwise(F.col("upto")))
-    # Places meet queries by powers of two, so that a query reads at most twice the places it needs.
-    power = lambda c: F.floor(F.log2(c)).cast("int")
-    order = Window.partitionBy("clause").orderBy(S.rank_score().desc(), F.col("doc_id"))
-    places = hits.join(reach.groupBy("clause").agg(F.max("upto").alias("_deepest")), "clause").withColumn(
-        "place", F.row_number().over(order)
-    )
-    places = places.filter(F.col("place") <= F.col("_deepest")).withColumn("power", power(F.col("place")))
-    reach = reach.select("lead", "clause", "upto", F.explode(F.sequence(F.lit(0), power(F.col("upto")))).alias("power"))
-    first = reach.join(places, ["clause", "power"]).filter(F.col("place") <= F.col("upto"))
+    places = placed(hits, reach.groupBy("clause").agg(F.max("upto").alias("_deepest")), "clause")
+    first = first_places(reach.select("lead", "clause", "upto"), places, "clause")
     first = first.join(several.select("lead", "doc_id").distinct(), ["lead", "doc_id"], "left_anti")
     return leads.join(several.unionByName(first.select(*columns)), "lead").drop("lead")
 

@@ -18,7 +18,8 @@ from wikiroster.functions.text import tokens
 from wikiroster.operators import index as I
 from wikiroster.operators import search as S
 from wikiroster.operators.extract import computed_once
-from wikiroster.operators.query_eval import contenders, evaluate, same_clauses, shared_documents, spread
+from wikiroster.operators.query_eval import evaluate, spread
+from wikiroster.operators.word_sets import best_documents, count_documents, word_sets
 from wikiroster.plans import inputs
 from wikiroster.plans.people_search import enriched_people_index
 from wikiroster.session import scratch_path, stored
@@ -66,31 +67,17 @@ def word_hits(index: I.SearchIndex, words: DataFrame) -> DataFrame:
 
 
 def score_texts(index: I.SearchIndex, texts: DataFrame, best: int) -> DataFrame:
-    """(query_text, doc_id, score): any-word BM25 over all fields; a word given twice counts twice.
-
-    Has all documents that can be among the ``best`` of a text, and few others.
-    """
+    """(query_text, doc_id, score): the ``best`` documents by any-word BM25 over all fields; a word given twice counts twice."""
     words = stored(text_words(texts), "request-words")
-    found = contenders(words, stored(word_hits(index, words), "word-hits"), best, stored)
-    return found.join(words, ["qkey", "clause"]).groupBy(F.col("qkey").alias("query_text"), "doc_id").agg(
-        F.sum(F.col("score") * F.col("qtf")).alias("score")
-    )
+    hits = stored(word_hits(index, words), "word-hits")
+    return best_documents(word_sets(words, hits, stored), hits, best, stored).withColumnRenamed("qkey", "query_text")
 
 
 def count_texts(index: I.SearchIndex, texts: DataFrame) -> DataFrame:
-    """(query_text, hits): documents with any word of each text; texts without one are missing.
-
-    These are the documents of each of its words, less those counted before for another word.
-    """
+    """(query_text, hits): documents with any word of each text; texts without one are missing."""
     words = stored(text_words(texts), "request-words")
-    hits = stored(word_hits(index, words).select("clause", "doc_id"), "word-hits")
-    leads = stored(same_clauses(words), "same-words")
-    sets = words.join(leads.select(F.col("lead").alias("qkey")).distinct(), "qkey", "left_semi").select(F.col("qkey").alias("lead"), "clause")
-    sets = stored(sets, "word-sets")
-    each = sets.join(hits.groupBy("clause").agg(F.count(F.lit(1)).alias("n")), "clause").groupBy("lead").agg(F.sum("n").alias("n"))
-    again = shared_documents(sets, hits).groupBy("lead").agg(F.sum(F.col("clauses") - 1).alias("again"))
-    counted = each.join(again, "lead", "left").select("lead", (F.col("n") - F.coalesce("again", F.lit(0))).alias("hits"))
-    return leads.join(counted, "lead").select(F.col("qkey").alias("query_text"), "hits")
+    hits = stored(word_hits(index, words), "word-hits")
+    return count_documents(word_sets(words, hits, stored)).withColumnRenamed("qkey", "query_text")
 
 
 def top_per_text(scores: DataFrame, k: int = 10, key: str = "query_text") -> DataFrame:
